@@ -130,8 +130,10 @@ def step(g: LinkGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     )
     rows = joined.select(F.explode(F.filter(emitted, lambda r: r.isNotNull())).alias("r")).select("r.*")
     summed = rows.groupBy("name").agg(F.sum("contrib").alias("total"), F.max("prev").alias("prev"))
+    # round() keeps 1 - 0.85 at 0.15 instead of 0.15000000000000002.
+    floor = round(1.0 - damping, 12)
     return summed.select(
-        "name", (F.lit(1.0 - damping) + F.lit(damping) * F.col("total")).alias("rank"), "prev"
+        "name", (F.lit(floor) + F.lit(damping) * F.col("total")).alias("rank"), "prev"
     )
 
 

@@ -10,7 +10,7 @@ from ..session import output_path
 from ..sources import tables
 
 # A class entry ends with a space and its level digits ("cleric 2").
-CLASS_ENTRY = "^(.*) ([0-9]+)$"
+CLASS_ENTRY = "(?s)^(.*) ([0-9]+)$"
 
 
 def class_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +75,85 @@ def spells_per_class_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct pages per (class, level) pair, NULL level being its own group."""
     pairs = class_level_pairs(spark, tables_dir).select("class", "level", "page_id").distinct()
     return pairs.groupBy("class", "level").agg(F.count(F.lit(1)).alias("spells"))
+
+
+# -- reference SQL (DuckDB) stating what the jobs above return ------------------------
+
+CLASS_FLAG_SQL = """
+SELECT page_id, coalesce(contains(level_text, 'sorcerer/wizard'), false) AS is_wizard
+FROM spell_blocks
+"""
+
+CLASS_LEVEL_SQL = """
+SELECT page_id,
+       coalesce(TRY_CAST(nullif(regexp_extract(level_text, 'sorcerer/wizard ([0-9])', 1), '') AS BIGINT),
+                list_min(list_transform(regexp_extract_all(level_text, '[0-9]+'),
+                                        lambda x: TRY_CAST(x AS BIGINT)))) AS level
+FROM spell_blocks
+"""
+
+RESISTANCE_FLAG_SQL = """
+SELECT page_id, coalesce(contains(details_text, 'Spell Resistance yes'), false) AS resistance
+FROM spell_blocks
+"""
+
+COMPONENT_TOKENS_SQL = """
+SELECT page_id,
+       list_filter(list_transform(string_split(components_text, ','),
+                                  lambda p: regexp_extract(p, '[A-Z]+(/[A-Z]+)?', 0)),
+                   lambda p: p <> '') AS components
+FROM spell_blocks
+"""
+
+PARSE_SPELL_BLOCKS_SQL = """
+SELECT page_id, name,
+       coalesce(contains(level_text, 'sorcerer/wizard'), false) AS is_wizard,
+       coalesce(TRY_CAST(nullif(regexp_extract(level_text, 'sorcerer/wizard ([0-9])', 1), '') AS BIGINT),
+                list_min(list_transform(regexp_extract_all(level_text, '[0-9]+'),
+                                        lambda x: TRY_CAST(x AS BIGINT)))) AS level,
+       coalesce(contains(details_text, 'Spell Resistance yes'), false) AS resistance,
+       list_filter(list_transform(string_split(components_text, ','),
+                                  lambda p: regexp_extract(p, '[A-Z]+(/[A-Z]+)?', 0)),
+                   lambda p: p <> '') AS components,
+       description
+FROM spell_blocks
+"""
+
+CLASS_LEVEL_PAIRS_SQL = """
+WITH pieces AS (
+  SELECT page_id,
+         list_filter(list_transform(string_split(level_text, ','),
+                                    lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')),
+                     lambda p: p <> '') AS parts
+  FROM spell_blocks WHERE level_text IS NOT NULL
+), entries AS (
+  SELECT page_id, unnest(parts) AS piece, unnest(generate_series(1, len(parts))) AS position
+  FROM pieces
+)
+SELECT page_id, CAST(position AS INTEGER) AS position,
+       CASE WHEN regexp_matches(piece, '^(?s)(.*) ([0-9]+)$')
+            THEN regexp_extract(piece, '^(?s)(.*) ([0-9]+)$', 1) ELSE piece END AS class,
+       CASE WHEN regexp_matches(piece, '^(?s)(.*) ([0-9]+)$')
+            THEN TRY_CAST(regexp_extract(piece, '^(?s)(.*) ([0-9]+)$', 2) AS BIGINT) END AS level
+FROM entries
+"""
+
+SPELLS_PER_CLASS_LEVEL_SQL = """
+WITH pieces AS (
+  SELECT page_id,
+         list_filter(list_transform(string_split(level_text, ','),
+                                    lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')),
+                     lambda p: p <> '') AS parts
+  FROM spell_blocks WHERE level_text IS NOT NULL
+), entries AS (
+  SELECT page_id, unnest(parts) AS piece FROM pieces
+), pairs AS (
+  SELECT page_id,
+         CASE WHEN regexp_matches(piece, '^(?s)(.*) ([0-9]+)$')
+              THEN regexp_extract(piece, '^(?s)(.*) ([0-9]+)$', 1) ELSE piece END AS class,
+         CASE WHEN regexp_matches(piece, '^(?s)(.*) ([0-9]+)$')
+              THEN TRY_CAST(regexp_extract(piece, '^(?s)(.*) ([0-9]+)$', 2) AS BIGINT) END AS level
+  FROM entries
+)
+SELECT class, level, count(DISTINCT page_id) AS spells FROM pairs GROUP BY class, level
+"""

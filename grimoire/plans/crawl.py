@@ -343,3 +343,59 @@ def crawl_coverage_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in
           ("requested", "ok_pages", "other_pages", "failed_pages", "missing_pages")],
     )
+
+
+# -- reference SQL (DuckDB) stating what the jobs above return ------------------------
+# (Jobs that parse HTML have none: SQL cannot state the page rules.)
+
+_DISTINCT_FETCHES = "WITH f AS (SELECT DISTINCT fetch_id, spell_id, url, fetched_at, received_at, http_status, worker FROM spell_fetches)\n"
+
+DUPLICATE_FETCH_DELIVERIES_SQL = """
+SELECT fetch_id, count(*) AS deliveries FROM spell_fetches GROUP BY fetch_id HAVING count(*) > 1
+"""
+
+LATE_FETCH_ROWS_SQL = _DISTINCT_FETCHES + """
+SELECT fetch_id, spell_id, fetched_at, received_at,
+       (epoch_us(received_at) - epoch_us(fetched_at)) / 1000000.0 AS delay_seconds
+FROM f WHERE (epoch_us(received_at) - epoch_us(fetched_at)) / 1000000.0 > 3600
+"""
+
+FETCH_STATUS_DAILY_SQL = _DISTINCT_FETCHES + """
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, http_status, count(*) AS fetches
+FROM f GROUP BY ALL
+"""
+
+FETCH_ATTEMPTS_PER_PAGE_SQL = _DISTINCT_FETCHES + """
+SELECT spell_id, count(*) AS attempts, count(*) FILTER (WHERE http_status = 200) AS successes,
+       min(fetched_at) AS first_fetched_at, min(fetched_at) FILTER (WHERE http_status = 200) AS first_success_at
+FROM f WHERE spell_id IS NOT NULL GROUP BY spell_id
+"""
+
+REFETCH_QUEUE_SQL = _DISTINCT_FETCHES + """
+SELECT spell_id, count(*) AS attempts,
+       arg_max(http_status, (fetched_at, fetch_id)) AS last_status,
+       max(fetched_at) AS last_fetched_at
+FROM f WHERE spell_id IS NOT NULL GROUP BY spell_id
+HAVING count(*) FILTER (WHERE http_status = 200) = 0
+"""
+
+WORKER_STATUS_RATES_SQL = _DISTINCT_FETCHES + """
+SELECT worker, count(*) AS fetches, count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS failures,
+       CAST(count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS DOUBLE) / count(*) AS failure_rate
+FROM f GROUP BY worker
+"""
+
+_FRONTIER = """
+WITH frontier AS (
+  SELECT range_id, id AS spell_id, replace(url_template, '{id}', CAST(id AS VARCHAR)) AS url
+  FROM (SELECT range_id, url_template, unnest(range(first_id, last_id + 1)) AS id
+        FROM crawl_ranges WHERE last_id IS NOT NULL AND first_id <= last_id))
+"""
+
+URL_FRONTIER_SQL = _FRONTIER + "SELECT range_id, spell_id, url FROM frontier"
+
+CRAWL_RESUME_FRONTIER_SQL = _FRONTIER + """
+SELECT spell_id, arg_min(url, range_id) AS url FROM frontier
+WHERE spell_id NOT IN (SELECT spell_id FROM spell_fetches WHERE http_status = 200 AND spell_id IS NOT NULL)
+GROUP BY spell_id
+"""

@@ -183,3 +183,84 @@ def top_ranked_spells(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
 def pagerank_crawled_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank over the graph of links found in crawled spell descriptions."""
     return pr.pagerank(crawl.page_link_graph(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB) stating what the jobs above return ------------------------
+
+_ELEMENTS = """
+WITH g AS (SELECT name, adjlist FROM link_graph),
+el AS (SELECT name AS src, unnest(adjlist) AS dst FROM g),
+e AS (SELECT src, dst FROM el WHERE dst IS NOT NULL)
+"""
+
+NODE_DEGREES_SQL = _ELEMENTS + """
+, o AS (SELECT name, sum(coalesce(len(adjlist), 0)) AS out_links FROM g GROUP BY name)
+, i AS (SELECT dst AS name, count(*) AS in_links FROM e GROUP BY dst)
+SELECT coalesce(o.name, i.name) AS name, o.name IS NOT NULL AS declared,
+       CAST(coalesce(o.out_links, 0) AS BIGINT) AS out_links, CAST(coalesce(i.in_links, 0) AS BIGINT) AS in_links
+FROM o FULL OUTER JOIN i ON o.name = i.name
+"""
+
+DANGLING_PAGES_SQL = """
+SELECT name FROM link_graph GROUP BY name HAVING max(coalesce(len(adjlist), 0)) = 0
+"""
+
+PAGES_WITHOUT_INLINKS_SQL = _ELEMENTS + """
+SELECT DISTINCT name FROM g WHERE name NOT IN (SELECT dst FROM e)
+"""
+
+UNDECLARED_TARGETS_SQL = _ELEMENTS + """
+SELECT dst AS name, count(*) AS in_links, count(DISTINCT src) AS sources
+FROM e WHERE dst NOT IN (SELECT name FROM g) GROUP BY dst
+"""
+
+TOP_LINKED_TARGETS_SQL = _ELEMENTS + """
+, c AS (SELECT dst AS name, count(*) AS in_links FROM e GROUP BY dst)
+SELECT CAST(row_number() OVER (ORDER BY in_links DESC, name) AS INTEGER) AS position, name, in_links,
+       name IN (SELECT name FROM g) AS declared
+FROM c ORDER BY in_links DESC, name LIMIT 20
+"""
+
+VALIDATE_LINK_GRAPH_SQL = _ELEMENTS + """
+SELECT
+  (SELECT count(*) FROM g) AS declared_rows,
+  (SELECT count(DISTINCT name) FROM g) AS declared_pages,
+  (SELECT count(*) FROM (SELECT name FROM g GROUP BY name HAVING count(*) >= 2)) AS duplicate_names,
+  (SELECT count(*) FROM g WHERE adjlist IS NULL) AS null_lists,
+  (SELECT count(*) FROM g WHERE len(adjlist) = 0) AS empty_lists,
+  (SELECT CAST(coalesce(sum(len(adjlist)), 0) AS BIGINT) FROM g) AS links,
+  (SELECT count(*) FROM e WHERE src = dst) AS self_links,
+  (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM e)) AS distinct_links,
+  (SELECT count(DISTINCT dst) FROM e WHERE dst NOT IN (SELECT name FROM g)) AS undeclared_targets,
+  (SELECT count(DISTINCT name) FROM g WHERE name NOT IN (SELECT dst FROM e)) AS pages_without_inlinks
+"""
+
+# The crawler's PageRank as one recursive query: step k+1 sums, per page, a
+# zero for every page ranked at step k and rank/length for every link.
+_PAGERANK_STEPS = """
+WITH RECURSIVE
+lists AS (SELECT name AS src, coalesce(adjlist, []) AS adj FROM link_graph),
+exploded AS (SELECT src, len(adj) AS deg, unnest(adj) AS dst FROM lists),
+e AS (SELECT src, deg, dst FROM exploded WHERE dst IS NOT NULL),
+r(it, name, rank) AS (
+  SELECT 0, name, CAST(1.0 AS DOUBLE) FROM (SELECT DISTINCT name FROM link_graph)
+  UNION ALL
+  SELECT max(it) + 1, name, CAST(0.15 AS DOUBLE) + CAST(0.85 AS DOUBLE) * sum(c)
+  FROM (
+    SELECT r.it, r.name, CAST(0.0 AS DOUBLE) AS c FROM r WHERE r.it < 20
+    UNION ALL
+    SELECT r.it, e.dst, r.rank / e.deg FROM r JOIN e ON r.name = e.src WHERE r.it < 20
+  ) GROUP BY name
+)
+"""
+
+PAGERANK_SQL = _PAGERANK_STEPS + "SELECT name, rank FROM r WHERE it = 20"
+
+PAGERANK_WITH_PARAMETERS_SQL = PAGERANK_SQL
+
+PAGERANK_TRACE_SQL = _PAGERANK_STEPS + "SELECT CAST(it AS INTEGER) AS iteration, name, rank FROM r WHERE it >= 1"
+
+TOP_RANKED_PAGES_SQL = _PAGERANK_STEPS + """
+SELECT CAST(row_number() OVER (ORDER BY rank DESC, name) AS INTEGER) AS position, name, rank
+FROM r WHERE it = 20 ORDER BY rank DESC, name LIMIT 100
+"""

@@ -347,3 +347,129 @@ UPSERTED_SCHEMA = T.StructType(
 def sample_spell_records(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed=None) -> DataFrame:
     """Each record kept independently with probability ``fraction`` (Bernoulli sample)."""
     return tables.spell_records(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# -- reference SQL (DuckDB) stating what the jobs above return ------------------------
+
+_FINDER_BASE = """
+FROM spell_records
+WHERE is_wizard AND level <= 4 AND len(components) = 1 AND components IS NOT NULL
+"""
+
+FIND_SPELLS_EXACT_SQL = (
+    "SELECT page_id, name, '- ' || coalesce(name, 'null') AS line"
+    + _FINDER_BASE
+    + " AND components[1] = 'V'"
+)
+
+FIND_SPELLS_CONTAINS_SQL = (
+    "SELECT page_id, name" + _FINDER_BASE + " AND contains(components[1], 'V')"
+)
+
+FIND_SPELLS_PARAMETRIZED_SQL = "SELECT page_id, name" + _FINDER_BASE + " AND components[1] = 'V'"
+
+FINDER_MODE_DIFFERENCE_SQL = (
+    "SELECT page_id, name, components[1] AS component"
+    + _FINDER_BASE
+    + " AND contains(components[1], 'V') AND components[1] <> 'V'"
+)
+
+FINDER_MATCH_COUNTS_SQL = (
+    "SELECT 'exact' AS mode, count(*) AS matches" + _FINDER_BASE + " AND components[1] = 'V'"
+    + " UNION ALL SELECT 'contains', count(*)" + _FINDER_BASE + " AND contains(components[1], 'V')"
+)
+
+EXPORT_RECORDS_JSON_SQL = """
+SELECT page_id, name, is_wizard, level, resistance, components, description, crawled_at FROM spell_records
+"""
+
+RECORD_SUMMARY_LINE_SQL = """
+SELECT page_id,
+       'Name: ' || rpad(coalesce(name, 'null'), 30, ' ')
+       || ' | Wizard: ' || rpad(coalesce(CAST(is_wizard AS VARCHAR), 'null'), 7, ' ')
+       || '| level: ' || coalesce(CAST(level AS VARCHAR), 'NaN')
+       || ' | resistance: ' || rpad(coalesce(CAST(resistance AS VARCHAR), 'null'), 7, ' ')
+       || '| Components: '
+       || rpad(coalesce(array_to_string(list_transform(components, lambda c: coalesce(c, '')), ','), 'null'), 10, ' ')
+       || ' |' AS line
+FROM spell_records
+"""
+
+# One row per page_id: the row with the latest crawled_at (ties: the greatest row).
+_CURRENT = """
+WITH current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_id
+                                 ORDER BY crawled_at DESC, name DESC NULLS LAST, level DESC NULLS LAST,
+                                          description DESC, is_wizard DESC, resistance DESC) AS rn
+    FROM spell_records) WHERE rn = 1)
+"""
+
+DEDUP_SPELL_RECORDS_SQL = _CURRENT + """
+SELECT page_id, name, is_wizard, level, resistance, components, description, crawled_at FROM current
+"""
+
+SPELLS_BY_LEVEL_SQL = _CURRENT + "SELECT is_wizard, level, count(*) AS spells FROM current GROUP BY ALL"
+
+COMPONENT_FREQUENCY_SQL = _CURRENT + """
+, tokens AS (SELECT page_id, unnest(components) AS token FROM current)
+SELECT token, count(*) AS occurrences, count(DISTINCT page_id) AS spells
+FROM tokens WHERE token IS NOT NULL GROUP BY token
+"""
+
+COMPONENT_SETS_SQL = _CURRENT + """
+SELECT array_to_string(list_transform(components, lambda c: coalesce(c, '')), ',') AS components_key,
+       count(*) AS spells
+FROM current GROUP BY 1
+"""
+
+DESCRIPTION_WORD_FREQUENCY_SQL = _CURRENT + """
+, w AS (SELECT page_id, lower(unnest(regexp_extract_all(description, '\\p{L}+'))) AS word FROM current)
+SELECT word, count(*) AS occurrences, count(DISTINCT page_id) AS spells FROM w GROUP BY word
+"""
+
+DESCRIPTION_SEARCH_SQL = _CURRENT + """
+, h AS (
+  SELECT page_id, name,
+         len(list_filter(list_transform(regexp_extract_all(description, '\\p{L}+'), lambda x: lower(x)),
+                         lambda x: x = lower('vel'))) AS hits
+  FROM current)
+SELECT page_id, name, CAST(hits AS BIGINT) AS hits FROM h WHERE hits > 0
+"""
+
+LONGEST_DESCRIPTIONS_SQL = _CURRENT + """
+SELECT CAST(row_number() OVER (ORDER BY length(description) DESC, page_id) AS INTEGER) AS position,
+       page_id, name, CAST(length(description) AS BIGINT) AS length
+FROM current ORDER BY length(description) DESC, page_id LIMIT 10
+"""
+
+RESISTANCE_RATE_BY_LEVEL_SQL = _CURRENT + """
+SELECT level, count(*) AS spells, count(*) FILTER (WHERE resistance) AS resisted,
+       CAST(count(*) FILTER (WHERE resistance) AS DOUBLE) / count(*) AS rate
+FROM current GROUP BY level
+"""
+
+WIZARD_SPELL_CATALOG_SQL = _CURRENT + """
+SELECT level, count(*) AS spells,
+       coalesce(list_sort(list_distinct(list(name) FILTER (WHERE name IS NOT NULL))), []) AS names
+FROM current WHERE is_wizard AND level IS NOT NULL GROUP BY level
+"""
+
+DUPLICATE_SPELL_NAMES_SQL = """
+SELECT name, count(DISTINCT page_id) AS pages, list_sort(list_distinct(list(page_id))) AS page_ids
+FROM spell_records WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT page_id) >= 2
+"""
+
+VALIDATE_SPELL_RECORDS_SQL = """
+WITH checked AS (
+  SELECT page_id, crawled_at,
+         list_filter([
+           CASE WHEN name IS NULL OR regexp_matches(name, '^\\s*$') THEN 'name' END,
+           CASE WHEN level IS NOT NULL AND (level < 0 OR level > 9) THEN 'level' END,
+           CASE WHEN components IS NULL
+                  OR NOT list_bool_and(list_transform(components,
+                         lambda c: coalesce(regexp_matches(c, '^[A-Z]+(/[A-Z]+)?$'), false)))
+                THEN 'components' END], lambda x: x IS NOT NULL) AS reasons
+  FROM spell_records)
+SELECT page_id, crawled_at, reasons FROM checked WHERE len(reasons) > 0
+"""

@@ -15,27 +15,31 @@ Semantics (kept on purpose, they are not textbook PageRank):
 
 Plan shape, chosen for large graphs:
 
-* links are exploded once, tagged with their list length, and stored
-  hash-partitioned on ``(src, salt)`` behind a reliable checkpoint, so no
-  step re-reads or re-shuffles the link table;
+* links are exploded once, tagged with their list length, shuffled once on
+  ``(src, salt)`` and persisted, so no step re-reads the link table and a
+  join that keeps that partitioning shuffles only the rank side;
 * a source with more than ``split_links`` links is split over several salts
   and its rank row is fanned out to each of them, so one huge page never
   lands in one task;
 * per step only the rank table (one row per page) and the map-side combined
   contributions are shuffled; hot targets are summed map-side first;
-* the lineage is cut with ``checkpoint()`` into ``spark.checkpoint.dir``
-  every ``checkpoint_every`` steps, so a lost executor recomputes at most
-  that many steps and the plan does not grow with the number of steps.
+* the rank lineage is cut by writing the ranks to a table in the run's
+  folder under ``spark.checkpoint.dir`` every few steps and continuing from
+  the written table, so a lost executor recomputes at most those steps and
+  the plan does not grow with the number of steps.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from pyspark import StorageLevel
+
+from ..session import run_path
 
 DAMPING = 0.85
 STEPS = 20
@@ -50,9 +54,14 @@ class LinkGraph:
     """A link graph staged for ranking."""
 
     pages: DataFrame  # name: one row per declared page
-    edges: DataFrame  # src, salt, dst, out_degree; partitioned by (src, salt)
-    fanout: DataFrame  # src, salt: every salt of each split source (sources with salts > 1)
+    edges: DataFrame  # src, salt, dst, out_degree; hash-partitioned by (src, salt), persisted
+    fanout: DataFrame  # src, salt: every salt of each split source
     fanout_rows: int
+    scratch: str  # folder (under spark.checkpoint.dir) for the rank tables of this run
+
+    def release(self) -> None:
+        self.edges.unpersist()
+        self.pages.unpersist()
 
 
 def declared_pages(graph: DataFrame) -> DataFrame:
@@ -70,30 +79,43 @@ def explode_links(graph: DataFrame) -> DataFrame:
 
 
 def stage(graph: DataFrame, split_links: int = SPLIT_LINKS, partitions: int | None = None) -> LinkGraph:
-    """Explode, salt and checkpoint the links of ``graph`` (columns ``name, adjlist``)."""
+    """Explode, salt and partition the links of ``graph`` (columns ``name, adjlist``).
+
+    Sources with more than ``split_links`` links ("hot" sources) are found
+    with a map-side combined count; there are at most links / split_links
+    of them, so their salt counts are broadcast instead of joining every
+    link.  The links are shuffled once, on ``(src, salt)``, and persisted:
+    their lineage is that single shuffle, so a lost block is rebuilt cheaply.
+    """
     spark = graph.sparkSession
-    checkpoint_root(spark)
+    scratch = run_path(spark, "pagerank")
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = explode_links(graph)
-    per_src = links.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    salts = per_src.select("src", F.ceil(F.col("n") / F.lit(split_links)).cast("int").alias("salts"))
-    # Deterministic salt from the link itself, so a recomputed task agrees.
-    salted = links.join(salts, "src").select(
+    hot = (
+        links.groupBy("src")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > split_links)
+        .select("src", F.ceil(F.col("n") / F.lit(split_links)).cast("int").alias("salts"))
+    )
+    hot.write.parquet(f"{scratch}/hot")
+    hot = spark.read.parquet(f"{scratch}/hot")
+    hot_rows = hot.count()
+    hot_side = F.broadcast(hot) if hot_rows <= FANOUT_BROADCAST_ROWS else hot
+    salted = links.join(hot_side, "src", "left").select(
         "src",
-        F.pmod(F.xxhash64("src", "pos", "dst", "out_degree"), F.col("salts")).cast("int").alias("salt"),
+        # Deterministic salt from the link itself, so a recomputed task agrees.
+        F.coalesce(
+            F.pmod(F.xxhash64("src", "pos", "dst", "out_degree"), F.col("salts")).cast("int"), F.lit(0)
+        ).alias("salt"),
         "dst",
         "out_degree",
     )
-    edges = salted.repartition(partitions, "src", "salt").checkpoint(eager=True)
-    fanout = (
-        salts.where(F.col("salts") > 1)
-        .select("src", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-        .checkpoint(eager=True)
-    )
-    fanout_rows = fanout.count()
-    pages = declared_pages(graph).checkpoint(eager=True)
-    return LinkGraph(pages=pages, edges=edges, fanout=fanout, fanout_rows=fanout_rows)
+    edges = salted.repartition(partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    fanout = hot.select("src", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+    fanout_rows = fanout.count() if hot_rows else 0
+    pages = declared_pages(graph).persist(StorageLevel.MEMORY_AND_DISK)
+    return LinkGraph(pages=pages, edges=edges, fanout=fanout, fanout_rows=fanout_rows, scratch=scratch)
 
 
 def initial_ranks(g: LinkGraph) -> DataFrame:
@@ -137,24 +159,65 @@ def step(g: LinkGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     )
 
 
+@contextmanager
+def fixed_plan(spark):
+    """Run the step loop with adaptive execution off, restoring the setting after.
+
+    The loop's physical plan is fixed by design (links pre-partitioned, hot
+    sources salted by hand, contributions combined map-side); re-optimising
+    it after every stage costs more than it saves when a job has many short
+    stages.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and continue from the written table (cuts the lineage)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _check_args(steps: int, damping: float) -> None:
+    if steps < 0:
+        raise ValueError("steps must be >= 0")
+    if not 0.0 <= damping <= 1.0:
+        raise ValueError("damping must be between 0 and 1")
+
+
 def pagerank(
     graph: DataFrame,
     steps: int = STEPS,
     damping: float = DAMPING,
-    checkpoint_every: int = 5,
+    store_every: int = 5,
     staged: LinkGraph | None = None,
 ) -> DataFrame:
-    """Ranks ``(name, rank)`` after ``steps`` steps; ``steps=0`` gives the declared pages at 1."""
-    if steps < 0:
-        raise ValueError("steps must be >= 0")
-    if not 0.0 <= damping <= 1.0:
-        raise ValueError("damping must be between 0 and 1")
+    """Ranks ``(name, rank)`` after ``steps`` steps; ``steps=0`` gives the declared pages at 1.
+
+    Every ``store_every`` steps and after the last one the ranks are written
+    to the run's folder under ``spark.checkpoint.dir`` and read back, so a
+    lost executor recomputes at most ``store_every`` steps.
+    """
+    _check_args(steps, damping)
     g = staged or stage(graph)
     ranks = initial_ranks(g)
-    for i in range(1, steps + 1):
-        ranks = step(g, ranks, damping).select("name", "rank")
-        if i % checkpoint_every == 0 or i == steps:
-            ranks = ranks.checkpoint(eager=True)
+    with fixed_plan(graph.sparkSession):
+        for i in range(1, steps + 1):
+            ranks = step(g, ranks, damping).select("name", "rank")
+            if i % store_every == 0 or i == steps:
+                ranks = _stored(ranks, f"{g.scratch}/ranks-{i}")
+    if steps == 0:
+        ranks = _stored(ranks, f"{g.scratch}/ranks-0")
+    if staged is None:
+        g.release()
     return ranks
 
 
@@ -163,21 +226,25 @@ def pagerank_trace(
 ) -> DataFrame:
     """Ranks after every step, numbered from 1: ``(iteration, name, rank)``.
 
-    Each step is checkpointed, so the union reads stored steps instead of
-    recomputing the chain of earlier ones.
+    Each step is written as partition ``iteration=i`` of one table in the
+    run's folder, and the next step starts from what was written; the result
+    is that table.
     """
+    _check_args(steps, damping)
     g = staged or stage(graph)
+    table = f"{g.scratch}/trace"
     ranks = initial_ranks(g)
-    out = []
-    for i in range(1, steps + 1):
-        ranks = step(g, ranks, damping).select("name", "rank").checkpoint(eager=True)
-        out.append(ranks.select(F.lit(i).cast("int").alias("iteration"), "name", "rank"))
-    if not out:
-        return ranks.select(F.lit(0).cast("int").alias("iteration"), "name", "rank").limit(0)
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+    with fixed_plan(graph.sparkSession):
+        for i in range(1, steps + 1):
+            ranks = _stored(step(g, ranks, damping).select("name", "rank"), f"{table}/iteration={i}")
+    if staged is None:
+        g.release()
+    spark = graph.sparkSession
+    if steps == 0:
+        return spark.createDataFrame([], "iteration int, name string, rank double")
+    return spark.read.schema("name string, rank double, iteration int").parquet(table).select(
+        "iteration", "name", "rank"
+    )
 
 
 def pagerank_until_converged(
@@ -185,38 +252,54 @@ def pagerank_until_converged(
     damping: float = DAMPING,
     tolerance: float = 1e-9,
     max_steps: int = 1000,
-    checkpoint_every: int = 10,
+    check_every: int = 5,
     staged: LinkGraph | None = None,
 ) -> DataFrame:
     """Step until no rank moves by more than ``tolerance`` times its new value.
 
-    Returns ``(name, rank, steps)``.  The change is measured inside the step's
-    own aggregate (the previous rank travels with the contributions), so the
-    test costs one small aggregate per step and no extra join.
+    Returns ``(name, rank, steps)`` where ``steps`` is the first step at which
+    the ranks stopped moving.  The previous rank travels with each step's
+    contributions, so the change is measured without a join.  Steps are run
+    ``check_every`` at a time: their outputs are persisted, one job measures
+    the change of all of them, and the last one is written to the run's
+    folder before the next batch starts from it.
     """
-    from pyspark import StorageLevel
+    from pyspark import StorageLevel as _Level
 
     g = staged or stage(graph)
+    spark = graph.sparkSession
     ranks = initial_ranks(g)
-    held = None
-    steps = 0
-    for steps in range(1, max_steps + 1):
-        nxt = step(g, ranks, damping)
-        if steps % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        moved = nxt.agg(
-            F.max(
-                F.when(
-                    F.col("prev").isNull(), F.lit(float("inf"))
-                ).otherwise(F.abs(F.col("rank") - F.col("prev")) - F.lit(tolerance) * F.abs(F.col("rank")))
-            ).alias("worst")
-        ).first()["worst"]
-        if held is not None:
-            held.unpersist()
-        held = nxt if nxt.storageLevel.useMemory or nxt.storageLevel.useDisk else None
-        ranks = nxt.select("name", "rank")
-        if moved is not None and moved <= 0.0:
-            break
-    return ranks.select("name", "rank", F.lit(steps).cast("int").alias("steps"))
+    done = 0
+    result = None
+    with fixed_plan(spark):
+        while result is None and done < max_steps:
+            batch = []
+            current = ranks
+            for _ in range(min(check_every, max_steps - done)):
+                nxt = step(g, current, damping).persist(_Level.MEMORY_AND_DISK)
+                batch.append(nxt)
+                current = nxt.select("name", "rank")
+            worst = F.max(
+                F.when(F.col("prev").isNull(), F.lit(float("inf"))).otherwise(
+                    F.abs(F.col("rank") - F.col("prev")) - F.lit(tolerance) * F.abs(F.col("rank"))
+                )
+            )
+            checks = [b.agg(worst.alias("worst")).select(F.lit(j).alias("j"), "worst") for j, b in enumerate(batch)]
+            union = checks[0]
+            for c in checks[1:]:
+                union = union.unionByName(c)
+            moved = {r.j: r.worst for r in union.collect()}
+            settled = [j for j in range(len(batch)) if moved[j] is not None and moved[j] <= 0.0]
+            last = settled[0] if settled else len(batch) - 1
+            done += last + 1
+            kept = _stored(batch[last].select("name", "rank"), f"{g.scratch}/converge-{done}")
+            for b in batch:
+                b.unpersist()
+            ranks = kept
+            if settled:
+                result = kept
+    if result is None:
+        result = ranks
+    if staged is None:
+        g.release()
+    return result.select("name", "rank", F.lit(done).cast("int").alias("steps"))

@@ -58,6 +58,7 @@ class LinkGraph:
     fanout: DataFrame  # src, salt: every salt of each split source
     fanout_rows: int
     scratch: str  # folder (under spark.checkpoint.dir) for the rank tables of this run
+    keys: list  # join keys of the links: ["src", "salt"], or ["src"] when no source is split
 
     def release(self) -> None:
         self.edges.unpersist()
@@ -111,11 +112,23 @@ def stage(graph: DataFrame, split_links: int = SPLIT_LINKS, partitions: int | No
         "dst",
         "out_degree",
     )
-    edges = salted.repartition(partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    # Without hot sources every salt is 0, so the links are keyed by src alone
+    # (a constant key column would be folded away and break co-partitioning).
+    keys = ["src", "salt"] if hot_rows else ["src"]
+    # Cached under a fixed plan, the links keep reporting their partitioning
+    # and order, so later merge joins against them need no exchange or sort.
+    with fixed_plan(spark):
+        edges = (
+            salted.repartition(partitions, *keys)
+            .sortWithinPartitions(*keys)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
     fanout = hot.select("src", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
     fanout_rows = fanout.count() if hot_rows else 0
     pages = declared_pages(graph).persist(StorageLevel.MEMORY_AND_DISK)
-    return LinkGraph(pages=pages, edges=edges, fanout=fanout, fanout_rows=fanout_rows, scratch=scratch)
+    return LinkGraph(
+        pages=pages, edges=edges, fanout=fanout, fanout_rows=fanout_rows, scratch=scratch, keys=keys
+    )
 
 
 def initial_ranks(g: LinkGraph) -> DataFrame:
@@ -136,9 +149,9 @@ def step(g: LinkGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
         fanout = F.broadcast(g.fanout) if g.fanout_rows <= FANOUT_BROADCAST_ROWS else g.fanout
         by_src = by_src.join(fanout, "src", "left")
         by_src = by_src.select("src", F.coalesce(F.col("salt"), F.lit(0)).alias("salt"), "rank")
-    else:
-        by_src = by_src.withColumn("salt", F.lit(0))
-    joined = by_src.join(g.edges, ["src", "salt"], "left")
+    # A merge join against the links as stored: they are already partitioned
+    # and sorted on the join keys, so only the rank side moves.
+    joined = by_src.join(g.edges.hint("merge"), g.keys, "left")
     emitted = F.array(
         F.struct(F.col("src").alias("name"), F.lit(0.0).alias("contrib"), F.col("rank").alias("prev")),
         F.when(

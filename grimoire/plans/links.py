@@ -45,8 +45,11 @@ def _metrics(df: DataFrame, **exprs) -> DataFrame:
 def validate_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row audit of the graph: duplicates, missing lists, self-links, dangling targets.
 
-    Each figure is a separate small aggregate; they are stacked as
-    (metric, value) rows and folded into one row, with no joins.
+    Three passes over the graph: row figures in one aggregate, names grouped
+    once, links grouped by (source, target) and then by target.  Declared
+    names and link targets meet in one full outer join, whose two unmatched
+    sides are the undeclared targets and the pages without in-links.  The
+    figures are stacked as (metric, value) rows and folded into one row.
     """
     g = _graph(spark, tables_dir)
     size = F.coalesce(F.size("adjlist"), F.lit(0))
@@ -60,17 +63,22 @@ def validate_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sum(F.coalesce(F.size(F.filter("adjlist", lambda x: x == F.col("name"))), F.lit(0))), F.lit(0)
         ),
     )
-    names = g.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    names = g.groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+    # Distinct (source, target) pairs, then per target the number of sources.
+    targets = (
+        _elements(g).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("dst").alias("name")).agg(F.count(F.lit(1)).alias("sources"))
+    )
+    both = names.join(targets, "name", "full_outer")
     per_name = _metrics(
-        names, declared_pages=F.count(F.lit(1)), duplicate_names=F.count(F.when(F.col("n") >= 2, 1))
+        both,
+        declared_pages=F.count("rows"),
+        duplicate_names=F.count(F.when(F.col("rows") >= 2, 1)),
+        distinct_links=F.coalesce(F.sum("sources"), F.lit(0)),
+        undeclared_targets=F.count(F.when(F.col("rows").isNull(), 1)),
+        pages_without_inlinks=F.count(F.when(F.col("sources").isNull(), 1)),
     )
-    elements = _elements(g)
-    distinct_links = _metrics(elements.distinct(), distinct_links=F.count(F.lit(1)))
-    targets = elements.select(F.col("dst").alias("name")).distinct()
-    declared = names.select("name")
-    undeclared = _metrics(targets.join(declared, "name", "left_anti"), undeclared_targets=F.count(F.lit(1)))
-    no_inlinks = _metrics(declared.join(targets, "name", "left_anti"), pages_without_inlinks=F.count(F.lit(1)))
-    stacked = rows.unionByName(per_name).unionByName(distinct_links).unionByName(undeclared).unionByName(no_inlinks)
+    stacked = rows.unionByName(per_name)
     return stacked.agg(
         *[F.coalesce(F.max(F.when(F.col("metric") == k, F.col("value"))), F.lit(0)).cast("bigint").alias(k)
           for k in AUDIT_COLUMNS]

@@ -258,19 +258,17 @@ def resistance_rate_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wizard_spell_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per level, the number of current wizard spells and their distinct names, sorted."""
+    """Per level, the number of current wizard spells and their distinct names, sorted.
+
+    Pages are first counted per (level, name), combining map-side, so each
+    name reaches the per-level step once; ``collect_list`` skips NULL names,
+    which still count as spells.
+    """
     r = current_records(spark, tables_dir).where(F.col("is_wizard") & F.col("level").isNotNull())
-    counts = r.groupBy("level").agg(F.count(F.lit(1)).alias("spells"))
-    # Names are deduplicated (with map-side combining) before they are gathered.
-    names = (
-        r.where(F.col("name").isNotNull())
-        .select("level", "name")
-        .distinct()
-        .groupBy("level")
-        .agg(F.array_sort(F.collect_list("name")).alias("names"))
-    )
-    return counts.join(names, "level", "left").select(
-        "level", "spells", F.coalesce(F.col("names"), F.array().cast("array<string>")).alias("names")
+    per_name = r.groupBy("level", "name").agg(F.count(F.lit(1)).alias("n"))
+    return per_name.groupBy("level").agg(
+        F.sum("n").cast("bigint").alias("spells"),
+        F.array_sort(F.collect_list("name")).alias("names"),
     )
 
 

@@ -70,8 +70,8 @@ def find_spells_exact(spark: SparkSession, tables_dir: str, show: bool = False)
 def find_spells_contains(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
     """Wizard spells of level <= 4 with one component containing V.
 
-    Reports the match count and every name untruncated to
-    ``<output>/find_spells_contains/report`` (first line: the count).
+    Reports the match count and every name untruncated under
+    ``<output>/find_spells_contains/report``.
     """
     records = crawler_records(spark, tables_dir, "find_spells_contains")
     found = finder.find(records, mode="contains").select("page_id", "name")
@@ -80,14 +80,20 @@ def find_spells_contains(spark: SparkSession, tables_dir: str, show: bool = Fals
 
 
 def report_matches(spark: SparkSession, found: DataFrame, path: str, show: bool = False) -> int:
-    """Write the match count and all names (untruncated) as text; return the count."""
-    count = found.count()
-    header = spark.createDataFrame([(f"matches: {count}", 0)], "line string, part int")
-    names = found.select(F.coalesce(F.col("name"), F.lit("null")).alias("line"), F.lit(1).alias("part"))
-    header.unionByName(names).orderBy("part").select("line").write.mode("overwrite").text(path)
+    """Write the match count to ``path/count`` and every name, untruncated, to ``path/names``.
+
+    The names are written as they are found (no sort, no gathering); only
+    the count comes back to the driver, and is returned.
+    """
+    names = found.select(F.coalesce(F.col("name"), F.lit("null")).alias("line"))
+    names.write.mode("overwrite").text(f"{path}/names")
+    count = spark.read.text(f"{path}/names").count()
+    spark.createDataFrame([(f"matches: {count}",)], "line string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(f"{path}/count")
     if show:
         print(f"matches: {count}")
-        show_all(found.select(F.coalesce(F.col("name"), F.lit("null")).alias("name")), "name")
+        show_all(names, "line")
     return count
 
 

@@ -140,8 +140,9 @@ def stream_dedup_fetches(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.schema(schemas.SPELL_FETCHES).parquet(f"{out_dir}/fetches")
 
 
-# Window counts are kept as per-batch partial counts; a window's count is the
-# sum of its partials.  Partials of a replayed batch overwrite themselves.
+# Window counts are kept as per-batch partial counts, stored by the UTC day
+# of the window; a window's count is the sum of its partials.  Partials of a
+# replayed batch overwrite themselves.
 PARTIAL_COUNTS = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -150,10 +151,22 @@ PARTIAL_COUNTS = T.StructType(
         T.StructField("fetches", T.LongType()),
     ]
 )
+# One row per micro-batch: the latest window end seen so far and the cutoff
+# (that end minus LATENESS) up to which windows can no longer change.
+PROGRESS = T.StructType(
+    [T.StructField("latest_end", T.TimestampType()), T.StructField("cutoff", T.TimestampType())]
+)
+
+
+def _utc_date(ts):
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
 def window_counts_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1, on_batch=None):
-    """Per micro-batch, distinct new fetches per hour window and status into ``out_dir/partials``."""
+    """Per micro-batch, distinct new fetches per hour window and status into ``out_dir/partials``.
+
+    ``on_batch(batch_id, counts)`` runs after each batch's partials are written.
+    """
     fetches = deduplicated(read_fetch_stream(spark, source, files_per_trigger))
     windowed = fetches.select(F.window("fetched_at", WINDOW).alias("w"), "http_status", "fetched_at")
     partials_path = f"{out_dir}/partials"
@@ -162,20 +175,39 @@ def window_counts_stream(spark: SparkSession, source: str, out_dir: str, files_p
         counts = batch.groupBy("w", "http_status").agg(F.count(F.lit(1)).alias("fetches")).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "http_status", "fetches"
         )
-        counts.write.mode("overwrite").parquet(f"{partials_path}/batch={batch_id}")
+        counts.withColumn("day", _utc_date(F.col("window_start"))).write.mode("overwrite").partitionBy(
+            "day"
+        ).parquet(f"{partials_path}/batch={batch_id}")
         if on_batch is not None:
-            on_batch(batch_id)
+            day = T.StructType(PARTIAL_COUNTS.fields + [T.StructField("day", T.DateType())])
+            on_batch(batch_id, spark.read.schema(day).parquet(f"{partials_path}/batch={batch_id}"))
 
     return _run(windowed.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
 
 
-def window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    partials = _read_batches(spark, f"{out_dir}/partials", PARTIAL_COUNTS)
+def _partials(spark: SparkSession, out_dir: str) -> DataFrame:
+    full = T.StructType(
+        PARTIAL_COUNTS.fields + [T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())]
+    )
+    try:
+        return spark.read.schema(full).parquet(f"{out_dir}/partials")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], full)
+        raise
+
+
+def _sum_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("window_start", "window_end", "http_status").agg(
         F.sum("fetches").cast("bigint").alias("fetches")
     )
 
 
+def window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Distinct fetches per hour window and status over everything the stream has seen."""
+    return _sum_partials(_partials(spark, out_dir))
+
+
 def stream_fetch_status_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or output_path(spark, "stream_fetch_status_windows", scope=tables_dir)
     window_counts_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
@@ -204,38 +236,96 @@ def _alerts(counts: DataFrame) -> DataFrame:
     )
 
 
-def emit_final_alerts(spark: SparkSession, out_dir: str, final: bool = False) -> None:
-    """Send alerts for windows that can no longer change to ``out_dir/alerts``.
+def _closing_alerts(spark: SparkSession, out_dir: str, lower, upper) -> DataFrame:
+    """Alerts of the windows ending in ``(lower, upper]`` (either bound may be None).
 
-    A window is final once the latest fetch time seen is ``LATENESS`` past its
-    end (or, with ``final=True``, once the input has ended).  Each alert is
-    written to its own folder keyed by window start, so it is sent once even
-    if this runs again.
+    Only the partial counts of the days those windows start on are read.
     """
-    counts = window_counts(spark, out_dir)
-    latest = counts.agg(F.max("window_end").alias("t")).first()["t"]
+    partials = _partials(spark, out_dir)
+    if lower is not None:
+        partials = partials.where(
+            (F.col("day") >= F.to_date(F.lit(lower) - F.expr("INTERVAL 1 DAY")))
+            & (F.col("window_end") > F.lit(lower))
+        )
+    if upper is not None:
+        partials = partials.where((F.col("day") <= F.to_date(F.lit(upper))) & (F.col("window_end") <= F.lit(upper)))
+    return _alerts(_sum_partials(partials))
+
+
+def _progress(spark: SparkSession, out_dir: str, before_batch: int | None = None):
+    """(latest_end, cutoff) recorded by the last batch before ``before_batch``."""
+    full = T.StructType(PROGRESS.fields + [T.StructField("batch", T.LongType())])
+    try:
+        rows = spark.read.schema(full).parquet(f"{out_dir}/progress")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None, None
+        raise
+    if before_batch is not None:
+        rows = rows.where(F.col("batch") < before_batch)
+    last = rows.orderBy(F.col("batch").desc()).limit(1).collect()
+    return (last[0]["latest_end"], last[0]["cutoff"]) if last else (None, None)
+
+
+def emit_final_alerts(spark: SparkSession, out_dir: str, batch_id: int, counts: DataFrame) -> None:
+    """After micro-batch ``batch_id``, alert on the windows that have just become final.
+
+    A window is final once the latest window end seen is ``LATENESS`` past its
+    own end.  The cutoff reached after each batch is recorded in
+    ``out_dir/progress``; this batch alerts on the windows ending between the
+    previous cutoff and the new one and writes them to
+    ``out_dir/alerts/batch=<id>``, so every alert is sent once, and a
+    replayed batch rewrites the same alerts.
+    """
+    prev_latest, prev_cutoff = _progress(spark, out_dir, before_batch=batch_id)
+    batch_latest = counts.agg(F.max("window_end").alias("t")).first()["t"]
+    latest = max([t for t in (prev_latest, batch_latest) if t is not None], default=None)
     if latest is None:
         return
-    closed = counts.where(
-        F.lit(final) | (F.col("window_end") <= F.lit(latest) - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS"))
+    cutoff = spark.range(1).select(
+        (F.lit(latest) - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")).alias("c")
+    ).first()["c"]
+    spark.createDataFrame([(latest, cutoff)], PROGRESS).write.mode("overwrite").parquet(
+        f"{out_dir}/progress/batch={batch_id}"
     )
-    alerts = _alerts(closed)
-    alerts_path = f"{out_dir}/alerts"
-    sent = _read_batches(spark, alerts_path, ALERTS).select("window_start")
-    new = alerts.join(sent, "window_start", "left_anti")
-    new.withColumn("key", F.date_format("window_start", "yyyyMMddHH")).write.mode("append").partitionBy(
-        "key"
-    ).parquet(alerts_path)
+    if prev_cutoff is None or cutoff > prev_cutoff:
+        _closing_alerts(spark, out_dir, prev_cutoff, cutoff).write.mode("overwrite").parquet(
+            f"{out_dir}/alerts/batch={batch_id}"
+        )
+
+
+def flush_alerts_at_end(spark: SparkSession, out_dir: str) -> None:
+    """Once the input has ended for good, alert on the windows still open.
+
+    Writes ``out_dir/alerts_at_end``; run it only when no further fetch
+    results will arrive, since a window flushed here is not re-checked.
+    """
+    _, cutoff = _progress(spark, out_dir)
+    _closing_alerts(spark, out_dir, cutoff, None).write.mode("overwrite").parquet(f"{out_dir}/alerts_at_end")
+
+
+def sent_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    streamed = _read_batches(spark, f"{out_dir}/alerts", ALERTS)
+    try:
+        at_end = spark.read.schema(ALERTS).parquet(f"{out_dir}/alerts_at_end")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return streamed
+        raise
+    return streamed.unionByName(at_end)
 
 
 def stream_throttle_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts for hours where most fetches got 503, over the whole fetch table."""
     out_dir = out_dir or output_path(spark, "stream_throttle_alerts", scope=tables_dir)
     window_counts_stream(
-        spark, stream_path(tables_dir, "spell_fetches"), out_dir, on_batch=lambda _: emit_final_alerts(spark, out_dir)
+        spark,
+        stream_path(tables_dir, "spell_fetches"),
+        out_dir,
+        on_batch=lambda batch_id, counts: emit_final_alerts(spark, out_dir, batch_id, counts),
     )
-    emit_final_alerts(spark, out_dir, final=True)
-    full = T.StructType(ALERTS.fields + [T.StructField("key", T.StringType())])
-    return spark.read.schema(full).parquet(f"{out_dir}/alerts").drop("key").dropDuplicates(["window_start"])
+    flush_alerts_at_end(spark, out_dir)
+    return sent_alerts(spark, out_dir)
 
 
 def latest_records_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1):

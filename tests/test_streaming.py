@@ -64,16 +64,21 @@ def test_window_counts_and_alerts(spark, scratch_dir, tables):
     tables_dir, batches = tables
     source, out = f"{scratch_dir}/source", f"{scratch_dir}/out"
     stage_files(source, batches[:3])
-    jobs.window_counts_stream(spark, source, out, on_batch=lambda _: jobs.emit_final_alerts(spark, out))
+    def alert(batch_id, counts):
+        jobs.emit_final_alerts(spark, out, batch_id, counts)
+
+    jobs.window_counts_stream(spark, source, out, on_batch=alert)
     stage_files(source, batches[3:], start=3)
-    jobs.window_counts_stream(spark, source, out, on_batch=lambda _: jobs.emit_final_alerts(spark, out))
-    jobs.emit_final_alerts(spark, out, final=True)
+    jobs.window_counts_stream(spark, source, out, on_batch=alert)
+    streamed = jobs.sent_alerts(spark, out).count()
+    jobs.flush_alerts_at_end(spark, out)
     counts = jobs.window_counts(spark, out)
     distinct = crawl.distinct_fetches(spark, tables_dir, ["fetched_at", "http_status"])
     want = distinct.groupBy(F.window("fetched_at", "1 hour").start.alias("ws"), "http_status").count()
     assert bag(counts, ["window_start", "http_status", "fetches"]) == bag(want, ["ws", "http_status", "count"])
-    alerts = spark.read.parquet(f"{out}/alerts").collect()
+    alerts = jobs.sent_alerts(spark, out).collect()
     assert len(alerts) == 1 and alerts[0].fetches == 12 and alerts[0].throttled == 12
+    assert streamed == 0  # that hour is within 73 hours of the last fetch: flushed at the end
 
 
 def test_latest_and_progress_streams(spark, scratch_dir, tables):

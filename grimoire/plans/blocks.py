@@ -157,3 +157,60 @@ WITH pieces AS (
 )
 SELECT class, level, count(DISTINCT page_id) AS spells FROM pairs GROUP BY class, level
 """
+
+
+def finder_by_class(
+    spark: SparkSession,
+    tables_dir: str,
+    class_name: str = "cleric",
+    max_level: int = 2,
+    component: str = "V",
+    mode: str = "exact",
+) -> DataFrame:
+    """The finder for any class at that class's own level.
+
+    The wizard finder reads one level per spell; here each spell's level
+    text is split into its class entries, and a spell is kept when it lists
+    ``class_name`` (exact, case-sensitive) at ``max_level`` or lower and its
+    component list is the single ``component`` (``exact``) or contains it
+    (``contains``).  One row per kept page: page_id, name, level.
+    """
+    from ..operators import finder
+
+    pairs = class_level_pairs(spark, tables_dir).where(
+        (F.col("class") == F.lit(class_name)) & (F.col("level") <= F.lit(max_level))
+    )
+    levels = pairs.groupBy("page_id").agg(F.min("level").alias("level"))
+    typed = typed_blocks(tables.spell_blocks(spark, tables_dir)).drop("level")
+    kept = finder.find(
+        typed.join(levels, "page_id"), wizard_only=False, max_level=max_level, component=component, mode=mode
+    )
+    return kept.select("page_id", "name", "level")
+
+
+FINDER_BY_CLASS_SQL = """
+WITH pieces AS (
+  SELECT page_id,
+         list_filter(list_transform(string_split(level_text, ','),
+                                    lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')),
+                     lambda p: p <> '') AS parts
+  FROM spell_blocks WHERE level_text IS NOT NULL
+), entries AS (
+  SELECT page_id, unnest(parts) AS piece FROM pieces
+), levels AS (
+  SELECT page_id, min(TRY_CAST(regexp_extract(piece, '^(?s)(.*) ([0-9]+)$', 2) AS BIGINT)) AS level
+  FROM entries
+  WHERE regexp_matches(piece, '^(?s)(.*) ([0-9]+)$')
+    AND regexp_extract(piece, '^(?s)(.*) ([0-9]+)$', 1) = 'cleric'
+    AND TRY_CAST(regexp_extract(piece, '^(?s)(.*) ([0-9]+)$', 2) AS BIGINT) <= 2
+  GROUP BY page_id
+), comps AS (
+  SELECT page_id, name,
+         list_filter(list_transform(string_split(components_text, ','),
+                                    lambda p: regexp_extract(p, '[A-Z]+(/[A-Z]+)?', 0)),
+                     lambda p: p <> '') AS components
+  FROM spell_blocks
+)
+SELECT c.page_id, c.name, l.level FROM comps c JOIN levels l USING (page_id)
+WHERE len(c.components) = 1 AND c.components[1] = 'V'
+"""

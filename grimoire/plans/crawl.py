@@ -399,3 +399,33 @@ SELECT spell_id, arg_min(url, range_id) AS url FROM frontier
 WHERE spell_id NOT IN (SELECT spell_id FROM spell_fetches WHERE http_status = 200 AND spell_id IS NOT NULL)
 GROUP BY spell_id
 """
+
+
+def spell_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages whose extracted spell name differs between ok fetches (renamed spells).
+
+    One row per spell_id with two or more distinct names: names = the
+    distinct names in order of their first ok fetch, first_name and
+    last_name = the names of the earliest and latest ok fetch.  Names are
+    compared exactly.  Each (page, name) pair is reduced map-side first, so
+    a page fetched many times contributes one row per name.
+    """
+    ok = ok_records(spark, tables_dir, ("fetch_id", "spell_id", "fetched_at")).where(
+        F.col("spell_id").isNotNull()
+    )
+    per_name = ok.groupBy("spell_id", "name").agg(
+        F.min(F.struct("fetched_at", "fetch_id")).alias("first_seen"),
+        F.max(F.struct("fetched_at", "fetch_id")).alias("last_seen"),
+    )
+    per_page = per_name.groupBy("spell_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sort_array(F.collect_list(F.struct("first_seen", "name"))).alias("seen"),
+        F.min_by("name", "first_seen").alias("first_name"),
+        F.max_by("name", "last_seen").alias("last_name"),
+    )
+    return per_page.where(F.col("versions") >= 2).select(
+        "spell_id",
+        F.transform("seen", lambda s: s["name"]).alias("names"),
+        "first_name",
+        "last_name",
+    )

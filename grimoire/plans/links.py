@@ -272,3 +272,32 @@ TOP_RANKED_PAGES_SQL = _PAGERANK_STEPS + """
 SELECT CAST(row_number() OVER (ORDER BY rank DESC, name) AS INTEGER) AS position, name, rank
 FROM r WHERE it = 20 ORDER BY rank DESC, name LIMIT 100
 """
+
+
+def near_miss_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link targets that miss a declared page only by letter case or a trailing '/'.
+
+    Such links pass their share to an undeclared name, so the page they
+    meant never receives it.  One row per undeclared target whose
+    normalised form (lower case, trailing slashes removed) equals the
+    normalised form of a declared name: target, page (the declared name),
+    in_links = links to the target.
+    """
+    g = _graph(spark, tables_dir)
+
+    def norm(c):
+        return F.regexp_replace(F.lower(c), "/+$", "")
+
+    declared = g.select("name").distinct()
+    targets = in_link_counts(g).join(declared, "name", "left_anti")
+    keyed_pages = declared.select(F.col("name").alias("page"), norm(F.col("name")).alias("key"))
+    keyed_targets = targets.select(F.col("name").alias("target"), "in_links", norm(F.col("name")).alias("key"))
+    return keyed_targets.join(keyed_pages, "key").select("target", "page", "in_links")
+
+
+NEAR_MISS_LINKS_SQL = _ELEMENTS + """
+, d AS (SELECT DISTINCT name FROM g)
+, t AS (SELECT dst AS target, count(*) AS in_links FROM e WHERE dst NOT IN (SELECT name FROM d) GROUP BY dst)
+SELECT t.target, d.name AS page, t.in_links FROM t
+JOIN d ON regexp_replace(lower(t.target), '/+$', '') = regexp_replace(lower(d.name), '/+$', '')
+"""

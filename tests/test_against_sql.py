@@ -50,6 +50,8 @@ CASES = [
     (crawl.worker_status_rates, crawl.WORKER_STATUS_RATES_SQL),
     (crawl.url_frontier, crawl.URL_FRONTIER_SQL),
     (crawl.crawl_resume_frontier, crawl.CRAWL_RESUME_FRONTIER_SQL),
+    (blocks.finder_by_class, blocks.FINDER_BY_CLASS_SQL),
+    (links.near_miss_links, links.NEAR_MISS_LINKS_SQL),
 ]
 
 

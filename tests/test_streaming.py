@@ -97,3 +97,22 @@ def test_latest_and_progress_streams(spark, scratch_dir, tables):
     progress = jobs.progress_by_day(first).orderBy("day").collect()
     assert [r.total_pages for r in progress][-1] == 4  # pages 1, 2, 3 and 6 have ok fetches
     assert sum(r.new_pages for r in progress) == 4
+
+
+def test_spell_name_changes(spark, scratch_dir):
+    from pages import fetch, spell_page
+
+    rows = [
+        fetch(1, 9, 0, html=spell_page("Old Name", " wizard 1", " V")),
+        fetch(2, 9, 5, html=spell_page("New Name", " wizard 1", " V")),
+        fetch(3, 9, 9, html=spell_page("New Name", " wizard 1", " V")),
+        fetch(3, 9, 9, html=spell_page("New Name", " wizard 1", " V")),
+        fetch(4, 8, 1, html=spell_page("Same", " wizard 1", " V")),
+        fetch(5, 8, 2, html=spell_page("Same", " wizard 1", " V")),
+        fetch(6, 9, 12, 503, None),
+    ]
+    tables_dir = f"{scratch_dir}/tables"
+    os.makedirs(tables_dir)
+    pq.write_table(arrow_table(rows), f"{tables_dir}/spell_fetches.parquet")
+    got = [tuple(r) for r in crawl.spell_name_changes(spark, tables_dir).collect()]
+    assert got == [(9, ["Old Name", "New Name"], "Old Name", "New Name")]

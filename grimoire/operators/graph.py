@@ -99,8 +99,7 @@ def stage(graph: DataFrame, split_links: int = SPLIT_LINKS, partitions: int | No
         .where(F.col("n") > split_links)
         .select("src", F.ceil(F.col("n") / F.lit(split_links)).cast("int").alias("salts"))
     )
-    hot.write.parquet(f"{scratch}/hot")
-    hot = spark.read.parquet(f"{scratch}/hot")
+    hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
     hot_rows = hot.count()
     hot_side = F.broadcast(hot) if hot_rows <= FANOUT_BROADCAST_ROWS else hot
     salted = links.join(hot_side, "src", "left").select(

@@ -77,15 +77,6 @@ def _run(writer, checkpoint: str):
     return q
 
 
-def _batch_writer(path: str, fmt: str = "parquet"):
-    """foreachBatch body writing each micro-batch to ``path/batch=<id>`` (replay-safe)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
-
-    return write
-
-
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of all committed micro-batch folders under ``path`` (empty if none yet)."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])

@@ -50,9 +50,20 @@ def _arrow_type(spark_type, string_type):
     raise TypeError(spark_type)
 
 
+# Pages parsed per output batch: bounds the Python objects held at once
+# whatever size of Arrow batch Spark hands over.
+PAGES_PER_SLICE = 256
+
+
+def _slices(batches):
+    for batch in batches:
+        for offset in range(0, batch.num_rows, PAGES_PER_SLICE):
+            yield batch.slice(offset, PAGES_PER_SLICE)
+
+
 def _parse_batches(html_col: str, keep: list[str]):
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             html = batch.column(html_col)
             string_type = html.type
             rows = [read_spell_page(h) for h in html.to_pylist()]
@@ -96,7 +107,7 @@ def _select_batches(html_col, keep, selector, out_col):
     compiled = compile_selector(selector)
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             html = batch.column(html_col)
             text = pa.array([select_text(h, compiled) for h in html.to_pylist()], type=html.type)
             arrays = [batch.column(k) for k in keep] + [text]

@@ -194,7 +194,7 @@ def fixed_plan(spark):
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and continue from the written table (cuts the lineage)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("error").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

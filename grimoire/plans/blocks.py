@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import fields
 from ..session import output_path
 from ..sources import tables
+from ..sources.versioned import commit_version
 
 # A class entry ends with a space and its level digits ("cleric 2").
 CLASS_ENTRY = "(?s)^(.*) ([0-9]+)$"
@@ -48,10 +49,10 @@ def typed_blocks(blocks: DataFrame) -> DataFrame:
 
 def parse_spell_blocks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed records of the text export, written as a table keyed (and sorted) by page_id."""
-    out_dir = out_dir or output_path(spark, "parse_spell_blocks")
+    out_dir = out_dir or output_path(spark, "parse_spell_blocks", scope=tables_dir)
     typed = typed_blocks(tables.spell_blocks(spark, tables_dir))
-    typed.repartitionByRange("page_id").sortWithinPartitions("page_id").write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    folder = commit_version(spark, typed.repartitionByRange("page_id").sortWithinPartitions("page_id"), out_dir)
+    return spark.read.schema(typed.schema).parquet(folder)
 
 
 def class_level_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from ..session import output_path
 from ..sources import tables
 from ..sources.frontier import url_frontier as expand_ranges
 from ..sources.jsonfiles import read_json_arrays, write_json_arrays
+from ..sources.versioned import commit_version, mark_committed, new_version
 
 STATUS_FAILED = "failed"
 # Site page URL of a spell id, as the link graph names spell pages.
@@ -101,11 +102,12 @@ def extraction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_spell_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract one typed record per ok status-200 fetch and publish them as JSON.
 
-    Writes ``<out_dir>/report`` (empty and malformed fetches: fetch_id, url,
-    status) and ``<out_dir>/records`` (JSON array files ordered by fetch_id),
-    replacing earlier output, and returns the records read back from JSON.
+    Writes a new version of ``out_dir`` (see ``sources.versioned``) holding
+    ``report`` (empty and malformed fetches: fetch_id, url, status) and
+    ``records`` (JSON array files ordered by fetch_id), which replaces the
+    earlier one once complete, and returns the records read back from JSON.
     """
-    out_dir = out_dir or output_path(spark, "extract_spell_records")
+    version = new_version(out_dir or output_path(spark, "extract_spell_records", scope=tables_dir))
     parsed = distinct_on(
         fetch_records(spark, tables_dir, ("fetch_id", "spell_id", "url")).select(
             "url", "status", *RECORD_COLUMNS
@@ -114,22 +116,22 @@ def extract_spell_records(spark: SparkSession, tables_dir: str, out_dir: str | N
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed.where(F.col("status") != STATUS_OK).select("fetch_id", "url", "status").write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/report")
+            "error"
+        ).parquet(f"{version}/report")
         records = parsed.where(F.col("status") == STATUS_OK).select(*RECORD_COLUMNS)
-        write_json_arrays(records, f"{out_dir}/records", ["fetch_id"])
+        write_json_arrays(records, f"{version}/records", ["fetch_id"])
+        mark_committed(spark, version)
     finally:
         parsed.unpersist()
-    return read_json_arrays(spark, f"{out_dir}/records", schemas.FETCH_RECORD)
+    return read_json_arrays(spark, f"{version}/records", schemas.FETCH_RECORD)
 
 
 def extract_latest_spell_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current record per page from its latest ok fetch, written as a table keyed by spell_id."""
-    out_dir = out_dir or output_path(spark, "extract_latest_spell_records")
-    latest_records(spark, tables_dir).repartition("spell_id").sortWithinPartitions("spell_id").write.mode(
-        "overwrite"
-    ).parquet(out_dir)
-    return spark.read.schema(schemas.LATEST_RECORD).parquet(out_dir)
+    out_dir = out_dir or output_path(spark, "extract_latest_spell_records", scope=tables_dir)
+    table = latest_records(spark, tables_dir).repartition("spell_id").sortWithinPartitions("spell_id")
+    folder = commit_version(spark, table, out_dir)
+    return spark.read.schema(schemas.LATEST_RECORD).parquet(folder)
 
 
 def html_select_text(spark: SparkSession, tables_dir: str, selector: str = DEFAULT_SELECTOR) -> DataFrame:
@@ -142,15 +144,16 @@ def html_select_text(spark: SparkSession, tables_dir: str, selector: str = DEFAU
 def extraction_layout_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ok pages whose detail children 1 and 3 are not the Level and Components labels.
 
-    The flagged fetches are written to ``<out_dir>`` as a quarantine report.
+    The flagged fetches are committed as a new version of ``out_dir``, the
+    quarantine report.
     """
-    out_dir = out_dir or output_path(spark, "extraction_layout_check")
+    out_dir = out_dir or output_path(spark, "extraction_layout_check", scope=tables_dir)
     pages = parsed_fetches(spark, tables_dir).where(F.col("status") == STATUS_OK)
     flagged = pages.where(
         (F.col("label_1") != EXPECTED_LABEL_1) | (F.col("label_3") != EXPECTED_LABEL_3)
     ).select("fetch_id", "spell_id", "label_1", "label_3")
-    distinct_on(flagged, "fetch_id").write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    folder = commit_version(spark, distinct_on(flagged, "fetch_id"), out_dir)
+    return spark.read.schema(flagged.schema).parquet(folder)
 
 
 def mythic_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,9 +172,10 @@ def mythic_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_to_spell_names(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """End to end: fetches -> current records -> JSON files -> exact finder -> names."""
-    out_dir = out_dir or output_path(spark, "crawl_to_spell_names")
-    write_json_arrays(latest_records(spark, tables_dir), f"{out_dir}/records", ["spell_id"])
-    records = read_json_arrays(spark, f"{out_dir}/records", schemas.LATEST_RECORD)
+    version = new_version(out_dir or output_path(spark, "crawl_to_spell_names", scope=tables_dir))
+    write_json_arrays(latest_records(spark, tables_dir), f"{version}/records", ["spell_id"])
+    mark_committed(spark, version)
+    records = read_json_arrays(spark, f"{version}/records", schemas.LATEST_RECORD)
     return finder.find(records, mode="exact").select("spell_id", "name")
 
 
@@ -293,9 +297,10 @@ def url_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_resume_frontier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Requested ids without any status-200 fetch, with the URL of their first range.
 
-    The list is written to ``<out_dir>`` for the crawler to pick up on restart.
+    The list is committed as a new version of ``out_dir``; the crawler picks
+    up the latest committed version on restart.
     """
-    out_dir = out_dir or output_path(spark, "crawl_resume_frontier")
+    out_dir = out_dir or output_path(spark, "crawl_resume_frontier", scope=tables_dir)
     requested = url_frontier(spark, tables_dir)
     done = (
         tables.spell_fetches(spark, tables_dir)
@@ -305,8 +310,8 @@ def crawl_resume_frontier(spark: SparkSession, tables_dir: str, out_dir: str | N
     )
     remaining = requested.join(done, "spell_id", "left_anti")
     first = remaining.groupBy("spell_id").agg(F.min_by("url", "range_id").alias("url"))
-    first.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    folder = commit_version(spark, first, out_dir)
+    return spark.read.schema(first.schema).parquet(folder)
 
 
 def page_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

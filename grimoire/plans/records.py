@@ -20,6 +20,7 @@ from ..session import output_path
 from ..sources import tables
 from ..sources.jsonfiles import read_json_arrays, write_json_arrays
 from ..sources.text import show_all, write_lines
+from ..sources.versioned import commit_version, mark_committed, new_version
 from . import crawl
 
 RECORD_COLUMNS = [f.name for f in schemas.SPELL_RECORDS.fields]
@@ -32,22 +33,24 @@ BLANK = "(?U)^\\s*$"
 
 # -- publishing and reading ---------------------------------------------------
 
-def export_records(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    write_json_arrays(tables.spell_records(spark, tables_dir), out_dir, ["page_id"])
+def export_records(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Publish every record as a new committed version of ``out_dir``; return its folder."""
+    version = new_version(out_dir)
+    write_json_arrays(tables.spell_records(spark, tables_dir), version, ["page_id"])
+    mark_committed(spark, version)
+    return version
 
 
 def export_records_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every record as JSON array files ordered by page_id, and read them back."""
-    out_dir = out_dir or output_path(spark, "export_records_json")
-    export_records(spark, tables_dir, out_dir)
-    return read_json_arrays(spark, out_dir, schemas.SPELL_RECORDS)
+    out_dir = out_dir or output_path(spark, "export_records_json", scope=tables_dir)
+    return read_json_arrays(spark, export_records(spark, tables_dir, out_dir), schemas.SPELL_RECORDS)
 
 
 def crawler_records(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     """The record table as the crawler publishes it: JSON array files, read with a schema."""
-    out_dir = output_path(spark, job, "records")
-    export_records(spark, tables_dir, out_dir)
-    return read_json_arrays(spark, out_dir, schemas.SPELL_RECORDS)
+    folder = export_records(spark, tables_dir, output_path(spark, job, "records", scope=tables_dir))
+    return read_json_arrays(spark, folder, schemas.SPELL_RECORDS)
 
 
 # -- the finders ----------------------------------------------------------------
@@ -55,13 +58,15 @@ def crawler_records(spark: SparkSession, tables_dir: str, job: str) -> DataFrame
 def find_spells_exact(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
     """Wizard spells of level <= 4 whose only component is exactly V, as listing lines.
 
-    The lines are written to ``<output>/find_spells_exact/lines``.
+    The lines are committed as a new version of ``<output>/find_spells_exact/lines``.
     """
     records = crawler_records(spark, tables_dir, "find_spells_exact")
     found = finder.find(records, mode="exact").select(
         "page_id", "name", finder.listing_line().alias("line")
     )
-    write_lines(found, "line", output_path(spark, "find_spells_exact", "lines"))
+    version = new_version(output_path(spark, "find_spells_exact", "lines", scope=tables_dir))
+    write_lines(found, "line", version)
+    mark_committed(spark, version)
     if show:
         show_all(found, "line")
     return found
@@ -70,27 +75,30 @@ def find_spells_exact(spark: SparkSession, tables_dir: str, show: bool = False)
 def find_spells_contains(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
     """Wizard spells of level <= 4 with one component containing V.
 
-    Reports the match count and every name untruncated under
+    Reports the match count and every name untruncated in a new version of
     ``<output>/find_spells_contains/report``.
     """
     records = crawler_records(spark, tables_dir, "find_spells_contains")
     found = finder.find(records, mode="contains").select("page_id", "name")
-    report_matches(spark, found, output_path(spark, "find_spells_contains", "report"), show=show)
+    report_matches(spark, found, output_path(spark, "find_spells_contains", "report", scope=tables_dir), show=show)
     return found
 
 
 def report_matches(spark: SparkSession, found: DataFrame, path: str, show: bool = False) -> int:
-    """Write the match count to ``path/count`` and every name, untruncated, to ``path/names``.
+    """Commit a new version of ``path`` with the match count (``count``) and
+    every name, untruncated (``names``).
 
     The names are written as they are found (no sort, no gathering); only
     the count comes back to the driver, and is returned.
     """
+    version = new_version(path)
     names = found.select(F.coalesce(F.col("name"), F.lit("null")).alias("line"))
-    names.write.mode("overwrite").text(f"{path}/names")
-    count = spark.read.text(f"{path}/names").count()
+    names.write.mode("error").text(f"{version}/names")
+    count = spark.read.text(f"{version}/names").count()
     spark.createDataFrame([(f"matches: {count}",)], "line string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{path}/count")
+        "error"
+    ).text(f"{version}/count")
+    mark_committed(spark, version)
     if show:
         print(f"matches: {count}")
         show_all(names, "line")
@@ -164,9 +172,10 @@ def validate_spell_records(spark: SparkSession, tables_dir: str, out_dir: str |
     """Split the records into a clean table and a quarantine table with reasons.
 
     Rules: a non-blank name; a level that is NULL or 0..9; a non-NULL list of
-    component codes.  Writes ``<out_dir>/clean`` and ``<out_dir>/quarantine``.
+    component codes.  Commits a new version of ``out_dir`` holding ``clean``
+    and ``quarantine``.
     """
-    out_dir = out_dir or output_path(spark, "validate_spell_records")
+    version = new_version(out_dir or output_path(spark, "validate_spell_records", scope=tables_dir))
     r = tables.spell_records(spark, tables_dir)
     bad_name = F.col("name").isNull() | F.col("name").rlike(BLANK)
     bad_level = F.col("level").isNotNull() & ~F.col("level").between(MIN_LEVEL, MAX_LEVEL)
@@ -182,9 +191,10 @@ def validate_spell_records(spark: SparkSession, tables_dir: str, out_dir: str |
         lambda x: x.isNotNull(),
     )
     checked = r.withColumn("reasons", reasons)
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    quarantined = spark.read.parquet(f"{out_dir}/quarantine")
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("error").parquet(f"{version}/clean")
+    checked.where(F.size("reasons") > 0).write.mode("error").parquet(f"{version}/quarantine")
+    mark_committed(spark, version)
+    quarantined = spark.read.schema(checked.schema).parquet(f"{version}/quarantine")
     return quarantined.select("page_id", "crawled_at", "reasons")
 
 
@@ -333,12 +343,10 @@ def merge_records(target: DataFrame, source: DataFrame) -> DataFrame:
 
 def upsert_records_from_fetches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the latest crawl into the current exported records and commit the result."""
-    from ..sources.versioned import commit_version, read_current
-
-    out_dir = out_dir or output_path(spark, "upsert_records_from_fetches")
+    out_dir = out_dir or output_path(spark, "upsert_records_from_fetches", scope=tables_dir)
     merged = merge_records(current_records(spark, tables_dir), crawl.latest_records(spark, tables_dir))
-    commit_version(spark, merged, out_dir)
-    return read_current(spark, out_dir, UPSERTED_SCHEMA)
+    folder = commit_version(spark, merged, out_dir)
+    return spark.read.schema(UPSERTED_SCHEMA).parquet(folder)
 
 
 UPSERTED_SCHEMA = T.StructType(

@@ -10,6 +10,7 @@ written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,16 +19,23 @@ OUTPUT_DIR_CONF = "spark.grimoire.outputDir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; also registers it with the SparkContext."""
+    """The shared checkpoint folder; also registers it with the SparkContext.
+
+    On a cluster ``spark.checkpoint.dir`` must be set.  Only a local-mode
+    session without one gets a fresh folder of its own, since there every
+    task runs on this machine.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="grimoire-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

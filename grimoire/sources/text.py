@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
-    """Write one line per row of ``column`` to a text folder, replacing it."""
-    df.select(column).write.mode("overwrite").text(path)
+    """Write one line per row of ``column`` to the new text folder ``path``."""
+    df.select(column).write.mode("error").text(path)
 
 
 def show_all(df: DataFrame, column: str, out=print) -> int:

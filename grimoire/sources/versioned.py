@@ -1,58 +1,118 @@
-"""Replace a table folder in one step: write a new version, then switch to it.
+"""Replacing outputs without deleting anything: versions and micro-batch folders.
 
-A job writes its result to ``<table>/v-<id>`` and only then renames a small
-pointer file into place (``<table>/_CURRENT``); readers follow the pointer.
-A failed or half-written run never changes what readers see, and a rerun
-that produces the same rows leaves the table's content unchanged.
+A job that "replaces" its output writes a new version folder
+``<base>/v-<time>-<id>`` and, once every part of it is written, drops an
+empty ``_COMMITTED`` marker into it.  Readers take the latest committed
+version, so a failed or half-written run never changes what they see, and
+earlier versions stay in place until a retention job removes them.
+
+A streaming micro-batch writes ``<base>/b-<batch id>-<id>``; a replayed
+batch writes a second folder for the same id, and readers take one
+committed folder per batch id.
 """
 
 from __future__ import annotations
 
+import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-POINTER = "_CURRENT"
+MARKER = "_COMMITTED"
+_VERSION = re.compile(r"^v-(\d{20})-[0-9a-f]+$")
+_BATCH = re.compile(r"^b-(\d{12})-\d{20}-[0-9a-f]+$")
 
 
-def _fs(spark: SparkSession, path: str):
+def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
-def commit_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version of ``table_dir`` and make it current atomically."""
-    table_dir = table_dir.rstrip("/")
-    name = f"v-{uuid.uuid4().hex}"
-    df.write.mode("error").parquet(f"{table_dir}/{name}")
-    fs, _, jvm = _fs(spark, table_dir)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_{name}.pointer")
-    out = fs.create(tmp, True)
-    out.write(bytearray(name.encode("utf-8")))
-    out.close()
-    target = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
-    # rename() does not overwrite on every file system; delete first, then rename.
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise IOError(f"could not switch {table_dir} to {name}")
-    return f"{table_dir}/{name}"
-
-
-def current_version(spark: SparkSession, table_dir: str) -> str:
-    table_dir = table_dir.rstrip("/")
-    fs, _, jvm = _fs(spark, table_dir)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{table_dir}/{name.strip()}"
-
-
-def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(current_version(spark, table_dir))
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _children(spark: SparkSession, base: str) -> list[str]:
+    fs, p, _ = _jvm_path(spark, base)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    fs, p, jvm = _jvm_path(spark, folder)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)))
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    fs, p, jvm = _jvm_path(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), False).close()
+
+
+def new_version(base: str) -> str:
+    """A fresh version folder name under ``base`` (later versions sort later)."""
+    return f"{base.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    names = sorted(n for n in _children(spark, base) if _VERSION.match(n))
+    for name in reversed(names):
+        folder = f"{base.rstrip('/')}/{name}"
+        if is_committed(spark, folder):
+            return folder
+    return None
+
+
+def commit_version(spark: SparkSession, df: DataFrame, base: str) -> str:
+    """Write ``df`` as a new committed parquet version of ``base``."""
+    folder = new_version(base)
+    df.write.mode("error").parquet(folder)
+    mark_committed(spark, folder)
+    return folder
+
+
+def read_current(spark: SparkSession, base: str, schema: T.StructType, part: str | None = None) -> DataFrame:
+    """The latest committed version of ``base`` (its ``part`` sub-folder if given)."""
+    folder = latest_version(spark, base)
+    if folder is None:
+        raise FileNotFoundError(f"no committed version under {base}")
+    return spark.read.schema(schema).parquet(f"{folder}/{part}" if part else folder)
+
+
+def batch_folder(base: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at micro-batch ``batch_id``."""
+    return f"{base.rstrip('/')}/b-{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_batch(spark: SparkSession, df: DataFrame, base: str, batch_id: int, partition_by=None) -> str:
+    """Write one micro-batch attempt and mark it committed."""
+    folder = batch_folder(base, batch_id)
+    writer = df.write.mode("error")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    mark_committed(spark, folder)
+    return folder
+
+
+def committed_batches(spark: SparkSession, base: str, before: int | None = None) -> dict[int, str]:
+    """Batch id -> its latest committed attempt folder (ids below ``before`` only, if given)."""
+    found: dict[int, str] = {}
+    for name in sorted(_children(spark, base)):
+        m = _BATCH.match(name)
+        if not m:
+            continue
+        batch_id = int(m.group(1))
+        if before is not None and batch_id >= before:
+            continue
+        folder = f"{base.rstrip('/')}/{name}"
+        if is_committed(spark, folder):
+            found[batch_id] = folder
+    return found
+
+
+def read_batches(spark: SparkSession, base: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows of every committed micro-batch under ``base`` (empty if none)."""
+    folders = list(committed_batches(spark, base, before).values())
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

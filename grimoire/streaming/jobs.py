@@ -34,7 +34,13 @@ from ..operators.dedup import latest_by
 from ..operators.pages import parse_spell_pages, typed_record
 from ..session import output_path
 from ..sources.tables import stream_path
-from ..sources.versioned import commit_version, read_current
+from ..sources.versioned import (
+    commit_version,
+    committed_batches,
+    read_batches,
+    read_current,
+    write_batch,
+)
 
 # How late a fetch result may arrive (72 hours) plus one hour of margin for
 # the watermark's per-batch granularity.
@@ -77,17 +83,6 @@ def _run(writer, checkpoint: str):
     return q
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of all committed micro-batch folders under ``path`` (empty if none yet)."""
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path).drop("batch")
-    except Exception as exc:  # no batch folder written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 # -- jobs -------------------------------------------------------------------------
 
 def extract_records_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1):
@@ -100,12 +95,10 @@ def extract_records_stream(spark: SparkSession, source: str, out_dir: str, files
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.where(F.col("status") == STATUS_OK).select(*RECORD_COLUMNS).write.mode("overwrite").parquet(
-                f"{records_path}/batch={batch_id}"
-            )
-            batch.where(F.col("status") != STATUS_OK).select("fetch_id", "url", "status").write.mode(
-                "overwrite"
-            ).parquet(f"{report_path}/batch={batch_id}")
+            ok = batch.where(F.col("status") == STATUS_OK).select(*RECORD_COLUMNS)
+            write_batch(spark, ok, records_path, batch_id)
+            bad = batch.where(F.col("status") != STATUS_OK).select("fetch_id", "url", "status")
+            write_batch(spark, bad, report_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -115,7 +108,7 @@ def extract_records_stream(spark: SparkSession, source: str, out_dir: str, files
 def stream_extract_spell_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or output_path(spark, "stream_extract_spell_records", scope=tables_dir)
     extract_records_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
-    return _read_batches(spark, f"{out_dir}/records", schemas.FETCH_RECORD)
+    return read_batches(spark, f"{out_dir}/records", schemas.FETCH_RECORD)
 
 
 def dedup_fetch_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1):
@@ -131,9 +124,9 @@ def stream_dedup_fetches(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.schema(schemas.SPELL_FETCHES).parquet(f"{out_dir}/fetches")
 
 
-# Window counts are kept as per-batch partial counts, stored by the UTC day
-# of the window; a window's count is the sum of its partials.  Partials of a
-# replayed batch overwrite themselves.
+# Window counts are kept as per-batch partial counts, each with the UTC day
+# of its window (files are sorted by it, so a filter on the day skips data by
+# parquet statistics); a window's count is the sum of its partials.
 PARTIAL_COUNTS = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -166,26 +159,19 @@ def window_counts_stream(spark: SparkSession, source: str, out_dir: str, files_p
         counts = batch.groupBy("w", "http_status").agg(F.count(F.lit(1)).alias("fetches")).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "http_status", "fetches"
         )
-        counts.withColumn("day", _utc_date(F.col("window_start"))).write.mode("overwrite").partitionBy(
-            "day"
-        ).parquet(f"{partials_path}/batch={batch_id}")
+        dated = counts.withColumn("day", _utc_date(F.col("window_start")))
+        folder = write_batch(spark, dated.sortWithinPartitions("day"), partials_path, batch_id)
         if on_batch is not None:
-            day = T.StructType(PARTIAL_COUNTS.fields + [T.StructField("day", T.DateType())])
-            on_batch(batch_id, spark.read.schema(day).parquet(f"{partials_path}/batch={batch_id}"))
+            on_batch(batch_id, spark.read.schema(PARTIALS_BY_DAY).parquet(folder))
 
     return _run(windowed.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
 
 
+PARTIALS_BY_DAY = T.StructType(PARTIAL_COUNTS.fields + [T.StructField("day", T.DateType())])
+
+
 def _partials(spark: SparkSession, out_dir: str) -> DataFrame:
-    full = T.StructType(
-        PARTIAL_COUNTS.fields + [T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())]
-    )
-    try:
-        return spark.read.schema(full).parquet(f"{out_dir}/partials")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
+    return read_batches(spark, f"{out_dir}/partials", PARTIALS_BY_DAY)
 
 
 def _sum_partials(partials: DataFrame) -> DataFrame:
@@ -230,7 +216,7 @@ def _alerts(counts: DataFrame) -> DataFrame:
 def _closing_alerts(spark: SparkSession, out_dir: str, lower, upper) -> DataFrame:
     """Alerts of the windows ending in ``(lower, upper]`` (either bound may be None).
 
-    Only the partial counts of the days those windows start on are read.
+    The day filter lets parquet statistics skip the partials of other days.
     """
     partials = _partials(spark, out_dir)
     if lower is not None:
@@ -245,17 +231,11 @@ def _closing_alerts(spark: SparkSession, out_dir: str, lower, upper) -> DataFram
 
 def _progress(spark: SparkSession, out_dir: str, before_batch: int | None = None):
     """(latest_end, cutoff) recorded by the last batch before ``before_batch``."""
-    full = T.StructType(PROGRESS.fields + [T.StructField("batch", T.LongType())])
-    try:
-        rows = spark.read.schema(full).parquet(f"{out_dir}/progress")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None, None
-        raise
-    if before_batch is not None:
-        rows = rows.where(F.col("batch") < before_batch)
-    last = rows.orderBy(F.col("batch").desc()).limit(1).collect()
-    return (last[0]["latest_end"], last[0]["cutoff"]) if last else (None, None)
+    folders = committed_batches(spark, f"{out_dir}/progress", before=before_batch)
+    if not folders:
+        return None, None
+    row = spark.read.schema(PROGRESS).parquet(folders[max(folders)]).first()
+    return (row["latest_end"], row["cutoff"]) if row else (None, None)
 
 
 def emit_final_alerts(spark: SparkSession, out_dir: str, batch_id: int, counts: DataFrame) -> None:
@@ -264,9 +244,9 @@ def emit_final_alerts(spark: SparkSession, out_dir: str, batch_id: int, counts:
     A window is final once the latest window end seen is ``LATENESS`` past its
     own end.  The cutoff reached after each batch is recorded in
     ``out_dir/progress``; this batch alerts on the windows ending between the
-    previous cutoff and the new one and writes them to
-    ``out_dir/alerts/batch=<id>``, so every alert is sent once, and a
-    replayed batch rewrites the same alerts.
+    previous cutoff and the new one and writes them as its own folder under
+    ``out_dir/alerts``, so every alert is sent once; a replayed batch writes
+    the same alerts again under the same batch id, and readers take one.
     """
     prev_latest, prev_cutoff = _progress(spark, out_dir, before_batch=batch_id)
     batch_latest = counts.agg(F.max("window_end").alias("t")).first()["t"]
@@ -276,33 +256,28 @@ def emit_final_alerts(spark: SparkSession, out_dir: str, batch_id: int, counts:
     cutoff = spark.range(1).select(
         (F.lit(latest) - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")).alias("c")
     ).first()["c"]
-    spark.createDataFrame([(latest, cutoff)], PROGRESS).write.mode("overwrite").parquet(
-        f"{out_dir}/progress/batch={batch_id}"
-    )
+    write_batch(spark, spark.createDataFrame([(latest, cutoff)], PROGRESS), f"{out_dir}/progress", batch_id)
     if prev_cutoff is None or cutoff > prev_cutoff:
-        _closing_alerts(spark, out_dir, prev_cutoff, cutoff).write.mode("overwrite").parquet(
-            f"{out_dir}/alerts/batch={batch_id}"
-        )
+        write_batch(spark, _closing_alerts(spark, out_dir, prev_cutoff, cutoff), f"{out_dir}/alerts", batch_id)
 
 
 def flush_alerts_at_end(spark: SparkSession, out_dir: str) -> None:
     """Once the input has ended for good, alert on the windows still open.
 
-    Writes ``out_dir/alerts_at_end``; run it only when no further fetch
-    results will arrive, since a window flushed here is not re-checked.
+    Commits a version of ``out_dir/alerts_at_end``; run it only when no
+    further fetch results will arrive, since a window flushed here is not
+    re-checked.
     """
     _, cutoff = _progress(spark, out_dir)
-    _closing_alerts(spark, out_dir, cutoff, None).write.mode("overwrite").parquet(f"{out_dir}/alerts_at_end")
+    commit_version(spark, _closing_alerts(spark, out_dir, cutoff, None), f"{out_dir}/alerts_at_end")
 
 
 def sent_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    streamed = _read_batches(spark, f"{out_dir}/alerts", ALERTS)
+    streamed = read_batches(spark, f"{out_dir}/alerts", ALERTS)
     try:
-        at_end = spark.read.schema(ALERTS).parquet(f"{out_dir}/alerts_at_end")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return streamed
-        raise
+        at_end = read_current(spark, f"{out_dir}/alerts_at_end", ALERTS)
+    except FileNotFoundError:
+        return streamed
     return streamed.unionByName(at_end)
 
 
@@ -332,7 +307,7 @@ def latest_records_stream(spark: SparkSession, source: str, out_dir: str, files_
         )
         try:
             current = read_current(spark, table, schemas.LATEST_RECORD)
-        except Exception:
+        except FileNotFoundError:
             current = spark.createDataFrame([], schemas.LATEST_RECORD)
         merged = latest_by(current.unionByName(ok), "spell_id", ["fetched_at", "fetch_id"], values)
         commit_version(spark, merged, table)
@@ -365,7 +340,7 @@ def crawl_progress_stream(spark: SparkSession, source: str, out_dir: str, files_
         )
         try:
             current = read_current(spark, table, FIRST_SUCCESS)
-        except Exception:
+        except FileNotFoundError:
             current = spark.createDataFrame([], FIRST_SUCCESS)
         merged = current.unionByName(ok).groupBy("spell_id").agg(F.min("first_success").alias("first_success"))
         commit_version(spark, merged, table)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grimoire import schemas
 from grimoire.sources.frontier import url_frontier
 from grimoire.sources.jsonfiles import read_json_arrays, write_json_arrays
-from grimoire.sources.versioned import commit_version, read_current
+from grimoire.sources.versioned import commit_version, new_version, read_batches, read_current, write_batch
 
 T0 = datetime.datetime(2026, 3, 1, 12, 30, 45, 123456)
 # Made-up records covering NULLs, empty arrays, repeats, Unicode and spaces.
@@ -43,9 +43,8 @@ def test_json_round_trip_keeps_rows(spark, scratch_dir):
     assert "2026-03-01T12:30:45.123456Z" in text
 
 
-def test_json_rewrite_replaces_and_empty_reads_empty(spark, scratch_dir):
+def test_json_empty_input_reads_back_empty(spark, scratch_dir):
     out = f"{scratch_dir}/records"
-    write_json_arrays(spark.createDataFrame(RECORDS, schemas.SPELL_RECORDS), out, ["page_id"])
     write_json_arrays(spark.createDataFrame([], schemas.SPELL_RECORDS), out, ["page_id"])
     back = read_json_arrays(spark, out, schemas.SPELL_RECORDS)
     assert back.count() == 0 and back.schema == schemas.SPELL_RECORDS
@@ -79,13 +78,23 @@ def test_frontier_splits_large_ranges(spark):
     assert tuple(agg) == (250_000, 250_000, 10, 250_009)
 
 
-def test_versioned_table_switches_atomically(spark, scratch_dir):
+def test_versions_replace_without_deleting(spark, scratch_dir):
     table = f"{scratch_dir}/table"
-    schema = "k long, v string"
-    commit_version(spark, spark.createDataFrame([(1, "a")], schema), table)
-    first = read_current(spark, table, spark.createDataFrame([], schema).schema)
-    assert [tuple(r) for r in first.collect()] == [(1, "a")]
+    schema = spark.createDataFrame([], "k long, v string").schema
+    first_folder = commit_version(spark, spark.createDataFrame([(1, "a")], schema), table)
+    assert [tuple(r) for r in read_current(spark, table, schema).collect()] == [(1, "a")]
     commit_version(spark, spark.createDataFrame([(1, "b"), (2, "c")], schema), table)
-    second = read_current(spark, table, spark.createDataFrame([], schema).schema)
-    assert sorted(tuple(r) for r in second.collect()) == [(1, "b"), (2, "c")]
-    assert os.path.exists(f"{table}/_CURRENT")
+    assert sorted(tuple(r) for r in read_current(spark, table, schema).collect()) == [(1, "b"), (2, "c")]
+    assert os.path.exists(first_folder)  # the earlier version is kept
+    # an uncommitted (half-written) version is never read
+    spark.createDataFrame([(9, "z")], schema).write.parquet(new_version(table))
+    assert sorted(tuple(r) for r in read_current(spark, table, schema).collect()) == [(1, "b"), (2, "c")]
+
+
+def test_replayed_micro_batch_is_read_once(spark, scratch_dir):
+    base = f"{scratch_dir}/batches"
+    schema = spark.createDataFrame([], "k long").schema
+    write_batch(spark, spark.createDataFrame([(1,)], schema), base, 0)
+    write_batch(spark, spark.createDataFrame([(2,)], schema), base, 1)
+    write_batch(spark, spark.createDataFrame([(2,)], schema), base, 1)  # replay of batch 1
+    assert sorted(r.k for r in read_batches(spark, base, schema).collect()) == [1, 2]

@@ -42,11 +42,15 @@ def test_extract_stream_matches_batch_across_restart(spark, scratch_dir, tables)
     stage_files(source, batches[2:], start=2)
     jobs.extract_records_stream(spark, source, out)  # restart from the checkpoint
     jobs.extract_records_stream(spark, source, out)  # nothing new: no change
-    got = jobs._read_batches(spark, f"{out}/records", jobs.schemas.FETCH_RECORD)
+    got = jobs.read_batches(spark, f"{out}/records", jobs.schemas.FETCH_RECORD)
     want = crawl.fetch_records(spark, tables_dir).where(F.col("status") == "ok").dropDuplicates(["fetch_id"])
     assert bag(got, COLS) == bag(want, COLS)
     assert got.count() == got.select("fetch_id").distinct().count() == 5
-    report = spark.read.parquet(f"{out}/report")
+    report = jobs.read_batches(spark, f"{out}/report", jobs.T.StructType.fromJson(
+        {"type": "struct", "fields": [
+            {"name": "fetch_id", "type": "long", "nullable": True, "metadata": {}},
+            {"name": "url", "type": "string", "nullable": True, "metadata": {}},
+            {"name": "status", "type": "string", "nullable": True, "metadata": {}}]}))
     assert {r.status for r in report.collect()} == {"empty", "malformed"}
 
 

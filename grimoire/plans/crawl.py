@@ -434,3 +434,24 @@ def spell_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "first_name",
         "last_name",
     )
+
+
+# -- single page fields, one row per distinct status-200 fetch -------------------------
+
+def _page_fields(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    return distinct_on(parsed_fetches(spark, tables_dir).select("fetch_id", *columns), "fetch_id")
+
+
+def html_first_heading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spell name of every fetched page: the first text node of the heading's first element."""
+    return _page_fields(spark, tables_dir, ["status", "name"])
+
+
+def html_value_after_child(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw level and component texts: the text right after detail children 1 and 3."""
+    return _page_fields(spark, tables_dir, ["status", "label_1", "level_text", "label_3", "components_text"])
+
+
+def html_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The description text of every fetched page, all description blocks joined."""
+    return _page_fields(spark, tables_dir, ["status", "description"])

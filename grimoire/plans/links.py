@@ -301,3 +301,13 @@ NEAR_MISS_LINKS_SQL = _ELEMENTS + """
 SELECT t.target, d.name AS page, t.in_links FROM t
 JOIN d ON regexp_replace(lower(t.target), '/+$', '') = regexp_replace(lower(d.name), '/+$', '')
 """
+
+
+def explode_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every link of the graph as a row: source, position in its list, target and list length."""
+    return pr.explode_links(_graph(spark, tables_dir))
+
+
+def pagerank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One PageRank step from the starting ranks: every page and target with its rank after step 1."""
+    return pr.pagerank(_graph(spark, tables_dir), steps=1)

@@ -120,3 +120,14 @@ def test_spell_name_changes(spark, scratch_dir):
     pq.write_table(arrow_table(rows), f"{tables_dir}/spell_fetches.parquet")
     got = [tuple(r) for r in crawl.spell_name_changes(spark, tables_dir).collect()]
     assert got == [(9, ["Old Name", "New Name"], "Old Name", "New Name")]
+
+
+def test_page_field_views(spark, scratch_dir, tables):
+    tables_dir, _ = tables
+    names = {r.fetch_id: (r.status, r.name) for r in crawl.html_first_heading(spark, tables_dir).collect()}
+    assert names[1] == ("ok", "Fire") and names[5][0] == "empty" and names[6] == ("malformed", "Half")
+    texts = {r.fetch_id: r for r in crawl.html_value_after_child(spark, tables_dir).collect()}
+    assert texts[3].level_text == " sorcerer/wizard 3" and texts[3].components_text == " V/DF"
+    desc = {r.fetch_id: r.description for r in crawl.html_description(spark, tables_dir).collect()}
+    assert desc[8] == "Text. New paragraph." and desc[4] == "Text.More."
+    assert len(names) == len(texts) == len(desc) == 7  # fetches 1, 3, 4, 5, 6, 8 and 10

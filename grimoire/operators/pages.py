@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import fields
@@ -133,6 +132,3 @@ def select_page_text(
     )
     return pages.mapInArrow(_select_batches(html_col, keep, selector, out_col), schema)
 
-
-def only_status_200(fetches: DataFrame) -> DataFrame:
-    return fetches.where(F.col("http_status") == 200)

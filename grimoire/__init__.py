@@ -15,4 +15,7 @@ import grimoire as _self
 
 _cloudpickle.register_pickle_by_value(_self)
 
-__all__ = []
+# Streaming checkpoints are bound to the version of the jobs that wrote them.
+__version__ = "0.1.0"
+
+__all__ = ["__version__"]

@@ -189,21 +189,28 @@ def page_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def content_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pages whose extracted record took two or more distinct values across ok fetches."""
-    records = distinct_on(
-        ok_records(spark, tables_dir, ("fetch_id", "spell_id", "fetched_at"))
-        .where(F.col("spell_id").isNotNull())
-        .select("fetch_id", "spell_id", "fetched_at", *schemas.RECORD_FIELDS),
-        "fetch_id",
+    """Pages whose extracted record took two or more distinct values across ok fetches.
+
+    Fetches are grouped by (page, record) first, which also collapses repeated
+    deliveries map-side (copies share their record); a second, small
+    aggregate per page counts the versions and adds up the distinct fetches.
+    """
+    records = ok_records(spark, tables_dir, ("fetch_id", "spell_id", "fetched_at")).where(
+        F.col("spell_id").isNotNull()
+    )
+    record = F.struct(*[F.col(c) for c in schemas.RECORD_FIELDS]).alias("record")
+    per_version = records.groupBy("spell_id", record).agg(
+        F.countDistinct("fetch_id").alias("fetches"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
     )
-    record = F.struct(*[F.col(c) for c in schemas.RECORD_FIELDS])
     return (
-        records.groupBy("spell_id")
+        per_version.groupBy("spell_id")
         .agg(
-            F.count(F.lit(1)).alias("ok_fetches"),
-            F.countDistinct(record).alias("versions"),
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max("fetched_at").alias("last_fetched_at"),
+            F.sum("fetches").cast("bigint").alias("ok_fetches"),
+            F.count(F.lit(1)).alias("versions"),
+            F.min("first_fetched_at").alias("first_fetched_at"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
         )
         .where(F.col("versions") >= 2)
     )

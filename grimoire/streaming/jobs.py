@@ -54,6 +54,14 @@ THROTTLE_STATUS = 503
 RECORD_COLUMNS = ["fetch_id", "spell_id"] + schemas.RECORD_FIELDS
 
 
+def _scope(tables_dir: str) -> str:
+    """Output scope of a stream over ``tables_dir``: a checkpoint only resumes
+    the same source read by the same version of the job."""
+    from .. import __version__
+
+    return f"{tables_dir}@{__version__}"
+
+
 # -- sources ----------------------------------------------------------------------
 
 def read_fetch_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -106,7 +114,7 @@ def extract_records_stream(spark: SparkSession, source: str, out_dir: str, files
 
 
 def stream_extract_spell_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "stream_extract_spell_records", scope=tables_dir)
+    out_dir = out_dir or output_path(spark, "stream_extract_spell_records", scope=_scope(tables_dir))
     extract_records_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
     return read_batches(spark, f"{out_dir}/records", schemas.FETCH_RECORD)
 
@@ -119,7 +127,7 @@ def dedup_fetch_stream(spark: SparkSession, source: str, out_dir: str, files_per
 
 
 def stream_dedup_fetches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "stream_dedup_fetches", scope=tables_dir)
+    out_dir = out_dir or output_path(spark, "stream_dedup_fetches", scope=_scope(tables_dir))
     dedup_fetch_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
     return spark.read.schema(schemas.SPELL_FETCHES).parquet(f"{out_dir}/fetches")
 
@@ -186,7 +194,7 @@ def window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_fetch_status_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "stream_fetch_status_windows", scope=tables_dir)
+    out_dir = out_dir or output_path(spark, "stream_fetch_status_windows", scope=_scope(tables_dir))
     window_counts_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
     return window_counts(spark, out_dir)
 
@@ -283,7 +291,7 @@ def sent_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_throttle_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alerts for hours where most fetches got 503, over the whole fetch table."""
-    out_dir = out_dir or output_path(spark, "stream_throttle_alerts", scope=tables_dir)
+    out_dir = out_dir or output_path(spark, "stream_throttle_alerts", scope=_scope(tables_dir))
     window_counts_stream(
         spark,
         stream_path(tables_dir, "spell_fetches"),
@@ -316,7 +324,7 @@ def latest_records_stream(spark: SparkSession, source: str, out_dir: str, files_
 
 
 def stream_latest_record_per_spell(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "stream_latest_record_per_spell", scope=tables_dir)
+    out_dir = out_dir or output_path(spark, "stream_latest_record_per_spell", scope=_scope(tables_dir))
     latest_records_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
     return read_current(spark, f"{out_dir}/table", schemas.LATEST_RECORD)
 
@@ -359,6 +367,6 @@ def progress_by_day(first: DataFrame) -> DataFrame:
 
 
 def stream_crawl_progress(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "stream_crawl_progress", scope=tables_dir)
+    out_dir = out_dir or output_path(spark, "stream_crawl_progress", scope=_scope(tables_dir))
     crawl_progress_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
     return progress_by_day(read_current(spark, f"{out_dir}/first", FIRST_SUCCESS))

@@ -70,3 +70,52 @@ def test_exact_finder_is_within_contains_finder(spark, rows):
         keep = w is True and lv is not None and lv <= 4 and comps is not None and len(comps) == 1
         assert (i in exact) == (keep and comps[0] == "V")
         assert (i in contains) == (keep and "V" in comps[0])
+
+
+NAMES = st.sampled_from(list("ABCDEFG"))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.dictionaries(NAMES, st.lists(NAMES, min_size=1, max_size=4), min_size=1, max_size=6), st.integers(1, 6))
+def test_pagerank_conserves_rank_without_leaks(spark, lists, steps):
+    # Every page links somewhere and every target is declared: no mass is lost.
+    from grimoire.operators import graph as pr
+
+    declared = set(lists)
+    lists = {k: [t if t in declared else k for t in v] for k, v in lists.items()}
+    g = spark.createDataFrame(list(lists.items()), "name string, adjlist array<string>")
+    ranks = {r.name: r.rank for r in pr.pagerank(g, steps=steps).collect()}
+    assert set(ranks) == declared
+    assert abs(sum(ranks.values()) - len(declared)) < 1e-9
+    assert min(ranks.values()) >= 0.15 - 1e-12
+
+
+JSON_ROWS = st.lists(
+    st.tuples(
+        st.integers(0, 50),
+        st.one_of(st.none(), st.text(max_size=8)),
+        st.booleans(),
+        st.one_of(st.none(), st.integers(0, 9)),
+        st.booleans(),
+        st.one_of(st.none(), st.lists(st.sampled_from(["V", "S", "M/DF", ""]), max_size=3)),
+        st.text(max_size=20),
+    ),
+    max_size=25,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(JSON_ROWS)
+def test_json_round_trip_is_identity(spark, rows):
+    import datetime
+    import tempfile
+
+    from grimoire import schemas
+    from grimoire.sources.jsonfiles import read_json_arrays, write_json_arrays
+
+    stamp = datetime.datetime(2026, 3, 1, 0, 0, 0, 1)
+    df = spark.createDataFrame([r + (stamp,) for r in rows], schemas.SPELL_RECORDS)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/records"
+    write_json_arrays(df, out, ["page_id"], rows_per_file=4)
+    back = read_json_arrays(spark, out, schemas.SPELL_RECORDS)
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)

@@ -2,6 +2,7 @@
 
 from grimoire.operators import finder
 
+# Made-up records: name, flag, level, components, kept by exact, kept by contains.
 ROWS = [
     ("zero", True, 0, ["V"], True, True),
     ("boundary", True, 4, ["V"], True, True),

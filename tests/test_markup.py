@@ -8,6 +8,8 @@ def fields(html):
     return dict(zip(FIELDS, read_spell_page(html)))
 
 
+# A spell page made up for the test, with entities, a script, a comment and
+# an unclosed paragraph.
 PAGE = (
     "<!DOCTYPE html><html><head><title>T</title>"
     "<script>var s = \"</p>\"; var n = 1 < 2;</script></head><body>"

@@ -97,3 +97,18 @@ def test_every_declared_page_without_inlinks_stays_at_floor(spark):
     g = spark.createDataFrame(SQUARE, SCHEMA)
     trace = pr.pagerank_trace(g, steps=5)
     assert trace.where(F.col("name") == "D").agg(F.max(F.abs(F.col("rank") - 0.15))).first()[0] < 1e-12
+
+
+def test_salted_sources_on_the_link_table(spark):
+    from conftest import data_dir
+
+    from grimoire.sources import tables
+
+    g = tables.link_graph(spark, data_dir("sf0.01")).select("name", "adjlist")
+    plain = ranks(pr.pagerank(g, steps=3))
+    staged = pr.stage(g, split_links=10)
+    assert staged.fanout_rows > 0 and staged.keys == ["src", "salt"]
+    salted = ranks(pr.pagerank(g, steps=3, staged=staged))
+    staged.release()
+    assert salted.keys() == plain.keys()
+    assert max(abs(salted[k] - plain[k]) for k in plain) < 1e-9

@@ -39,14 +39,18 @@ def first_contains(token: str, column: str = "components") -> Column:
 def finder_condition(
     wizard_only: bool = True, max_level: int = 4, component: str = "V", mode: str = "exact"
 ) -> Column:
-    """The finder's predicate; NULL parts make it NULL, which ``filter`` drops."""
+    """The finder's predicate as a plain conjunction.
+
+    NULL parts make it NULL, which ``where`` drops; kept as a conjunction so
+    the optimizer can split it and push the flag and level tests to the scan.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     match = first_equals(component) if mode == "exact" else first_contains(component)
     cond = level_at_most(max_level) & single_element() & match & F.col("components").isNotNull()
     if wizard_only:
         cond = flag_is_true() & cond
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def find(

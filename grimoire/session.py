@@ -1,10 +1,10 @@
 """Where jobs keep their files, read from the Spark session.
 
-Intermediate results (PageRank iterations, staged edges) are cut from their
-lineage with reliable ``checkpoint()`` into the folder the cluster names in
-``spark.checkpoint.dir``; job outputs default to a sub-folder of it unless
-``spark.grimoire.outputDir`` names another shared location.  Nothing is
-written to a machine-local temporary folder.
+Intermediate results (PageRank rank tables) are written into the folder the
+cluster names in ``spark.checkpoint.dir``, which cuts their lineage; job
+outputs default to a sub-folder of it unless ``spark.grimoire.outputDir``
+names another shared location.  Only a local-mode session without a
+checkpoint folder gets a temporary one, since all its tasks run locally.
 """
 
 from __future__ import annotations

@@ -7,9 +7,9 @@ fetched, and some are delivered twice.  Every job here
 * keeps its progress in a checkpoint folder, so a stopped job resumes where
   it left off,
 * writes its output idempotently: either through Spark's exactly-once file
-  sink, or from ``foreachBatch`` into a folder keyed by the micro-batch id
-  (a replayed batch overwrites its own folder instead of adding rows), or by
-  committing a new version of a keyed table (``sources.versioned``).
+  sink, or from ``foreachBatch`` into one committed folder per micro-batch
+  attempt (a replayed batch is read once, never twice), or by committing a
+  new version of a keyed table (``sources.versioned``).
 
 Duplicates are removed with ``dropDuplicatesWithinWatermark`` on
 ``fetch_id`` under an event-time watermark of ``LATENESS`` on

@@ -57,7 +57,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: st
     hits = seeds(rows).join(side, ["mask", "seed"]).select(
         "key_a", "key_b", "item", "item_place", "place", around.alias("around"),
         F.greatest(F.lit(0), F.col("place") + 1 - WINDOW).alias("around_from"),
-    )
+    )
     shift = F.col("place") - F.col("item_place")
     size = F.least(F.lit(WINDOW), F.size("words"))
     # Windows that hold the seed, lie within the benchmark text, and within the words kept around the seed.
@@ -72,7 +72,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: st
     compared = hits.join(items, "item").where(low <= high).select(
         "key_a", "key_b", "item", size.alias("size"),
         F.explode(F.transform(F.sequence(low, high), lambda s: F.struct(counted(s).alias("matched"), (s + shift).alias("first_word")))).alias("w"),
-    )
+    )
     enough = F.col("w.matched") * 5 >= F.col("size") * 4
     best = F.max_by("w", F.struct(F.col("w.matched"), -F.col("w.first_word")))
     return compared.where(enough).groupBy("key_a", "key_b", "item").agg(best.alias("w")).select("key_a", "key_b", "item", "w.*")

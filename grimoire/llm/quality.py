@@ -59,7 +59,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: s
         labels.select(F.col(key).alias("key"), F.col("label").cast("int").alias("label")).dropna()
         .groupBy("key").agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("key"), "key").limit(sample)
-    )
+    )
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     measured = F.arrow_udf(lambda t: pa.array(list(statistics(t)), pa.list_(pa.float64())), "array<double>")
     # `sample` rows of 12 bytes.

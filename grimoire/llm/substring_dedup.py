@@ -207,24 +207,32 @@ def repeated_windows(texts: DataFrame, width: int, max_cells: int) -> DataFrame:
     # About eight bytes of text a cell: a sixth of the cells get filled.
     cells = min(max_cells, 1 << max(20, int(size // 8).bit_length()))
     sketch = texts.sparkSession.sparkContext.broadcast(repeated_cells(texts.select("text"), width, cells))
-    found = stored(
-        texts.select("text", *text_keys(F.col("text"))).mapInArrow(
-            lambda batches: segments(batches, width, cells, sketch),
-            "key_a long, key_b long, first int, gram long, content long, windows array<long>",
-        ),
+    keyed = texts.select("text", *text_keys(F.col("text")))
+
+    def found(schema: str) -> DataFrame:
+        # Hashing a text again costs less than keeping every window's hash.
+        names = [column.split()[0] for column in schema.split(", ")]
+        return keyed.mapInArrow(lambda batches: (b.select(names) for b in segments(batches, width, cells, sketch)), schema)
+
+    distinct = stored(
+        found("gram long, content long, windows array<long>")
+        .groupBy("gram", "content").agg(F.count("*").alias("n"), F.first("windows").alias("windows")),
         "repeated-windows",
     )
-    distinct = found.groupBy("gram", "content").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
-    single = distinct.select("gram", "content", "n", F.posexplode("windows").alias("place", "window"))
-    often = single.groupBy("gram", "window").agg(F.sum("n").alias("n")).where("n > 1").select("gram", "window")
-    masks = (
-        single.join(often, ["gram", "window"])
-        .groupBy("gram", "content")
-        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"))
+    often = (
+        distinct.select("gram", "n", F.explode("windows").alias("window"))
+        .groupBy("gram", "window").agg(F.sum("n").alias("n")).where("n > 1").select("gram", "window")
+    )
+    # All windows of a segment that occurs again are repeated; others are looked up one by one.
+    again = distinct.where("n > 1").select("gram", "content", F.expr("shiftleft(1L, size(windows)) - 1").alias("mask"))
+    single = (
+        distinct.where("n = 1").select("gram", "content", F.posexplode("windows").alias("place", "window"))
+        .join(often, ["gram", "window"])
+        .groupBy("gram", "content").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"))
     )
     return (
-        found.select("key_a", "key_b", "first", "gram", "content")
-        .join(masks, ["gram", "content"])
+        found("key_a long, key_b long, first int, gram long, content long")
+        .join(again.union(single), ["gram", "content"])
         .groupBy("key_a", "key_b")
         .agg(F.collect_set(F.struct("first", "mask")).alias("hits"))
     )

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from ..session import run_path
 from .boosting import Forest
 from .decontamination import contaminated
+from .licenses import licenses
+from .nearest import nearest
 from .quality import THRESHOLD, fit_quality, quality_score
 from .simhash_dedup import near_duplicates
 from .staging import table
 from .substring_dedup import remove_repeated
 from .token_files import read_token_files, write_token_files
 from .tokens import Encoder, decoder
+from .toxicity import THRESHOLD as TOXIC_FROM
+from .toxicity import expected_severity, fit_severity
 
 #: Id that marks the end of a document in token files.
 END_ID = 1
@@ -81,3 +85,24 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the passage and the place of the best match."""
     return contaminated(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of every document's language, by a model of the labels that are not held out."""
+    docs, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = fit_severity(docs, labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")))
+    return docs.select("doc_id", held_out().alias("held_out"), expected_severity(F.col("text"), model).alias("severity")).withColumn(
+        "toxic", (F.col("severity") >= TOXIC_FROM).cast("int")
+    )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A row for each license text or notice in a document."""
+    docs = table(spark, tables_dir, "documents")
+    return docs.select("doc_id", F.explode(licenses(F.col("text"))).alias("found")).select("doc_id", "found.*")

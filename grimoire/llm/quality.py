@@ -12,6 +12,8 @@ from .words import coded_words, slices
 
 #: Labelled documents that the classifier is fitted on, at most.
 SAMPLE = 20_000
+#: Text measured at once; each byte takes some thirty in between.
+SLICE_BYTES = 1 << 20
 #: Kept from this score on.
 THRESHOLD = 0.3
 
@@ -30,7 +32,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
     before, of one-byte words, and of the most frequent word.
     """
     parts = [np.empty((0, 14))]
-    for start, stop in slices(texts):
+    for start, stop in slices(texts, SLICE_BYTES):
         codes, distinct, offsets = coded_words(texts.slice(start, stop - start))
         values = [(t or "").encode() for t in texts.slice(start, stop - start).to_pylist()]
         n, size, words = len(values), np.fromiter(map(len, values), np.int64, stop - start), np.diff(offsets)

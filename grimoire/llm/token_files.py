@@ -32,8 +32,8 @@ from .tokens import Encoder
 from .words import slices
 
 SAMPLE = 256
-#: Bytes of text in a segment; a longer document stands alone.
-SEGMENT_BYTES = 4 << 20
+#: Bytes of 32-bit ids in a segment; a longer document stands alone.
+SEGMENT_BYTES = 8 << 20
 SCHEMA = "shard int, segment int, before long, n_ids long, width int, ids binary, ends binary, keys binary, least long"
 FIELDS = pa.schema(
     [("shard", pa.int32()), ("segment", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("width", pa.int32())]
@@ -106,10 +106,11 @@ def segments(batches: Iterator[pa.RecordBatch], encode: Encoder, end_id: int | N
     shard, number, before = TaskContext.get().partitionId(), 0, 0
     for batch in batches:
         nulls = batch.column("key").null_count
-        for part in (batch.slice(0, nulls), batch.slice(nulls)):
-            for start, stop in slices(part.column("text"), SEGMENT_BYTES):
+        encoded = pa.RecordBatch.from_arrays([batch.column("key"), encode.ids(batch.column("text"))], ["key", "ids"])
+        for part in (encoded.slice(0, nulls), encoded.slice(nulls)):
+            for start, stop in slices(part.column("ids"), SEGMENT_BYTES):
                 docs = part.slice(start, stop - start)
-                row = segment(docs.column("key"), encode.ids(docs.column("text")), end_id)
+                row = segment(docs.column("key"), docs.column("ids"), end_id)
                 yield pa.RecordBatch.from_pylist([{"shard": shard, "segment": number, "before": before} | row], FIELDS)
                 number, before = number + 1, before + row["n_ids"]
 

@@ -30,6 +30,8 @@ from .staging import stored
 from .words import coded_words, slices
 
 MAX_WORDS = 1_000_000
+#: Text whose distinct words are looked up in the table at once.
+LOOKUP_BYTES = 32 << 20
 
 
 @lru_cache(maxsize=4)
@@ -98,16 +100,18 @@ def encode_texts(texts: pa.Array, table: pa.Table, tokenizer: Tokenizer) -> Iter
     known, ids = (pa.concat_arrays([pa.array([], c.type), *c.chunks]) for c in table.columns)
     cuts = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1) // 4 if len(ids) else np.zeros(1, np.int32)
     values = np.frombuffer(ids.buffers()[2], "<u4") if len(ids) and ids.buffers()[2] else np.empty(0, np.uint32)
-    for start, stop in slices(texts):
+    for start, stop in slices(texts, LOOKUP_BYTES):
         codes, distinct, offsets = coded_words(texts.slice(start, stop - start))
         at = pc.fill_null(pc.index_in(distinct, value_set=known), -1).to_numpy()
         rare = at < 0
         sizes, more = encoded_words(distinct.filter(pa.array(rare)).to_pylist(), tokenizer)
-        lengths, begins = np.diff(cuts)[at] if len(known) else np.zeros(len(at), np.int64), cuts[at].astype(np.int64)
-        lengths = lengths.astype(np.int64)
+        lengths, begins = np.diff(cuts)[at] if len(known) else np.zeros(len(at), np.int32), cuts[at].copy()
         lengths[rare], begins[rare] = sizes, len(values) + np.cumsum(sizes) - sizes
-        each = lengths[codes]
-        yield gathered(begins[codes], each, np.concatenate([values, more])), np.append(0, np.cumsum(each))[offsets]
+        found = np.concatenate([values, more])
+        for a, b in slices(texts.slice(start, stop - start)):
+            part = codes[offsets[a] : offsets[b]]
+            each = lengths[part].astype(np.int64)
+            yield gathered(begins[part], each, found), np.append(0, np.cumsum(each))[offsets[a : b + 1] - offsets[a]]
 
 
 class Encoder:

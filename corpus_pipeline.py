@@ -15,7 +15,7 @@ from grimoire.llm.queries import quality_classifier, tokenizer_path
 from grimoire.llm.simhash_dedup import without_near_duplicates
 from grimoire.llm.staging import stored, table
 from grimoire.llm.substring_dedup import remove_repeated
-from grimoire.llm.tokens import Encoder, decoder
+from grimoire.llm.tokens import Decoder, Encoder, round_trip
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +44,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids (32-bit little-endian integers), their number, and a digest of what they decode to."""
-    ids = docs.select("doc_id", Encoder(docs, tokenizer_path())(F.col("text")).alias("ids"))
-    decode = decoder(spark, tokenizer_path())
-    return ids.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256")
+    coded = round_trip(F.col("text"), Encoder(docs, tokenizer_path()), Decoder(spark, tokenizer_path()))
+    return docs.select("doc_id", coded.alias("coded")).select(
+        "doc_id",
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        "coded.ids",
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -17,7 +17,7 @@ from .simhash_dedup import near_duplicates
 from .staging import table
 from .substring_dedup import remove_repeated
 from .token_files import read_token_files, write_token_files
-from .tokens import Encoder, decoder
+from .tokens import Decoder, Encoder, round_trip
 from .toxicity import THRESHOLD as TOXIC_FROM
 from .toxicity import expected_severity, fit_severity
 
@@ -47,13 +47,12 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    ids = Encoder(docs, tokenizer_path())(F.col("text"))
-    decode = decoder(spark, tokenizer_path())
-    return docs.select("doc_id", ids.alias("ids")).select(
+    coded = round_trip(F.col("text"), Encoder(docs, tokenizer_path()), Decoder(spark, tokenizer_path()))
+    return docs.select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

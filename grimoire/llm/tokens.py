@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -31,7 +31,7 @@ from .words import coded_words, slices
 
 MAX_WORDS = 1_000_000
 #: Text whose distinct words are looked up in the table at once.
-LOOKUP_BYTES = 32 << 20
+LOOKUP_BYTES = 16 << 20
 
 
 @lru_cache(maxsize=4)
@@ -61,8 +61,12 @@ def gathered(starts: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> np.nd
 
 def encoded_words(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Number of ids of each word, and all ids."""
-    ids = [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
-    return np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter((i for w in ids for i in w), np.uint32)
+    sizes, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+    for start in range(0, len(words), 8192):  # an encoding holds much more than the ids
+        found = [e.ids for e in tokenizer.encode_batch(words[start : start + 8192], add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter((i for word in found for i in word), np.uint32))
+    return np.concatenate(sizes), np.concatenate(ids)
 
 
 def packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -136,25 +140,38 @@ class Encoder:
         return F.arrow_udf(lambda texts: self.ids(texts), "binary")(text)
 
 
-def decoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
-    """A function from id columns (null: no ids) to text: the pieces of known ids, special ones included, joined by a space."""
-    vocabulary = _loaded(tokenizer_definition(path)).get_vocab(with_added_tokens=True)
-    by_id = {i: piece for piece, i in vocabulary.items()}
-    pieces = spark.sparkContext.broadcast(pa.array([by_id.get(i) for i in range(max(by_id, default=-1) + 1)], pa.string()))
+class Decoder:
+    """Turns ids into text: the pieces of known ids, special ones included, joined by a space.  Null stands for no ids."""
 
-    def decode(ids: pa.Array) -> pa.Array:
-        parts = []
+    def __init__(self, spark: SparkSession, path: str):
+        by_id = {i: piece for piece, i in _loaded(tokenizer_definition(path)).get_vocab(with_added_tokens=True).items()}
+        pieces = pa.array([by_id.get(i) for i in range(max(by_id, default=-1) + 1)], pa.string())
+        self.sent = spark.sparkContext.broadcast(pieces)
+
+    def texts(self, ids: pa.Array) -> pa.Array:
+        """Texts of packed ids, inside a task."""
+        pieces, parts = self.sent.value, [pa.array([], pa.string())]
+        ids = pc.fill_null(ids, b"")
         for start, stop in slices(ids):
             part = ids.slice(start, stop - start)
             ends = np.append(0, np.cumsum(pc.binary_length(part).to_numpy() // 4))
             values = np.frombuffer(b"".join(part.to_pylist()), "<u4")
-            known = pc.if_else(pa.array(values < len(pieces.value)), pa.array(values), None)
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pieces.value.take(known))
-            parts.append(joined(lists))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            known = pa.array(values, mask=values >= len(pieces))
+            parts.append(joined(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pieces.take(known))))
+        return pa.concat_arrays(parts)
+
+    def __call__(self, ids: Column) -> Column:
+        return F.arrow_udf(lambda values: self.texts(values), "string")(ids)
+
+
+def round_trip(text: Column, encoder: Encoder, decoder: Decoder) -> Column:
+    """A struct of a text's ids and of the text that they decode to, in one pass through Python."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder.ids(texts)
+        return pa.StructArray.from_arrays([ids, decoder.texts(ids)], ["ids", "decoded"])
 
-    of = F.arrow_udf(decode, "string")
-    return lambda ids: of(F.coalesce(ids, F.lit(b"")))
+    return F.arrow_udf(both, "ids binary, decoded string")(text)
 
 
 def joined(lists: pa.ListArray) -> pa.Array:

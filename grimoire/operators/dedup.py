@@ -30,15 +30,3 @@ def latest_by(df: DataFrame, key: str, order: list[str], values: list[str] | Non
     picked = F.max_by(F.struct(*[F.col(c) for c in values]), ordering).alias("_row")
     return df.groupBy(key).agg(picked).select(key, *[F.col("_row")[c].alias(c) for c in values])
 
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over the cluster's cores before a Python pass.
-
-    Large inputs already have more scan partitions than cores and are
-    returned unchanged, so no shuffle of page bodies happens at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -13,16 +13,14 @@ Semantics (kept on purpose, they are not textbook PageRank):
 * targets that are not declared get a rank but pass nothing on, and pages
   without links lose their mass: nothing is normalised or redistributed.
 
-Plan shape, chosen for large graphs:
-
-* links are exploded once, tagged with their list length, shuffled once on
-  ``(src, salt)`` and persisted, so no step re-reads the link table and a
-  join that keeps that partitioning shuffles only the rank side;
-* a source with more than ``split_links`` links is split over several salts
-  and its rank row is fanned out to each of them, so one huge page never
-  lands in one task;
-* per step only the rank table (one row per page) and the map-side combined
-  contributions are shuffled; hot targets are summed map-side first;
+Plan shape, the same at every size:
+
+* the lists are shuffled once on their page and persisted, so no step re-reads
+  the link table, and a join that keeps that partitioning moves only the ranks;
+* a step joins each rank with the page's lists and explodes them afterwards, so
+  a page with a million links is one row until its contributions are made, and
+  these are summed map-side before they move;
+* every page carries its own rank along once, in a row that contributes nothing;
 * the rank lineage is cut by writing the ranks to a table in the run's
   folder under ``spark.checkpoint.dir`` every few steps and continuing from
   the written table, so a lost executor recomputes at most those steps and
@@ -33,6 +31,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +42,10 @@ from ..session import run_path
 
 DAMPING = 0.85
 STEPS = 20
-# Links per (source, salt) bucket above which a source is split.
-SPLIT_LINKS = 1_000_000
-# Hot-source fan-out rows that may be broadcast; above it the fan-out is joined.
-FANOUT_BROADCAST_ROWS = 200_000
+
+# The setting before the first running loop, then an entry for each running loop.
+_LOOPS: list[str | None] = []
+_LOCK = Lock()
 
 
 @dataclass
@@ -54,14 +53,11 @@ class LinkGraph:
     """A link graph staged for ranking."""
 
     pages: DataFrame  # name: one row per declared page
-    edges: DataFrame  # src, salt, dst, out_degree; hash-partitioned by (src, salt), persisted
-    fanout: DataFrame  # src, salt: every salt of each split source
-    fanout_rows: int
+    lists: DataFrame  # src, targets, out_degree, own; hash-partitioned and sorted by src, persisted
     scratch: str  # folder (under spark.checkpoint.dir) for the rank tables of this run
-    keys: list  # join keys of the links: ["src", "salt"], or ["src"] when no source is split
 
     def release(self) -> None:
-        self.edges.unpersist()
+        self.lists.unpersist()
         self.pages.unpersist()
 
 
@@ -79,55 +75,26 @@ def explode_links(graph: DataFrame) -> DataFrame:
     return links.where(F.col("dst").isNotNull())
 
 
-def stage(graph: DataFrame, split_links: int = SPLIT_LINKS, partitions: int | None = None) -> LinkGraph:
-    """Explode, salt and partition the links of ``graph`` (columns ``name, adjlist``).
+def stage(graph: DataFrame, partitions: int | None = None) -> LinkGraph:
+    """Partition the lists of ``graph`` (columns ``name, adjlist``) by page.
 
-    Sources with more than ``split_links`` links ("hot" sources) are found
-    with a map-side combined count; there are at most links / split_links
-    of them, so their salt counts are broadcast instead of joining every
-    link.  The links are shuffled once, on ``(src, salt)``, and persisted:
-    their lineage is that single shuffle, so a lost block is rebuilt cheaply.
+    Each declared page also has an ``own`` row that lists only the page itself.
     """
     spark = graph.sparkSession
-    scratch = run_path(spark, "pagerank")
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = explode_links(graph)
-    hot = (
-        links.groupBy("src")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > split_links)
-        .select("src", F.ceil(F.col("n") / F.lit(split_links)).cast("int").alias("salts"))
-    )
-    hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
-    hot_rows = hot.count()
-    hot_side = F.broadcast(hot) if hot_rows <= FANOUT_BROADCAST_ROWS else hot
-    salted = links.join(hot_side, "src", "left").select(
-        "src",
-        # Deterministic salt from the link itself, so a recomputed task agrees.
-        F.coalesce(
-            F.pmod(F.xxhash64("src", "pos", "dst", "out_degree"), F.col("salts")).cast("int"), F.lit(0)
-        ).alias("salt"),
-        "dst",
-        "out_degree",
+    pages = declared_pages(graph).persist(StorageLevel.MEMORY_AND_DISK)
+    lists = graph.where(F.array_size("adjlist") > 0).select(
+        F.col("name").alias("src"), F.col("adjlist").alias("targets"), F.array_size("adjlist").alias("out_degree"), F.lit(False).alias("own")
     )
-    # Without hot sources every salt is 0, so the links are keyed by src alone
-    # (a constant key column would be folded away and break co-partitioning).
-    keys = ["src", "salt"] if hot_rows else ["src"]
-    # Cached under a fixed plan, the links keep reporting their partitioning
+    own = pages.select(F.col("name").alias("src"), F.array("name").alias("targets"), F.lit(1).alias("out_degree"), F.lit(True).alias("own"))
+    # Cached under a fixed plan, the lists keep reporting their partitioning
     # and order, so later merge joins against them need no exchange or sort.
     with fixed_plan(spark):
-        edges = (
-            salted.repartition(partitions, *keys)
-            .sortWithinPartitions(*keys)
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        staged = (
+            lists.union(own).repartition(partitions, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
         )
-    fanout = hot.select("src", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-    fanout_rows = fanout.count() if hot_rows else 0
-    pages = declared_pages(graph).persist(StorageLevel.MEMORY_AND_DISK)
-    return LinkGraph(
-        pages=pages, edges=edges, fanout=fanout, fanout_rows=fanout_rows, scratch=scratch, keys=keys
-    )
+    return LinkGraph(pages=pages, lists=staged, scratch=run_path(spark, "pagerank"))
 
 
 def initial_ranks(g: LinkGraph) -> DataFrame:
@@ -137,32 +104,21 @@ def initial_ranks(g: LinkGraph) -> DataFrame:
 def step(g: LinkGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One step: ``ranks(name, rank)`` -> ``(name, rank, prev)``, ``prev`` NULL for new pages.
 
-    ``ranks`` is read once: each page row is left-joined to its links, and
-    every joined row emits the link's contribution plus the page's own rank
-    carried with a zero contribution (repeats of it are harmless under
-    ``sum`` and ``max``).  Reading the input once keeps the plan of ``k``
-    uncheckpointed steps linear in ``k``.
+    ``ranks`` is read once, which keeps the plan of ``k`` uncheckpointed steps
+    linear in ``k``.  Targets that are not declared have no lists; they only
+    carry their own rank.
     """
-    by_src = ranks.select(F.col("name").alias("src"), "rank")
-    if g.fanout_rows:
-        fanout = F.broadcast(g.fanout) if g.fanout_rows <= FANOUT_BROADCAST_ROWS else g.fanout
-        by_src = by_src.join(fanout, "src", "left")
-        by_src = by_src.select("src", F.coalesce(F.col("salt"), F.lit(0)).alias("salt"), "rank")
-    # A merge join against the links as stored: they are already partitioned
-    # and sorted on the join keys, so only the rank side moves.
-    joined = by_src.join(g.edges.hint("merge"), g.keys, "left")
-    emitted = F.array(
-        F.struct(F.col("src").alias("name"), F.lit(0.0).alias("contrib"), F.col("rank").alias("prev")),
-        F.when(
-            F.col("dst").isNotNull(),
-            F.struct(
-                F.col("dst").alias("name"),
-                (F.col("rank") / F.col("out_degree")).alias("contrib"),
-                F.lit(None).cast("double").alias("prev"),
-            ),
-        ),
+    # A merge join against the lists as stored: only the rank side moves.
+    joined = ranks.select(F.col("name").alias("src"), "rank").join(g.lists.hint("merge"), "src", "left")
+    own = F.coalesce("own", F.lit(True))
+    links = joined.select(
+        "rank", "out_degree", own.alias("own"), F.explode(F.coalesce("targets", F.array("src"))).alias("name")
+    ).where(F.col("own") | F.col("name").isNotNull())
+    rows = links.select(
+        "name",
+        F.when(F.col("own"), F.lit(0.0)).otherwise(F.col("rank") / F.col("out_degree")).alias("contrib"),
+        F.when(F.col("own"), F.col("rank")).alias("prev"),
     )
-    rows = joined.select(F.explode(F.filter(emitted, lambda r: r.isNotNull())).alias("r")).select("r.*")
     summed = rows.groupBy("name").agg(F.sum("contrib").alias("total"), F.max("prev").alias("prev"))
     # round() keeps 1 - 0.85 at 0.15 instead of 0.15000000000000002.
     floor = round(1.0 - damping, 12)
@@ -175,24 +131,31 @@ def step(g: LinkGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
 def fixed_plan(spark):
     """Run the step loop with adaptive execution off, restoring the setting after.
 
-    The loop's physical plan is fixed by design (links pre-partitioned, hot
-    sources salted by hand, contributions combined map-side); re-optimising
-    it after every stage costs more than it saves when a job has many short
-    stages.
+    The loop's physical plan is fixed by design (lists pre-partitioned,
+    contributions combined map-side); re-optimising it after every stage costs
+    more than it saves when a job has many short stages.  Of several loops in
+    one session the first saves the setting and the last restores it.
     """
     key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    with _LOCK:
+        if not _LOOPS:
+            _LOOPS.append(spark.conf.get(key, None))
+        _LOOPS.append(None)
+        spark.conf.set(key, "false")
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _LOCK:
+            _LOOPS.pop()
+            if len(_LOOPS) == 1:
+                before = _LOOPS.pop()
+                if before is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and continue from the written table (cuts the lineage)."""
     df.write.mode("error").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -225,9 +188,9 @@ def pagerank(
         for i in range(1, steps + 1):
             ranks = step(g, ranks, damping).select("name", "rank")
             if i % store_every == 0 or i == steps:
-                ranks = _stored(ranks, f"{g.scratch}/ranks-{i}")
+                ranks = stored(ranks, f"{g.scratch}/ranks-{i}")
     if steps == 0:
-        ranks = _stored(ranks, f"{g.scratch}/ranks-0")
+        ranks = stored(ranks, f"{g.scratch}/ranks-0")
     if staged is None:
         g.release()
     return ranks
@@ -248,7 +211,7 @@ def pagerank_trace(
     ranks = initial_ranks(g)
     with fixed_plan(graph.sparkSession):
         for i in range(1, steps + 1):
-            ranks = _stored(step(g, ranks, damping).select("name", "rank"), f"{table}/iteration={i}")
+            ranks = stored(step(g, ranks, damping).select("name", "rank"), f"{table}/iteration={i}")
     if staged is None:
         g.release()
     spark = graph.sparkSession
@@ -276,8 +239,6 @@ def pagerank_until_converged(
     the change of all of them, and the last one is written to the run's
     folder before the next batch starts from it.
     """
-    from pyspark import StorageLevel as _Level
-
     g = staged or stage(graph)
     spark = graph.sparkSession
     ranks = initial_ranks(g)
@@ -288,7 +249,7 @@ def pagerank_until_converged(
             batch = []
             current = ranks
             for _ in range(min(check_every, max_steps - done)):
-                nxt = step(g, current, damping).persist(_Level.MEMORY_AND_DISK)
+                nxt = step(g, current, damping).persist(StorageLevel.MEMORY_AND_DISK)
                 batch.append(nxt)
                 current = nxt.select("name", "rank")
             worst = F.max(
@@ -301,10 +262,11 @@ def pagerank_until_converged(
             for c in checks[1:]:
                 union = union.unionByName(c)
             moved = {r.j: r.worst for r in union.collect()}
-            settled = [j for j in range(len(batch)) if moved[j] is not None and moved[j] <= 0.0]
+            # No ranks at all (an empty graph) have nowhere to move.
+            settled = [j for j in range(len(batch)) if moved[j] is None or moved[j] <= 0.0]
             last = settled[0] if settled else len(batch) - 1
             done += last + 1
-            kept = _stored(batch[last].select("name", "rank"), f"{g.scratch}/converge-{done}")
+            kept = stored(batch[last].select("name", "rank"), f"{g.scratch}/converge-{done}")
             for b in batch:
                 b.unpersist()
             ranks = kept

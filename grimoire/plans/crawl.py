@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.spellpage import STATUS_OK
 from ..operators import finder
-from ..operators.dedup import distinct_on, latest_by, spread_small_input
+from ..operators.dedup import distinct_on, latest_by
 from ..operators.pages import parse_spell_pages, select_page_text, typed_record
 from ..session import output_path
 from ..sources import tables
@@ -41,7 +41,7 @@ def parsed_fetches(spark: SparkSession, tables_dir: str, columns=("fetch_id", "s
     """Status-200 fetches, parsed, with ``columns`` passed through (copies kept)."""
     fetches = tables.spell_fetches(spark, tables_dir)
     pages = fetches.where(F.col("http_status") == 200).select(*columns, "html")
-    return parse_spell_pages(spread_small_input(pages))
+    return parse_spell_pages(pages)
 
 
 def fetch_records(spark: SparkSession, tables_dir: str, columns=("fetch_id", "spell_id")) -> DataFrame:
@@ -83,7 +83,7 @@ def page_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         "http_status",
         F.when(F.col("http_status") == 200, F.col("html")).alias("html"),
     )
-    parsed = parse_spell_pages(spread_small_input(fetches))
+    parsed = parse_spell_pages(fetches)
     status = F.when(
         F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit(STATUS_FAILED)
     ).otherwise(F.col("status"))
@@ -138,7 +138,7 @@ def html_select_text(spark: SparkSession, tables_dir: str, selector: str = DEFAU
     """Per distinct status-200 fetch, the concatenated text of the elements matching ``selector``."""
     fetches = tables.spell_fetches(spark, tables_dir)
     pages = fetches.where(F.col("http_status") == 200).select("fetch_id", "html")
-    return distinct_on(select_page_text(spread_small_input(pages), selector), "fetch_id")
+    return distinct_on(select_page_text(pages, selector), "fetch_id")
 
 
 def extraction_layout_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -198,7 +198,9 @@ def content_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = ok_records(spark, tables_dir, ("fetch_id", "spell_id", "fetched_at")).where(
         F.col("spell_id").isNotNull()
     )
-    record = F.struct(*[F.col(c) for c in schemas.RECORD_FIELDS]).alias("record")
+    # A digest stands for the record, so that descriptions are not shuffled.
+    fields = F.struct(*[F.col(c) for c in schemas.RECORD_FIELDS])
+    record = F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256).alias("record")
     per_version = records.groupBy("spell_id", record).agg(
         F.countDistinct("fetch_id").alias("fetches"),
         F.min("fetched_at").alias("first_fetched_at"),
@@ -326,7 +328,7 @@ def page_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     fetches = tables.spell_fetches(spark, tables_dir).where(F.col("spell_id").isNotNull()).select(
         "spell_id", "http_status", F.when(F.col("http_status") == 200, F.col("html")).alias("html")
     )
-    parsed = parse_spell_pages(spread_small_input(fetches))
+    parsed = parse_spell_pages(fetches)
     per_page = parsed.groupBy("spell_id").agg(
         F.max((F.col("status") == STATUS_OK) & (F.col("http_status") == 200)).alias("any_ok"),
         F.max(F.col("http_status") == 200).alias("any_200"),

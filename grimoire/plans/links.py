@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import graph as pr
+from ..session import run_path
 from ..sources import tables
 from . import crawl
 
@@ -52,15 +53,15 @@ def validate_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     figures are stacked as (metric, value) rows and folded into one row.
     """
     g = _graph(spark, tables_dir)
-    size = F.coalesce(F.size("adjlist"), F.lit(0))
+    size = F.coalesce(F.array_size("adjlist"), F.lit(0))
     rows = _metrics(
         g,
         declared_rows=F.count(F.lit(1)),
         null_lists=F.count(F.when(F.col("adjlist").isNull(), 1)),
-        empty_lists=F.count(F.when(F.size("adjlist") == 0, 1)),
+        empty_lists=F.count(F.when(F.array_size("adjlist") == 0, 1)),
         links=F.coalesce(F.sum(size), F.lit(0)),
         self_links=F.coalesce(
-            F.sum(F.coalesce(F.size(F.filter("adjlist", lambda x: x == F.col("name"))), F.lit(0))), F.lit(0)
+            F.sum(F.coalesce(F.array_size(F.filter("adjlist", lambda x: x == F.col("name"))), F.lit(0))), F.lit(0)
         ),
     )
     names = g.groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
@@ -89,7 +90,7 @@ def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every declared page and link target with its out-degree and in-degree."""
     g = _graph(spark, tables_dir)
     out = g.groupBy("name").agg(
-        F.sum(F.coalesce(F.size("adjlist"), F.lit(0))).cast("bigint").alias("out_links")
+        F.sum(F.coalesce(F.array_size("adjlist"), F.lit(0))).cast("bigint").alias("out_links")
     ).withColumn("declared", F.lit(True))
     inl = _elements(g).groupBy(F.col("dst").alias("name")).agg(F.count(F.lit(1)).alias("in_links"))
     both = out.join(inl, "name", "full_outer")
@@ -106,7 +107,7 @@ def dangling_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
     return (
         g.groupBy("name")
-        .agg(F.max(F.coalesce(F.size("adjlist"), F.lit(0))).alias("longest"))
+        .agg(F.max(F.coalesce(F.array_size("adjlist"), F.lit(0))).alias("longest"))
         .where(F.col("longest") == 0)
         .select("name")
     )
@@ -190,7 +191,9 @@ def top_ranked_spells(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
 
 def pagerank_crawled_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank over the graph of links found in crawled spell descriptions."""
-    return pr.pagerank(crawl.page_link_graph(spark, tables_dir))
+    # Written first, so that pages are parsed once however often ranking reads the links.
+    links = pr.stored(crawl.page_link_graph(spark, tables_dir), f"{run_path(spark, 'crawled-links')}/graph")
+    return pr.pagerank(links)
 
 
 # -- reference SQL (DuckDB) stating what the jobs above return ------------------------

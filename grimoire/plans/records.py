@@ -8,7 +8,7 @@ over the *current* records, one per page (``dedup_spell_records``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from . import crawl
 
 RECORD_COLUMNS = [f.name for f in schemas.SPELL_RECORDS.fields]
 # Record rules: a component code is capitals, optionally "/" and capitals.
-VALID_COMPONENT = "^[A-Z]+(/[A-Z]+)?$"
+VALID_COMPONENT = "^[A-Z]+(/[A-Z]+)?\\z"
 MIN_LEVEL, MAX_LEVEL = 0, 9
 # Empty or only Unicode white space.
 BLANK = "(?U)^\\s*$"
@@ -92,9 +92,11 @@ def report_matches(spark: SparkSession, found: DataFrame, path: str, show: bool
     the count comes back to the driver, and is returned.
     """
     version = new_version(path)
+    seen = Observation()
     names = found.select(F.coalesce(F.col("name"), F.lit("null")).alias("line"))
-    names.write.mode("error").text(f"{version}/names")
-    count = spark.read.text(f"{version}/names").count()
+    # Counted as they are written: a name with a line break is two lines of one match.
+    names.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("error").text(f"{version}/names")
+    count = seen.get["n"]
     spark.createDataFrame([(f"matches: {count}",)], "line string").coalesce(1).write.mode(
         "error"
     ).text(f"{version}/count")
@@ -243,7 +245,7 @@ def description_search(spark: SparkSession, tables_dir: str, term: str = "vel")
     """Current records whose description has ``term`` as a whole word, ignoring case."""
     r = current_records(spark, tables_dir)
     target = F.lower(F.lit(term))
-    hits = F.size(F.filter(fields.words("description"), lambda w: w == target))
+    hits = F.size(F.filter(fields.words("description"), lambda w: w == target)).cast("bigint")
     return r.select("page_id", "name", hits.alias("hits")).where(F.col("hits") > 0)
 
 

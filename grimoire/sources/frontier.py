@@ -31,7 +31,7 @@ def url_frontier(ranges: DataFrame, chunk: int = CHUNK) -> DataFrame:
         "range_id",
         "url_template",
         F.explode(
-            F.sequence(F.col("start"), F.least(F.col("start") + (chunk - 1), F.col("last_id")))
+            F.sequence(F.col("start"), F.col("start") + F.least(F.lit(chunk - 1), F.col("last_id") - F.col("start")))
         ).alias("spell_id"),
     )
     return ids.select(

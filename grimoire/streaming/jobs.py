@@ -64,13 +64,12 @@ def _scope(tables_dir: str) -> str:
 
 # -- sources ----------------------------------------------------------------------
 
-def read_fetch_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The fetch table as a stream of parquet files, oldest file first."""
-    return (
-        spark.readStream.schema(schemas.SPELL_FETCHES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
+def read_fetch_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The fetch table as a stream of parquet files, oldest first; all new files at once unless told otherwise."""
+    reader = spark.readStream.schema(schemas.SPELL_FETCHES)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def deduplicated(fetches: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def _run(writer, checkpoint: str):
 
 # -- jobs -------------------------------------------------------------------------
 
-def extract_records_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1):
+def extract_records_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
     """Append one record per new ok fetch to ``out_dir/records``; empty and malformed
     fetches go to ``out_dir/report``.  Returns the finished query."""
     fetches = deduplicated(read_fetch_stream(spark, source, files_per_trigger))
@@ -119,7 +118,7 @@ def stream_extract_spell_records(spark: SparkSession, tables_dir: str, out_dir:
     return read_batches(spark, f"{out_dir}/records", schemas.FETCH_RECORD)
 
 
-def dedup_fetch_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1):
+def dedup_fetch_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
     """Write each fetch once to ``out_dir/fetches`` with the exactly-once file sink."""
     fetches = deduplicated(read_fetch_stream(spark, source, files_per_trigger))
     writer = fetches.writeStream.format("parquet").option("path", f"{out_dir}/fetches").outputMode("append")
@@ -154,7 +153,7 @@ def _utc_date(ts):
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
-def window_counts_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1, on_batch=None):
+def window_counts_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None, on_batch=None):
     """Per micro-batch, distinct new fetches per hour window and status into ``out_dir/partials``.
 
     ``on_batch(batch_id, counts)`` runs after each batch's partials are written.
@@ -302,7 +301,7 @@ def stream_throttle_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
     return sent_alerts(spark, out_dir)
 
 
-def latest_records_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1):
+def latest_records_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
     """Upsert each page's latest ok record into the keyed table ``out_dir/table``."""
     fetches = deduplicated(read_fetch_stream(spark, source, files_per_trigger))
     parsed = _parsed_records(fetches, ["fetch_id", "spell_id", "fetched_at"])
@@ -334,7 +333,7 @@ FIRST_SUCCESS = T.StructType(
 )
 
 
-def crawl_progress_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1):
+def crawl_progress_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
     """Keep each page's first successful extraction time in ``out_dir/first`` (earliest wins)."""
     fetches = deduplicated(read_fetch_stream(spark, source, files_per_trigger)).where(
         F.col("spell_id").isNotNull()

@@ -57,12 +57,15 @@ def test_duplicate_names_null_elements_and_lists(spark):
     assert one == pytest.approx({"A": 0.15, "B": 0.15 + 0.85 * 1.0, "C": 0.15 + 0.85 * 0.5})
 
 
-def test_split_sources_give_the_same_ranks(spark):
-    g = spark.createDataFrame(SQUARE + [("E", ["A", "B", "C", "D", "A", "X"] * 5)], SCHEMA)
-    plain = ranks(pr.pagerank(g))
-    staged = pr.stage(g, split_links=4)
-    assert staged.fanout_rows > 0
-    assert ranks(pr.pagerank(g, staged=staged)) == pytest.approx(plain, abs=1e-12)
+def test_one_long_list_equals_many_short_ones(spark):
+    # E links to A a thousand times and to B once: shares of 1000/1001 and 1/1001.
+    g = spark.createDataFrame([("E", ["A"] * 1000 + ["B"]), ("A", []), ("B", None)], SCHEMA)
+    one = ranks(pr.pagerank(g, steps=1))
+    assert one == pytest.approx({"E": 0.15, "A": 0.15 + 0.85 * 1000 / 1001, "B": 0.15 + 0.85 / 1001})
+
+
+def test_empty_graph_converges_at_once(spark):
+    assert pr.pagerank_until_converged(spark.createDataFrame([], SCHEMA), max_steps=5).count() == 0
 
 
 def test_repartitioned_input_same_result(spark):
@@ -97,18 +100,3 @@ def test_every_declared_page_without_inlinks_stays_at_floor(spark):
     g = spark.createDataFrame(SQUARE, SCHEMA)
     trace = pr.pagerank_trace(g, steps=5)
     assert trace.where(F.col("name") == "D").agg(F.max(F.abs(F.col("rank") - 0.15))).first()[0] < 1e-12
-
-
-def test_salted_sources_on_the_link_table(spark):
-    from conftest import data_dir
-
-    from grimoire.sources import tables
-
-    g = tables.link_graph(spark, data_dir("sf0.01")).select("name", "adjlist")
-    plain = ranks(pr.pagerank(g, steps=3))
-    staged = pr.stage(g, split_links=10)
-    assert staged.fanout_rows > 0 and staged.keys == ["src", "salt"]
-    salted = ranks(pr.pagerank(g, steps=3, staged=staged))
-    staged.release()
-    assert salted.keys() == plain.keys()
-    assert max(abs(salted[k] - plain[k]) for k in plain) < 1e-9

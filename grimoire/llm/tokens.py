@@ -169,7 +169,9 @@ def round_trip(text: Column, encoder: Encoder, decoder: Decoder) -> Column:
 
     def both(texts: pa.Array) -> pa.Array:
         ids = encoder.ids(texts)
-        return pa.StructArray.from_arrays([ids, decoder.texts(ids)], ["ids", "decoded"])
+        coded = pa.StructArray.from_arrays([ids, decoder.texts(ids)], ["ids", "decoded"])
+        pa.default_memory_pool().release_unused()  # before the result is copied on its way out
+        return coded
 
     return F.arrow_udf(both, "ids binary, decoded string")(text)
 

@@ -19,6 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .staging import stored
 
 #: Vectors that the centroids are made from, at most, and how many of the table a list is made for.
 SAMPLE = 50_000
@@ -33,8 +36,15 @@ BEAM = 96
 EXPAND = 8
 #: Vectors that a task places at once.
 BATCH = 256
-#: Rows of a list, and queries to it, that one task compares.
-BLOCK = 4096
+#: Neighbouring lists that one task searches together, and rows of theirs, and queries to them, that it compares.
+GROUP = 8
+BLOCK = 8192
+
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of vectors as the rows of a matrix."""
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return whole.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(whole), -1)
 
 
 @dataclass
@@ -48,12 +58,14 @@ class Lists:
     def nearest(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The `beam` closest centroids found for each vector and their distances, nearest first, along the graph."""
         rows, beam, at, still = np.arange(len(vectors))[:, None], min(beam, len(self.centroids)), 0, 0
+        squares, own = (self.centroids**2).sum(axis=1), (vectors**2).sum(axis=1)[:, None]
         # Starting points lie all over: centroids are numbered along the cuts that made them.
         best = np.tile(np.linspace(0, len(self.centroids) - 1, beam).astype(np.int64), (len(vectors), 1))
         while True:
             more = self.graph[best[:, at : at + EXPAND]].reshape(len(vectors), -1)
             near = np.sort(np.concatenate([best, more], axis=1), axis=1)
-            far = np.sqrt(((self.centroids[near] - vectors[:, None]) ** 2).sum(axis=2))
+            products = (self.centroids[near] @ vectors[:, :, None])[:, :, 0]
+            far = np.sqrt(np.maximum(squares[near] - 2 * products + own, 0))
             far[:, 1:][near[:, 1:] == near[:, :-1]] = np.inf
             order = np.argsort(far, axis=1, kind="stable")[:, :beam]
             found = near[rows, order]
@@ -78,12 +90,12 @@ def extended(vectors: np.ndarray, length: float) -> np.ndarray:
 
 
 def build_lists(vectors: DataFrame, sample: int, list_size: int) -> Lists | None:
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     n, length = vectors.agg(F.count("*"), F.max(norm)).first()
     if not n:
         return None
     chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()
-    points = extended(np.array(chosen.column(0).to_pylist(), float), length)
+    points = extended(matrix(chosen.column(0)), length)
     centroids = np.array(halves(points, max(1, min(n // list_size, len(points) // 8))))
     apart = ((centroids[:, None] - centroids[None]) ** 2).sum(2) if len(centroids) < 2000 else None
     if apart is None:
@@ -103,7 +115,7 @@ def in_lists(rows: DataFrame, lists: Lists, ratio: float, copies: int | None, le
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
-                points = np.array(part.column("vector").to_pylist(), float)
+                points = matrix(part.column("vector"))
                 if length is None:
                     points *= lists.length / np.sqrt((points**2).sum(axis=1, keepdims=True))
                 near, far = lists.nearest(extended(points, lists.length), 4 * copies if copies else BEAM)
@@ -113,34 +125,56 @@ def in_lists(rows: DataFrame, lists: Lists, ratio: float, copies: int | None, le
                     [pa.array(near[row, column].astype(np.int32)), taken.column("id"), taken.column("vector")], ["list", "id", "vector"]
                 )
 
-    return rows.mapInArrow(place, "list int, id long, vector array<double>")
+    return rows.mapInArrow(place, T.StructType([T.StructField("list", T.IntegerType()), *rows.schema]))
+
+
+def first_k(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best different vectors of each query, ties to the smaller id."""
+    order = np.lexsort((vec, -score, query))
+    query, vec, score = query[order], vec[order], score[order]
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (vec[1:] != vec[:-1])
+    query, vec, score = query[new], vec[new], score[new]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[best], vec[best], score[best]
 
 
 def best_of(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """The k best rows for each query of a list; equal vectors get equal scores, and ties go to the smaller id."""
-    out = []
-    ids, query_ids = rows.column("id").to_numpy(), queries.column("id").to_numpy()
-    if len(ids) and len(query_ids):
-        left, right = (np.array(t.column("vector").to_pylist(), float).T.copy() for t in (queries, rows))
-        for start in range(0, len(query_ids), 256):
-            scores = np.zeros((len(query_ids[start : start + 256]), len(ids)))
-            for a, b in zip(left, right, strict=True):
-                scores += a[start : start + 256, None] * b
-            scores[query_ids[start : start + 256, None] == ids] = -np.inf
-            least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-            for query, line, limit in zip(query_ids[start:], scores, least, strict=False):
-                good = np.flatnonzero((line >= limit) & (line > -np.inf))
-                good = good[np.lexsort((ids[good], -line[good]))][:k]
-                out.append((np.full(len(good), query), ids[good], line[good]))
-    columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.empty(0, t) for t in (np.int64, np.int64, float)]
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
+    """The k best rows for each query, each compared with the rows of the lists that it visits.
+
+    A matrix product finds the candidates.  Their scores are then summed in the
+    order of the components, so that equal vectors get equal scores anywhere.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if queries.num_rows and rows.num_rows:
+        (visits, query_ids, left), (lists, ids, right) = (
+            (t.column("list").to_numpy(), t.column("id").to_numpy(), matrix(t.column("vector"))) for t in (queries, rows)
+        )
+        rounding = 1e-9 * np.sqrt((left**2).sum(axis=1).max() * (right**2).sum(axis=1).max())
+        for number in np.intersect1d(visits, lists):
+            here, visitors = np.flatnonzero(lists == number), np.flatnonzero(visits == number)
+            for start in range(0, len(visitors), BATCH):
+                asked = visitors[start : start + BATCH]
+                near = left[asked] @ right[here].T
+                near[query_ids[asked, None] == ids[here]] = -np.inf
+                last = len(here) - min(k, len(here))
+                least = np.partition(near, last, axis=1)[:, last, None] - rounding
+                q, r = np.nonzero((near >= least) & (near > -np.inf))
+                q, r = asked[q], here[r]
+                score = np.zeros(len(q))
+                for a, b in zip(left.T, right.T, strict=True):
+                    score += a[q] * b[r]
+                found.append(first_k(query_ids[q], ids[r], score, k))
+    best = first_k(*(np.concatenate(c) for c in zip(*found, strict=True)), k)
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), best, strict=True)))
 
 
 def usable(vectors: DataFrame, key: str, column: str) -> DataFrame:
     """(id, vector) once for each id, without null or zero vectors and those with null or non-finite parts."""
     finite = F.forall("vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    single = vectors.schema[column].dataType == T.ArrayType(T.FloatType())
     return (
-        vectors.select(F.col(key).cast("long").alias("id"), F.col(column).cast("array<double>").alias("vector"))
+        vectors.select(F.col(key).cast("long").alias("id"), F.col(column).cast("array<float>" if single else "array<double>").alias("vector"))
         .where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
         .groupBy("id").agg(F.min("vector").alias("vector"))
     )
@@ -160,26 +194,31 @@ def nearest(
     lists = build_lists(table, sample, list_size)
     if lists is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = in_lists(table, lists, REPLICATE, COPIES, lists.length)
-    wanted = in_lists(asked, lists, visit, None, None)
-    # Both sides of a long list are dealt into blocks, and every two blocks meet.  One row for each list.
-    sizes = [s.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(n)) for s, n in ((rows, "row_blocks"), (wanted, "query_blocks"))]
-    blocks = F.broadcast(vectors.sparkSession.createDataFrame(sizes[0].join(sizes[1], "list").toArrow()))
+    # Lists are numbered along the cuts, so that those of a group lie side by side.
+    group = F.floor(F.col("list") / GROUP).cast("int")
+    rows, wanted = (
+        stored(side.withColumn("group", group), "vector-lists")
+        for side in (in_lists(table, lists, REPLICATE, COPIES, lists.length), in_lists(asked, lists, visit, None, None))
+    )
+    # Both sides of a large group are dealt into blocks, and every two blocks meet.  One row for each group.
+    sizes = [s.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(n)) for s, n in ((rows, "row_blocks"), (wanted, "query_blocks"))]
+    blocks = F.broadcast(vectors.sparkSession.createDataFrame(sizes[0].join(sizes[1], "group").toArrow()))
     dealt = [
-        side.join(blocks, "list").select(
-            "list", (F.pmod(F.xxhash64("id"), own)).cast("int").alias(name), F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other), "id", "vector"
+        side.join(blocks, "group").select(
+            "group", (F.pmod(F.xxhash64("id"), own)).cast("int").alias(name), F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other),
+            "list", "id", "vector",
         )
         for side, own, name, others, other in (
             (wanted, F.col("query_blocks"), "q", "row_blocks", "r"), (rows, F.col("row_blocks"), "r", "query_blocks", "q"),
         )
     ]
-    cell = ["list", "q", "r"]
+    cell = ["group", "q", "r"]
     found = dealt[0].groupBy(*cell).cogroup(dealt[1].groupBy(*cell)).applyInArrow(
         lambda q, r: best_of(q, r, k), "query_id long, vec_id long, score double"
     )
-    ranked = found.distinct().groupBy("query_id").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k).alias("best")
-    )
+    # A query has k rows from each group that it visits; a vector in lists of two groups comes twice.
+    candidates = F.array_distinct(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id")))
+    ranked = found.groupBy("query_id").agg(F.slice(F.sort_array(candidates), 1, k).alias("best"))
     return ranked.select("query_id", F.posexplode("best").alias("rank", "b")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), "b.vec_id", (-F.col("b.minus")).alias("score")
     )

@@ -97,6 +97,8 @@ def build_lists(vectors: DataFrame, sample: int, list_size: int) -> Lists | None
     chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()
     points = extended(matrix(chosen.column(0)), length)
     centroids = np.array(halves(points, max(1, min(n // list_size, len(points) // 8))))
+    # Copies of one vector can fill several parts, which then are one list.
+    centroids = centroids[np.sort(np.unique((centroids / length).round(7), axis=0, return_index=True)[1])]
     apart = ((centroids[:, None] - centroids[None]) ** 2).sum(2) if len(centroids) < 2000 else None
     if apart is None:
         squares = (centroids**2).sum(1)
@@ -104,11 +106,12 @@ def build_lists(vectors: DataFrame, sample: int, list_size: int) -> Lists | None
     return Lists(centroids, np.argsort(apart, axis=1, kind="stable")[:, : NEIGHBOURS + 1], length)
 
 
-def in_lists(rows: DataFrame, lists: Lists, ratio: float, copies: int | None, length: float | None) -> DataFrame:
+def in_lists(rows: DataFrame, lists: Lists, ratio: float, copies: int | None = None, held: np.ndarray | None = None, least: int = 0) -> DataFrame:
     """A row (list, id, vector) for each list whose centroid is at most `ratio` times as far as the nearest.
 
     `copies` bounds the lists that a vector stands in; the nearest is always among them.
-    Queries have `length` None: they are brought to the table's length, which does not change their order.
+    Queries come with the number of rows that each list has, `held`, and visit further lists until they
+    meet `least` rows.  They are brought to the table's length, which does not change their order.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,10 +119,13 @@ def in_lists(rows: DataFrame, lists: Lists, ratio: float, copies: int | None, le
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
                 points = matrix(part.column("vector"))
-                if length is None:
+                if held is not None:
                     points *= lists.length / np.sqrt((points**2).sum(axis=1, keepdims=True))
                 near, far = lists.nearest(extended(points, lists.length), 4 * copies if copies else BEAM)
-                row, column = np.nonzero((far <= far[:, :1] * ratio + 1e-12)[:, :copies])
+                close = far <= far[:, :1] * ratio + 1e-6 * lists.length
+                if held is not None:
+                    close |= np.cumsum(held[near], axis=1) - held[near] < least
+                row, column = np.nonzero(close[:, :copies])
                 taken = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(near[row, column].astype(np.int32)), taken.column("id"), taken.column("vector")], ["list", "id", "vector"]
@@ -196,10 +202,11 @@ def nearest(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     # Lists are numbered along the cuts, so that those of a group lie side by side.
     group = F.floor(F.col("list") / GROUP).cast("int")
-    rows, wanted = (
-        stored(side.withColumn("group", group), "vector-lists")
-        for side in (in_lists(table, lists, REPLICATE, COPIES, lists.length), in_lists(asked, lists, visit, None, None))
-    )
+    rows = stored(in_lists(table, lists, REPLICATE, COPIES).withColumn("group", group), "vector-lists")
+    held = np.zeros(len(lists.centroids), np.int64)
+    for number, count in rows.groupBy("list").count().collect():
+        held[number] = count
+    wanted = stored(in_lists(asked, lists, visit, held=held, least=COPIES * (k + 1)).withColumn("group", group), "vector-queries")
     # Both sides of a large group are dealt into blocks, and every two blocks meet.  One row for each group.
     sizes = [s.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(n)) for s, n in ((rows, "row_blocks"), (wanted, "query_blocks"))]
     blocks = F.broadcast(vectors.sparkSession.createDataFrame(sizes[0].join(sizes[1], "group").toArrow()))

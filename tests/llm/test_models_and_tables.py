@@ -73,6 +73,16 @@ def test_nearest_vectors(spark):
     assert nearest(table.limit(0), table, 3).count() == 0
 
 
+def test_nearest_vectors_with_one_very_common_vector(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(900, 6))
+    vectors[300:] = vectors[300]
+    vectors[600:640] += rng.normal(size=(40, 6)) * 1e-9
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    rows = nearest(table, table.where("vec_id % 20 = 0"), 15, list_size=30).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in rows} == dict.fromkeys(range(0, 900, 20), 15)
+
+
 def test_fixity_audit_names_damaged_offsets(spark):
     rows = [(i * 37, f"page {i}") for i in range(500)] + [(-4, "negative"), (None, "no offset"), (37, "page 1")]
     archive = spark.createDataFrame(rows, "offset long, body string")

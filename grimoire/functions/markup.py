@@ -11,7 +11,9 @@ decide element nesting on real-world crawl pages:
 * ``<li>``, ``<dd>``, ``<dt>`` and headings close their open siblings;
 * an end tag closes the nearest open element of that name unless a block
   element stands in between, in which case it is ignored;
-* ``<html>``, ``<head>`` and ``<body>`` are transparent;
+* every page has an ``<html>`` and a ``<body>`` element, whose attributes may
+  come from tags anywhere in it; ``<head>`` is transparent;
+* in attributes, ``&copy=2`` and ``&copyx`` stay as written;
 * script, style and template content and comments contribute no text.
 
 Character references are decoded by the standard-library tokenizer.
@@ -19,6 +21,8 @@ Character references are decoded by the standard-library tokenizer.
 
 from __future__ import annotations
 
+import re
+from html.entities import html5
 from html.parser import HTMLParser
 
 # Elements that never have children (HTML Living Standard, "void elements").
@@ -48,6 +52,24 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TRANSPARENT = frozenset(("html", "head", "body"))
 NO_TEXT = frozenset(("script", "style", "template"))
 
+NAMED_REFERENCE = re.compile("&([A-Za-z][A-Za-z0-9]*)([;=]?)")
+
+
+def _keep_ambiguous(reference: re.Match) -> str:
+    """Escape the ampersand of what is no character reference inside an attribute."""
+    name, end = reference.groups()
+    decoded = end != "=" and name + end in html5
+    return reference[0] if decoded else "&amp;" + reference[0][1:]
+
+
+class _TagAttributes(HTMLParser):
+    """Attributes of a single start tag."""
+
+    found: list = []
+
+    def handle_starttag(self, tag, attrs):
+        self.found = attrs
+
 
 class Element:
     """An element node; children are ``Element``, ``str`` (text) or ``Comment``."""
@@ -56,11 +78,14 @@ class Element:
 
     def __init__(self, tag, attrs, parent):
         self.tag = tag
+        self.children = []
+        self.parent = parent
+        self.set_attributes(attrs)
+
+    def set_attributes(self, attrs) -> None:
         self.attrs = attrs
         cls = attrs.get("class")
         self.classes = frozenset(cls.split()) if cls else frozenset()
-        self.children = []
-        self.parent = parent
 
     def text(self) -> str:
         """Text content of the element, in document order."""
@@ -100,6 +125,9 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.open: list[Element] = [self.root]
+        for tag in ("html", "body"):
+            self.open.append(self._insert(tag, {}))
+        self.outer = {el.tag: el for el in self.open[1:]}
 
     # -- helpers -----------------------------------------------------------
     def _current(self) -> Element:
@@ -131,12 +159,20 @@ class _TreeBuilder(HTMLParser):
 
     # -- tokenizer callbacks ----------------------------------------------
     def handle_starttag(self, tag, attrs):
-        if tag in TRANSPARENT:
+        if tag == "head":
             return
+        written = self.get_starttag_text() or ""
+        if "&" in written and (kept := NAMED_REFERENCE.sub(_keep_ambiguous, written)) != written:
+            single = _TagAttributes()
+            single.feed(kept)
+            attrs = single.found
         amap = {}
         for k, v in attrs:
             if k not in amap:
                 amap[k] = "" if v is None else v
+        if tag in self.outer:
+            self.outer[tag].set_attributes(amap | self.outer[tag].attrs)
+            return
         if tag in CLOSES_PARAGRAPH:
             self._close_paragraph()
         if tag == "li":

@@ -111,8 +111,9 @@ def read_spell_page(html):
         status = STATUS_OK
 
     name = None
-    if first_child is not None and first_child.children and isinstance(first_child.children[0], str):
-        name = first_child.children[0]
+    if first_child is not None and first_child.children:
+        node = first_child.children[0]
+        name = node.text() if isinstance(node, Element) else node if isinstance(node, str) else None
 
     def label(i):
         return children[i].text() if i < len(children) else None

@@ -266,12 +266,15 @@ def fetch_attempts_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages tried but never fetched with status 200, with attempts and last outcome."""
-    f = distinct_fetches(spark, tables_dir, ["spell_id", "fetched_at", "http_status"]).where(
-        F.col("spell_id").isNotNull()
-    )
+    return never_fetched(distinct_fetches(spark, tables_dir, ["spell_id", "fetched_at", "http_status"]))
+
+
+def never_fetched(fetches: DataFrame) -> DataFrame:
+    """The refetch queue of ``fetches``, which hold each fetch once."""
     last = F.max_by(F.struct("http_status", "fetched_at"), F.struct("fetched_at", "fetch_id"))
     return (
-        f.groupBy("spell_id")
+        fetches.where(F.col("spell_id").isNotNull())
+        .groupBy("spell_id")
         .agg(
             F.count(F.lit(1)).alias("attempts"),
             F.count(F.when(F.col("http_status") == 200, 1)).alias("ok"),

@@ -1,8 +1,8 @@
 """Jobs over the exported record table: finders, exports, checks and statistics.
 
 The finders read the records the way the crawler hands them over -- a folder
-of JSON array files read with an explicit schema -- so ``find_spells_*``
-first publish the table with ``export_records_json``.  Statistics are taken
+of JSON array files read with an explicit schema.  Without such a folder,
+``find_spells_*`` first write the table as one.  Statistics are taken
 over the *current* records, one per page (``dedup_spell_records``).
 """
 
@@ -19,7 +19,7 @@ from ..operators.dedup import latest_by
 from ..session import output_path
 from ..sources import tables
 from ..sources.jsonfiles import read_json_arrays, write_json_arrays
-from ..sources.text import show_all, write_lines
+from ..sources.text import show_lines, write_lines
 from ..sources.versioned import commit_version, mark_committed, new_version
 from . import crawl
 
@@ -47,20 +47,25 @@ def export_records_json(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return read_json_arrays(spark, export_records(spark, tables_dir, out_dir), schemas.SPELL_RECORDS)
 
 
-def crawler_records(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """The record table as the crawler publishes it: JSON array files, read with a schema."""
-    folder = export_records(spark, tables_dir, output_path(spark, job, "records", scope=tables_dir))
-    return read_json_arrays(spark, folder, schemas.SPELL_RECORDS)
+def crawler_records(spark: SparkSession, tables_dir: str, job: str, records_dir: str | None) -> DataFrame:
+    """The crawler's JSON array files in ``records_dir``; without it, the record table written as such files."""
+    if records_dir is None:
+        records_dir = new_version(output_path(spark, job, "records", scope=tables_dir))
+        write_json_arrays(tables.spell_records(spark, tables_dir), records_dir)
+        mark_committed(spark, records_dir)
+    return read_json_arrays(spark, records_dir, schemas.SPELL_RECORDS)
 
 
 # -- the finders ----------------------------------------------------------------
 
-def find_spells_exact(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+def find_spells_exact(
+    spark: SparkSession, tables_dir: str, records_dir: str | None = None, show: bool = False
+) -> DataFrame:
     """Wizard spells of level <= 4 whose only component is exactly V, as listing lines.
 
     The lines are committed as a new version of ``<output>/find_spells_exact/lines``.
     """
-    records = crawler_records(spark, tables_dir, "find_spells_exact")
+    records = crawler_records(spark, tables_dir, "find_spells_exact", records_dir)
     found = finder.find(records, mode="exact").select(
         "page_id", "name", finder.listing_line().alias("line")
     )
@@ -68,17 +73,19 @@ def find_spells_exact(spark: SparkSession, tables_dir: str, show: bool = False)
     write_lines(found, "line", version)
     mark_committed(spark, version)
     if show:
-        show_all(found, "line")
+        show_lines(found, "line")
     return found
 
 
-def find_spells_contains(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+def find_spells_contains(
+    spark: SparkSession, tables_dir: str, records_dir: str | None = None, show: bool = False
+) -> DataFrame:
     """Wizard spells of level <= 4 with one component containing V.
 
     Reports the match count and every name untruncated in a new version of
     ``<output>/find_spells_contains/report``.
     """
-    records = crawler_records(spark, tables_dir, "find_spells_contains")
+    records = crawler_records(spark, tables_dir, "find_spells_contains", records_dir)
     found = finder.find(records, mode="contains").select("page_id", "name")
     report_matches(spark, found, output_path(spark, "find_spells_contains", "report", scope=tables_dir), show=show)
     return found
@@ -103,7 +110,7 @@ def report_matches(spark: SparkSession, found: DataFrame, path: str, show: bool
     mark_committed(spark, version)
     if show:
         print(f"matches: {count}")
-        show_all(names, "line")
+        show_lines(names, "line")
     return count
 
 
@@ -157,13 +164,18 @@ def record_summary_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- current records -------------------------------------------------------------
 
-def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per page_id: its row with the latest crawled_at, whole."""
-    r = tables.spell_records(spark, tables_dir)
-    # Ties on crawled_at are broken by the row's own content, so equal rows
-    # collapse and the pick is deterministic.
-    order = ["crawled_at", "name", "level", "description", "is_wizard", "resistance"]
-    return latest_by(r, "page_id", order, RECORD_COLUMNS[1:]).select(*RECORD_COLUMNS)
+def latest_per_page(records: DataFrame, columns: list[str]) -> DataFrame:
+    """``page_id`` and ``columns`` of each page's row with the latest crawled_at.
+
+    Ties are broken by the short fields, so that no job reads descriptions for it.
+    """
+    order = ["crawled_at", "name", "level", "is_wizard", "resistance", "components"]
+    return latest_by(records, "page_id", order, columns)
+
+
+def current_records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per page_id: its latest row, whole or with just the ``columns`` asked for."""
+    return latest_per_page(tables.spell_records(spark, tables_dir), columns or RECORD_COLUMNS[1:])
 
 
 def dedup_spell_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,14 +224,14 @@ def duplicate_spell_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spells_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_records(spark, tables_dir).groupBy("is_wizard", "level").agg(
+    return current_records(spark, tables_dir, ["is_wizard", "level"]).groupBy("is_wizard", "level").agg(
         F.count(F.lit(1)).alias("spells")
     )
 
 
 def component_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each component code and the number of pages requiring it."""
-    r = current_records(spark, tables_dir)
+    r = current_records(spark, tables_dir, ["components"])
     tokens = r.select("page_id", F.explode("components").alias("token")).where(F.col("token").isNotNull())
     per_page = tokens.groupBy("token", "page_id").agg(F.count(F.lit(1)).alias("n"))
     return per_page.groupBy("token").agg(
@@ -228,14 +240,14 @@ def component_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def component_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = current_records(spark, tables_dir)
+    r = current_records(spark, tables_dir, ["components"])
     key = F.array_join("components", ",", "")
     return r.groupBy(key.alias("components_key")).agg(F.count(F.lit(1)).alias("spells"))
 
 
 def description_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each lower-cased word and the number of pages using it."""
-    r = current_records(spark, tables_dir)
+    r = current_records(spark, tables_dir, ["description"])
     w = r.select("page_id", F.explode(fields.words("description")).alias("word"))
     per_page = w.groupBy("word", "page_id").agg(F.count(F.lit(1)).alias("n"))
     return per_page.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("spells"))
@@ -243,7 +255,7 @@ def description_word_frequency(spark: SparkSession, tables_dir: str) -> DataFram
 
 def description_search(spark: SparkSession, tables_dir: str, term: str = "vel") -> DataFrame:
     """Current records whose description has ``term`` as a whole word, ignoring case."""
-    r = current_records(spark, tables_dir)
+    r = current_records(spark, tables_dir, ["name", "description"])
     target = F.lower(F.lit(term))
     hits = F.size(F.filter(fields.words("description"), lambda w: w == target)).cast("bigint")
     return r.select("page_id", "name", hits.alias("hits")).where(F.col("hits") > 0)
@@ -251,9 +263,8 @@ def description_search(spark: SparkSession, tables_dir: str, term: str = "vel")
 
 def longest_descriptions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` current records with the longest descriptions (code points)."""
-    r = current_records(spark, tables_dir).select(
-        "page_id", "name", F.char_length("description").cast("bigint").alias("length")
-    )
+    length = F.char_length("description").cast("bigint")
+    r = latest_per_page(tables.spell_records(spark, tables_dir).withColumn("length", length), ["name", "length"])
     top = r.orderBy(F.col("length").desc(), F.col("page_id").asc()).limit(n)
     return _positions(top, [F.col("length").desc(), F.col("page_id").asc()]).select(
         "position", "page_id", "name", "length"
@@ -268,7 +279,7 @@ def _positions(top: DataFrame, order) -> DataFrame:
 
 
 def resistance_rate_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = current_records(spark, tables_dir)
+    r = current_records(spark, tables_dir, ["level", "resistance"])
     return r.groupBy("level").agg(
         F.count(F.lit(1)).alias("spells"),
         F.count(F.when(F.col("resistance"), 1)).alias("resisted"),
@@ -282,7 +293,7 @@ def wizard_spell_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     name reaches the per-level step once; ``collect_list`` skips NULL names,
     which still count as spells.
     """
-    r = current_records(spark, tables_dir).where(F.col("is_wizard") & F.col("level").isNotNull())
+    r = current_records(spark, tables_dir, ["name", "is_wizard", "level"]).where(F.col("is_wizard") & F.col("level").isNotNull())
     per_name = r.groupBy("level", "name").agg(F.count(F.lit(1)).alias("n"))
     return per_name.groupBy("level").agg(
         F.sum("n").cast("bigint").alias("spells"),
@@ -415,7 +426,7 @@ WITH current AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY page_id
                                  ORDER BY crawled_at DESC, name DESC NULLS LAST, level DESC NULLS LAST,
-                                          description DESC, is_wizard DESC, resistance DESC) AS rn
+                                          is_wizard DESC, resistance DESC, components DESC) AS rn
     FROM spell_records) WHERE rn = 1)
 """
 

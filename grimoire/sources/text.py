@@ -10,14 +10,15 @@ def write_lines(df: DataFrame, column: str, path: str) -> None:
     df.select(column).write.mode("error").text(path)
 
 
-def show_all(df: DataFrame, column: str, out=print) -> int:
-    """Print every value of ``column`` untruncated, one partition at a time.
+def show_lines(df: DataFrame, column: str, n: int | None = None, out=print) -> int:
+    """Print ``n`` values of ``column`` (all by default) untruncated, one partition at a time.
 
     Rows stream to the driver partition by partition (``toLocalIterator``),
     so the listing never has to fit in driver memory at once.
     """
-    n = 0
-    for row in df.select(column).toLocalIterator():
+    lines = df.select(column)
+    shown = 0
+    for row in (lines if n is None else lines.limit(n)).toLocalIterator():
         out(row[0])
-        n += 1
-    return n
+        shown += 1
+    return shown

@@ -94,6 +94,14 @@ def write_batch(spark: SparkSession, df: DataFrame, base: str, batch_id: int, pa
     return folder
 
 
+def committed_batch(spark: SparkSession, base: str, batch_id: int) -> str | None:
+    """The latest committed attempt at micro-batch ``batch_id``; looks at that batch's folders only."""
+    fs, _, jvm = _jvm_path(spark, base)
+    attempts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/b-{batch_id:012d}-*")) or []
+    names = sorted((a.getPath().getName() for a in attempts), reverse=True)
+    return next((f for n in names if is_committed(spark, f := f"{base.rstrip('/')}/{n}")), None)
+
+
 def committed_batches(spark: SparkSession, base: str, before: int | None = None) -> dict[int, str]:
     """Batch id -> its latest committed attempt folder (ids below ``before`` only, if given)."""
     found: dict[int, str] = {}

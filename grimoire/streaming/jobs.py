@@ -8,10 +8,13 @@ fetched, and some are delivered twice.  Every job here
   it left off,
 * writes its output idempotently: either through Spark's exactly-once file
   sink, or from ``foreachBatch`` into one committed folder per micro-batch
-  attempt (a replayed batch is read once, never twice), or by committing a
-  new version of a keyed table (``sources.versioned``).
+  attempt (a replayed batch is read once, never twice).
 
-Duplicates are removed with ``dropDuplicatesWithinWatermark`` on
+The work for a batch depends on the batch alone.  Keyed tables are kept as each
+batch's candidates, of which readers take the best for each key; repeated
+deliveries do not change those.
+
+Elsewhere duplicates are removed, after parsing, with ``dropDuplicatesWithinWatermark`` on
 ``fetch_id`` under an event-time watermark of ``LATENESS`` on
 ``fetched_at``: a first delivery is at most 72 hours late, so it is never
 behind the watermark, and a fetch id is remembered until the watermark has
@@ -19,7 +22,9 @@ moved ``LATENESS`` past its fetch time, which covers a second delivery up to
 72 hours after the first.
 
 The ``stream_*`` functions run a job over the whole fetch table with
-``availableNow`` and return the job's final output as a batch DataFrame.
+``availableNow`` and return the job's final output as a batch DataFrame.  A
+later call goes on with the files that are new.  If a file that was read has
+been replaced or removed, the job starts over with a new output.
 """
 
 from __future__ import annotations
@@ -30,13 +35,18 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.spellpage import STATUS_OK
-from ..operators.dedup import latest_by
+from ..operators.dedup import distinct_on, latest_by
 from ..operators.pages import parse_spell_pages, typed_record
+from ..plans.crawl import never_fetched
 from ..session import output_path
 from ..sources.tables import stream_path
 from ..sources.versioned import (
     commit_version,
+    committed_batch,
     committed_batches,
+    latest_version,
+    mark_committed,
+    new_version,
     read_batches,
     read_current,
     write_batch,
@@ -54,12 +64,29 @@ THROTTLE_STATUS = 503
 RECORD_COLUMNS = ["fetch_id", "spell_id"] + schemas.RECORD_FIELDS
 
 
-def _scope(tables_dir: str) -> str:
-    """Output scope of a stream over ``tables_dir``: a checkpoint only resumes
-    the same source read by the same version of the job."""
+def stream_output(spark: SparkSession, tables_dir: str, job: str, base: str | None = None) -> str:
+    """The folder in which ``job`` keeps its output and checkpoint for the fetch table.
+
+    It is a new one for another version of the library, and once a file that the
+    job has read was replaced or removed, since a stream reads each path once.
+    """
     from .. import __version__
 
-    return f"{tables_dir}@{__version__}"
+    base = base or output_path(spark, job, scope=f"{tables_dir}@{__version__}")
+    files = spark.read.format("binaryFile").load(stream_path(tables_dir, "spell_fetches")).select(
+        "path", "length", "modificationTime"
+    )
+    folder = latest_version(spark, base)
+    if folder is not None:
+        seen = read_current(spark, f"{folder}/files", files.schema)
+        if not seen.join(files, files.columns, "left_anti").isEmpty():
+            folder = None
+    known = folder is not None
+    folder = folder or new_version(base)
+    commit_version(spark, files, f"{folder}/files")
+    if not known:
+        mark_committed(spark, folder)
+    return folder
 
 
 # -- sources ----------------------------------------------------------------------
@@ -95,8 +122,8 @@ def _run(writer, checkpoint: str):
 def extract_records_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
     """Append one record per new ok fetch to ``out_dir/records``; empty and malformed
     fetches go to ``out_dir/report``.  Returns the finished query."""
-    fetches = deduplicated(read_fetch_stream(spark, source, files_per_trigger))
-    parsed = _parsed_records(fetches, ["fetch_id", "spell_id", "url"])
+    fetches = read_fetch_stream(spark, source, files_per_trigger)
+    parsed = deduplicated(_parsed_records(fetches, ["fetch_id", "spell_id", "url", "fetched_at"]))
     records_path, report_path = f"{out_dir}/records", f"{out_dir}/report"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +140,7 @@ def extract_records_stream(spark: SparkSession, source: str, out_dir: str, files
 
 
 def stream_extract_spell_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "stream_extract_spell_records", scope=_scope(tables_dir))
+    out_dir = stream_output(spark, tables_dir, "stream_extract_spell_records", out_dir)
     extract_records_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
     return read_batches(spark, f"{out_dir}/records", schemas.FETCH_RECORD)
 
@@ -126,14 +153,13 @@ def dedup_fetch_stream(spark: SparkSession, source: str, out_dir: str, files_per
 
 
 def stream_dedup_fetches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "stream_dedup_fetches", scope=_scope(tables_dir))
+    out_dir = stream_output(spark, tables_dir, "stream_dedup_fetches", out_dir)
     dedup_fetch_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
     return spark.read.schema(schemas.SPELL_FETCHES).parquet(f"{out_dir}/fetches")
 
 
-# Window counts are kept as per-batch partial counts, each with the UTC day
-# of its window (files are sorted by it, so a filter on the day skips data by
-# parquet statistics); a window's count is the sum of its partials.
+# Window counts are kept as per-batch partial counts; a window's count is the
+# sum of its partials.
 PARTIAL_COUNTS = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -142,15 +168,6 @@ PARTIAL_COUNTS = T.StructType(
         T.StructField("fetches", T.LongType()),
     ]
 )
-# One row per micro-batch: the latest window end seen so far and the cutoff
-# (that end minus LATENESS) up to which windows can no longer change.
-PROGRESS = T.StructType(
-    [T.StructField("latest_end", T.TimestampType()), T.StructField("cutoff", T.TimestampType())]
-)
-
-
-def _utc_date(ts):
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
 def window_counts_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None, on_batch=None):
@@ -166,21 +183,13 @@ def window_counts_stream(spark: SparkSession, source: str, out_dir: str, files_p
         counts = batch.groupBy("w", "http_status").agg(F.count(F.lit(1)).alias("fetches")).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "http_status", "fetches"
         )
-        dated = counts.withColumn("day", _utc_date(F.col("window_start")))
-        folder = write_batch(spark, dated.sortWithinPartitions("day"), partials_path, batch_id)
+        folder = write_batch(spark, counts, partials_path, batch_id)
         if on_batch is not None:
-            on_batch(batch_id, spark.read.schema(PARTIALS_BY_DAY).parquet(folder))
+            on_batch(batch_id, spark.read.schema(PARTIAL_COUNTS).parquet(folder))
 
     return _run(windowed.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
 
 
-PARTIALS_BY_DAY = T.StructType(PARTIAL_COUNTS.fields + [T.StructField("day", T.DateType())])
-
-
-def _partials(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/partials", PARTIALS_BY_DAY)
-
-
 def _sum_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("window_start", "window_end", "http_status").agg(
         F.sum("fetches").cast("bigint").alias("fetches")
@@ -189,11 +198,11 @@ def _sum_partials(partials: DataFrame) -> DataFrame:
 
 def window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Distinct fetches per hour window and status over everything the stream has seen."""
-    return _sum_partials(_partials(spark, out_dir))
+    return _sum_partials(read_batches(spark, f"{out_dir}/partials", PARTIAL_COUNTS))
 
 
 def stream_fetch_status_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "stream_fetch_status_windows", scope=_scope(tables_dir))
+    out_dir = stream_output(spark, tables_dir, "stream_fetch_status_windows", out_dir)
     window_counts_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
     return window_counts(spark, out_dir)
 
@@ -220,77 +229,52 @@ def _alerts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _closing_alerts(spark: SparkSession, out_dir: str, lower, upper) -> DataFrame:
-    """Alerts of the windows ending in ``(lower, upper]`` (either bound may be None).
-
-    The day filter lets parquet statistics skip the partials of other days.
-    """
-    partials = _partials(spark, out_dir)
-    if lower is not None:
-        partials = partials.where(
-            (F.col("day") >= F.to_date(F.lit(lower) - F.expr("INTERVAL 1 DAY")))
-            & (F.col("window_end") > F.lit(lower))
-        )
-    if upper is not None:
-        partials = partials.where((F.col("day") <= F.to_date(F.lit(upper))) & (F.col("window_end") <= F.lit(upper)))
-    return _alerts(_sum_partials(partials))
-
-
-def _progress(spark: SparkSession, out_dir: str, before_batch: int | None = None):
-    """(latest_end, cutoff) recorded by the last batch before ``before_batch``."""
-    folders = committed_batches(spark, f"{out_dir}/progress", before=before_batch)
-    if not folders:
-        return None, None
-    row = spark.read.schema(PROGRESS).parquet(folders[max(folders)]).first()
-    return (row["latest_end"], row["cutoff"]) if row else (None, None)
-
-
 def emit_final_alerts(spark: SparkSession, out_dir: str, batch_id: int, counts: DataFrame) -> None:
     """After micro-batch ``batch_id``, alert on the windows that have just become final.
 
     A window is final once the latest window end seen is ``LATENESS`` past its
-    own end.  The cutoff reached after each batch is recorded in
-    ``out_dir/progress``; this batch alerts on the windows ending between the
-    previous cutoff and the new one and writes them as its own folder under
-    ``out_dir/alerts``, so every alert is sent once; a replayed batch writes
-    the same alerts again under the same batch id, and readers take one.
+    own end.  The counts of windows that are not final go from batch to batch
+    in ``out_dir/open``.  A replayed batch writes the same alerts under the same
+    batch id, and readers take one.
     """
-    prev_latest, prev_cutoff = _progress(spark, out_dir, before_batch=batch_id)
-    batch_latest = counts.agg(F.max("window_end").alias("t")).first()["t"]
-    latest = max([t for t in (prev_latest, batch_latest) if t is not None], default=None)
-    if latest is None:
-        return
-    cutoff = spark.range(1).select(
-        (F.lit(latest) - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")).alias("c")
-    ).first()["c"]
-    write_batch(spark, spark.createDataFrame([(latest, cutoff)], PROGRESS), f"{out_dir}/progress", batch_id)
-    if prev_cutoff is None or cutoff > prev_cutoff:
-        write_batch(spark, _closing_alerts(spark, out_dir, prev_cutoff, cutoff), f"{out_dir}/alerts", batch_id)
+    if batch_id > 0:
+        before = committed_batch(spark, f"{out_dir}/open", batch_id - 1)
+        if before is None:
+            raise FileNotFoundError(f"no open windows of batch {batch_id - 1} under {out_dir}")
+        counts = _sum_partials(counts.unionByName(spark.read.schema(PARTIAL_COUNTS).parquet(before)))
+    latest = F.lit(counts.agg(F.max("window_end")).first()[0]).cast("timestamp")
+    final = F.col("window_end") <= latest - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
+    closed = _alerts(counts.where(final)).join(_sent_at_end(spark, out_dir), "window_start", "left_anti")
+    write_batch(spark, closed, f"{out_dir}/alerts", batch_id)
+    write_batch(spark, counts.where(~final), f"{out_dir}/open", batch_id)
+
+
+def _sent_at_end(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, f"{out_dir}/alerts_at_end", ALERTS)
 
 
 def flush_alerts_at_end(spark: SparkSession, out_dir: str) -> None:
-    """Once the input has ended for good, alert on the windows still open.
+    """At the end of the input, alert on the windows still open.
 
-    Commits a version of ``out_dir/alerts_at_end``; run it only when no
-    further fetch results will arrive, since a window flushed here is not
-    re-checked.
+    Each call adds a folder to ``out_dir/alerts_at_end``.  If more fetch results
+    arrive later, the windows alerted here are not alerted again.
     """
-    _, cutoff = _progress(spark, out_dir)
-    commit_version(spark, _closing_alerts(spark, out_dir, cutoff, None), f"{out_dir}/alerts_at_end")
+    last = max(committed_batches(spark, f"{out_dir}/open"), default=None)
+    if last is None:
+        return
+    still_open = spark.read.schema(PARTIAL_COUNTS).parquet(committed_batch(spark, f"{out_dir}/open", last))
+    new = _alerts(still_open).join(_sent_at_end(spark, out_dir), "window_start", "left_anti")
+    number = max(committed_batches(spark, f"{out_dir}/alerts_at_end"), default=-1) + 1
+    write_batch(spark, new, f"{out_dir}/alerts_at_end", number)
 
 
 def sent_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    streamed = read_batches(spark, f"{out_dir}/alerts", ALERTS)
-    try:
-        at_end = read_current(spark, f"{out_dir}/alerts_at_end", ALERTS)
-    except FileNotFoundError:
-        return streamed
-    return streamed.unionByName(at_end)
+    return read_batches(spark, f"{out_dir}/alerts", ALERTS).unionByName(_sent_at_end(spark, out_dir))
 
 
 def stream_throttle_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alerts for hours where most fetches got 503, over the whole fetch table."""
-    out_dir = out_dir or output_path(spark, "stream_throttle_alerts", scope=_scope(tables_dir))
+    out_dir = stream_output(spark, tables_dir, "stream_throttle_alerts", out_dir)
     window_counts_stream(
         spark,
         stream_path(tables_dir, "spell_fetches"),
@@ -301,31 +285,32 @@ def stream_throttle_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
     return sent_alerts(spark, out_dir)
 
 
+def _latest_records(records: DataFrame) -> DataFrame:
+    values = [c for c in schemas.LATEST_RECORD.fieldNames() if c != "spell_id"]
+    return latest_by(records, "spell_id", ["fetched_at", "fetch_id"], values)
+
+
 def latest_records_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
-    """Upsert each page's latest ok record into the keyed table ``out_dir/table``."""
-    fetches = deduplicated(read_fetch_stream(spark, source, files_per_trigger))
+    """Append each batch's latest ok record per page to ``out_dir/candidates``."""
+    fetches = read_fetch_stream(spark, source, files_per_trigger)
     parsed = _parsed_records(fetches, ["fetch_id", "spell_id", "fetched_at"])
-    table = f"{out_dir}/table"
-    values = [c for c in schemas.LATEST_RECORD.fieldNames() if c != "spell_id"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where((F.col("status") == STATUS_OK) & F.col("spell_id").isNotNull()).select(
-            *schemas.LATEST_RECORD.fieldNames()
-        )
-        try:
-            current = read_current(spark, table, schemas.LATEST_RECORD)
-        except FileNotFoundError:
-            current = spark.createDataFrame([], schemas.LATEST_RECORD)
-        merged = latest_by(current.unionByName(ok), "spell_id", ["fetched_at", "fetch_id"], values)
-        commit_version(spark, merged, table)
+        ok = batch.where((F.col("status") == STATUS_OK) & F.col("spell_id").isNotNull())
+        write_batch(spark, _latest_records(ok), f"{out_dir}/candidates", batch_id)
 
     return _run(parsed.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
 
 
+def latest_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each page's latest record over everything the stream has seen."""
+    return _latest_records(read_batches(spark, f"{out_dir}/candidates", schemas.LATEST_RECORD))
+
+
 def stream_latest_record_per_spell(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "stream_latest_record_per_spell", scope=_scope(tables_dir))
+    out_dir = stream_output(spark, tables_dir, "stream_latest_record_per_spell", out_dir)
     latest_records_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
-    return read_current(spark, f"{out_dir}/table", schemas.LATEST_RECORD)
+    return latest_records(spark, out_dir)
 
 
 FIRST_SUCCESS = T.StructType(
@@ -333,28 +318,27 @@ FIRST_SUCCESS = T.StructType(
 )
 
 
+def _first_success(successes: DataFrame) -> DataFrame:
+    return successes.groupBy("spell_id").agg(F.min("first_success").alias("first_success"))
+
+
 def crawl_progress_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
-    """Keep each page's first successful extraction time in ``out_dir/first`` (earliest wins)."""
-    fetches = deduplicated(read_fetch_stream(spark, source, files_per_trigger)).where(
-        F.col("spell_id").isNotNull()
-    )
+    """Append each batch's first successful extraction time per page to ``out_dir/candidates``."""
+    fetches = read_fetch_stream(spark, source, files_per_trigger).where(F.col("spell_id").isNotNull())
     parsed = _parsed_records(fetches, ["spell_id", "fetched_at"])
-    table = f"{out_dir}/first"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where(F.col("status") == STATUS_OK).select(
-            "spell_id", F.col("fetched_at").alias("first_success")
-        )
-        try:
-            current = read_current(spark, table, FIRST_SUCCESS)
-        except FileNotFoundError:
-            current = spark.createDataFrame([], FIRST_SUCCESS)
-        merged = current.unionByName(ok).groupBy("spell_id").agg(F.min("first_success").alias("first_success"))
-        commit_version(spark, merged, table)
+        ok = batch.where(F.col("status") == STATUS_OK).withColumnRenamed("fetched_at", "first_success")
+        write_batch(spark, _first_success(ok), f"{out_dir}/candidates", batch_id)
 
     return _run(parsed.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
 
 
+def first_successes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each page's first success over everything the stream has seen."""
+    return _first_success(read_batches(spark, f"{out_dir}/candidates", FIRST_SUCCESS))
+
+
 def progress_by_day(first: DataFrame) -> DataFrame:
     """New and cumulative pages per UTC day of first success (one row per day: small)."""
     from pyspark.sql import Window
@@ -366,6 +350,31 @@ def progress_by_day(first: DataFrame) -> DataFrame:
 
 
 def stream_crawl_progress(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "stream_crawl_progress", scope=_scope(tables_dir))
+    out_dir = stream_output(spark, tables_dir, "stream_crawl_progress", out_dir)
     crawl_progress_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
-    return progress_by_day(read_current(spark, f"{out_dir}/first", FIRST_SUCCESS))
+    return progress_by_day(first_successes(spark, out_dir))
+
+
+OUTCOME = T.StructType([schemas.SPELL_FETCHES[c] for c in ("fetch_id", "spell_id", "fetched_at", "http_status")])
+
+
+def fetch_outcomes_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
+    """Append the outcome of each fetch, without its page, to ``out_dir/outcomes``."""
+    outcomes = read_fetch_stream(spark, source, files_per_trigger).select(*OUTCOME.fieldNames())
+    writer = outcomes.writeStream.format("parquet").option("path", f"{out_dir}/outcomes").outputMode("append")
+    return _run(writer, f"{out_dir}/_checkpoint")
+
+
+def refetch_queue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Pages tried but never fetched, as of the last finished batch.
+
+    Repeated deliveries are removed here, so they count once however late they come.
+    """
+    return never_fetched(distinct_on(spark.read.schema(OUTCOME).parquet(f"{out_dir}/outcomes"), "fetch_id"))
+
+
+def stream_refetch_queue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The queue of pages to fetch again, kept current while fetch results arrive."""
+    out_dir = stream_output(spark, tables_dir, "stream_refetch_queue", out_dir)
+    fetch_outcomes_stream(spark, stream_path(tables_dir, "spell_fetches"), out_dir)
+    return refetch_queue(spark, out_dir)

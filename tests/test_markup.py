@@ -1,5 +1,7 @@
 """The HTML tree builder and the spell page rules, on small hand-written pages."""
 
+from pages import spell_page
+
 from grimoire.functions.markup import compile_selector, parse, select_text
 from grimoire.functions.spellpage import FIELDS, read_spell_page
 
@@ -84,7 +86,9 @@ def test_next_node_not_text_gives_empty():
 
 
 def test_block_tags_close_paragraph_and_void_elements():
-    root = parse("<p>a<div>b</div>c<br>d</p>")
+    (page,) = parse("<p>a<div>b</div>c<br>d</p>").children
+    (root,) = page.children
+    assert (page.tag, root.tag) == ("html", "body")
     tags = [c.tag for c in root.children if not isinstance(c, str)]
     assert tags[:2] == ["p", "div"]
 
@@ -95,3 +99,19 @@ def test_select_text_descendant_and_dedup():
     assert select_text(html, "span") == "xy"
     assert select_text(None, ".A") == ""
     assert compile_selector("article h1")[0][0] == "article"
+
+
+def test_classes_of_the_outer_elements_count():
+    assert select_text('<html class="a"><body class="SpellDiv"><p class="SPDet">x</p></body></html>', ".a .SpellDiv .SPDet") == "x"
+    page = read_spell_page(spell_page("Fire", " wizard 1", " V").replace("<body><div class=\"SpellDiv\">", "<body class=SpellDiv><div>"))
+    assert page[:2] == ("ok", "Fire")
+
+
+def test_ampersands_in_links():
+    written = "?id=1&copy=2&amp;x=3&copyx&copy;&lt&notit;"
+    page = read_spell_page(spell_page("Fire", " wizard 1", " V", links=(written,)))
+    assert page[-1] == ["?id=1&copy=2&x=3&copyx\u00a9<&notit;"]
+
+
+def test_name_in_a_nested_element():
+    assert read_spell_page(spell_page("<i>Fire</i> x", " wizard 1", " V"))[1] == "Fire"

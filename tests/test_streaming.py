@@ -90,19 +90,56 @@ def test_latest_and_progress_streams(spark, scratch_dir, tables):
     source = f"{scratch_dir}/source"
     stage_files(source, batches)
     jobs.latest_records_stream(spark, source, f"{scratch_dir}/latest")
-    got = jobs.read_current(spark, f"{scratch_dir}/latest/table", jobs.schemas.LATEST_RECORD)
+    got = jobs.latest_records(spark, f"{scratch_dir}/latest")
     want = crawl.latest_records(spark, tables_dir)
     cols = ["spell_id", "fetch_id", "fetched_at"] + COLS[2:]
     assert bag(got, cols) == bag(want, cols)
     assert {r.spell_id: r.fetch_id for r in got.collect()}[1] == 8  # the later fetch wins
 
     jobs.crawl_progress_stream(spark, source, f"{scratch_dir}/progress")
-    first = jobs.read_current(spark, f"{scratch_dir}/progress/first", jobs.FIRST_SUCCESS)
+    first = jobs.first_successes(spark, f"{scratch_dir}/progress")
     progress = jobs.progress_by_day(first).orderBy("day").collect()
     assert [r.total_pages for r in progress][-1] == 4  # pages 1, 2, 3 and 6 have ok fetches
     assert sum(r.new_pages for r in progress) == 4
 
 
+def test_alerts_are_sent_once_when_more_arrives_after_the_end(spark, scratch_dir):
+    from pages import fetch
+
+    source, out = f"{scratch_dir}/source", f"{scratch_dir}/out"
+
+    def alert(batch_id, counts):
+        jobs.emit_final_alerts(spark, out, batch_id, counts)
+
+    throttled = [fetch(i, i, 0, 503, None) for i in range(12)]
+    for i, rows in enumerate([throttled, [fetch(90, 90, 24 * 9, 404, None)], [fetch(91, 91, 24 * 10, 404, None)]]):
+        stage_files(source, [rows], start=i)
+        jobs.window_counts_stream(spark, source, out, on_batch=alert)
+        jobs.flush_alerts_at_end(spark, out)
+        assert [r.fetches for r in jobs.sent_alerts(spark, out).collect()] == [12]
+
+
+def test_refetch_queue_stream_matches_batch(spark, scratch_dir, tables):
+    tables_dir, batches = tables
+    source, out = f"{scratch_dir}/source", f"{scratch_dir}/out"
+    want = crawl.refetch_queue(spark, tables_dir)
+    for order in (batches, batches[::-1]):
+        stage_files(f"{source}{id(order)}", order)
+        jobs.fetch_outcomes_stream(spark, f"{source}{id(order)}", f"{out}{id(order)}", files_per_trigger=1)
+        assert bag(jobs.refetch_queue(spark, f"{out}{id(order)}"), want.columns) == bag(want, want.columns)
+    assert want.count() > 0
+
+
+def test_replaced_file_starts_a_new_output(spark, scratch_dir):
+    from pages import fetch
+
+    tables_dir = f"{scratch_dir}/tables"
+    os.makedirs(tables_dir)
+    for n in (1, 5, 5):
+        pq.write_table(arrow_table([fetch(i, i, i, 404, None) for i in range(n)]), f"{tables_dir}/spell_fetches.parquet")
+        assert jobs.stream_dedup_fetches(spark, tables_dir).count() == n
+
+
 def test_spell_name_changes(spark, scratch_dir):
     from pages import fetch, spell_page
 

@@ -62,3 +62,8 @@ def test_progress(spark, tables_dir, scratch_dir):
     assert bag(got) == bag(jobs.progress_by_day(first))
     rows = got.orderBy("day").collect()
     assert rows[-1].total_pages == first.count()
+
+
+def test_refetch_queue(spark, tables_dir, scratch_dir):
+    got = jobs.stream_refetch_queue(spark, tables_dir, out_dir=f"{scratch_dir}/r")
+    assert bag(got) == bag(crawl.refetch_queue(spark, tables_dir)) and got.count() > 0

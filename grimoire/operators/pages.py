@@ -37,6 +37,8 @@ PAGE_FIELDS = T.StructType(
     ]
 )
 assert tuple(f.name for f in PAGE_FIELDS.fields) == FIELDS
+# What a typed record is made from.
+RECORD_SOURCES = ("status", "name", "level_text", "components_text", "details_text", "description")
 
 
 def _arrow_type(spark_type, string_type):
@@ -60,7 +62,7 @@ def _slices(batches):
             yield batch.slice(offset, PAGES_PER_SLICE)
 
 
-def _parse_batches(html_col: str, keep: list[str]):
+def _parse_batches(html_col: str, keep: list[str], wanted: tuple[str, ...]):
     def run(batches):
         for batch in _slices(batches):
             html = batch.column(html_col)
@@ -68,18 +70,17 @@ def _parse_batches(html_col: str, keep: list[str]):
             rows = [read_spell_page(h) for h in html.to_pylist()]
             arrays = [batch.column(k) for k in keep]
             names = list(keep)
-            for i, field in enumerate(PAGE_FIELDS.fields):
-                arrays.append(
-                    pa.array([r[i] for r in rows], type=_arrow_type(field.dataType, string_type))
-                )
-                names.append(field.name)
+            for name in wanted:
+                i, kind = FIELDS.index(name), _arrow_type(PAGE_FIELDS[name].dataType, string_type)
+                arrays.append(pa.array([r[i] for r in rows], type=kind))
+                names.append(name)
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return run
 
 
-def parse_spell_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Replace ``html_col`` by the raw page fields of ``PAGE_FIELDS``.
+def parse_spell_pages(pages: DataFrame, html_col: str = "html", wanted: tuple[str, ...] = FIELDS) -> DataFrame:
+    """Replace ``html_col`` by the ``wanted`` ones of the raw page fields of ``PAGE_FIELDS``.
 
     ``status`` is ``empty`` (NULL html, or the headings inside the spell block
     hold no text), ``malformed`` (a heading without an element child, or fewer
@@ -87,13 +88,13 @@ def parse_spell_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """
     keep = [c for c in pages.columns if c != html_col]
     schema = T.StructType(
-        [f for f in pages.schema.fields if f.name != html_col] + PAGE_FIELDS.fields
+        [f for f in pages.schema.fields if f.name != html_col] + [PAGE_FIELDS[name] for name in wanted]
     )
-    return pages.mapInArrow(_parse_batches(html_col, keep), schema)
+    return pages.mapInArrow(_parse_batches(html_col, keep, wanted), schema)
 
 
 def typed_record(page: DataFrame) -> DataFrame:
-    """Add the six typed record fields to parsed pages (native expressions)."""
+    """Add the typed record fields to pages parsed for ``RECORD_SOURCES`` (native expressions)."""
     return (
         page.withColumn("is_wizard", fields.class_flag("level_text"))
         .withColumn("level", fields.class_level("level_text"))

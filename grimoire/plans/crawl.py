@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.spellpage import STATUS_OK
+from ..functions.spellpage import FIELDS, STATUS_OK
 from ..operators import finder
 from ..operators.dedup import distinct_on, latest_by
-from ..operators.pages import parse_spell_pages, select_page_text, typed_record
+from ..operators.pages import RECORD_SOURCES, parse_spell_pages, select_page_text, typed_record
 from ..session import output_path
 from ..sources import tables
 from ..sources.frontier import url_frontier as expand_ranges
@@ -37,33 +37,34 @@ LATEST_COLUMNS = ["spell_id", "fetch_id", "fetched_at"] + schemas.RECORD_FIELDS
 
 # -- shared building blocks ---------------------------------------------------
 
-def parsed_fetches(spark: SparkSession, tables_dir: str, columns=("fetch_id", "spell_id")) -> DataFrame:
-    """Status-200 fetches, parsed, with ``columns`` passed through (copies kept)."""
+def parsed_fetches(
+    spark: SparkSession, tables_dir: str, columns=("fetch_id", "spell_id"), wanted: tuple[str, ...] = FIELDS
+) -> DataFrame:
+    """Status-200 fetches, parsed for the ``wanted`` fields, with ``columns`` passed through (copies kept)."""
     fetches = tables.spell_fetches(spark, tables_dir)
     pages = fetches.where(F.col("http_status") == 200).select(*columns, "html")
-    return parse_spell_pages(pages)
+    return parse_spell_pages(pages, wanted=wanted)
 
 
 def fetch_records(spark: SparkSession, tables_dir: str, columns=("fetch_id", "spell_id")) -> DataFrame:
     """Typed records of all status-200 fetches with their page status (copies kept)."""
-    return typed_record(parsed_fetches(spark, tables_dir, columns))
+    return typed_record(parsed_fetches(spark, tables_dir, columns, RECORD_SOURCES))
 
 
 def ok_records(spark, tables_dir, columns=("fetch_id", "spell_id")) -> DataFrame:
     return fetch_records(spark, tables_dir, columns).where(F.col("status") == STATUS_OK)
 
 
-def latest_ok_pages(spark: SparkSession, tables_dir: str, values: list[str]) -> DataFrame:
-    """Per spell_id, ``values`` of its latest ok status-200 fetch (by fetched_at, then fetch_id)."""
-    candidates = ok_records(spark, tables_dir, ("fetch_id", "spell_id", "fetched_at")).where(
-        F.col("spell_id").isNotNull()
-    )
-    return latest_by(candidates, "spell_id", ["fetched_at", "fetch_id"], values)
+def latest_per_page(pages: DataFrame, values: list[str]) -> DataFrame:
+    """Per spell_id, ``values`` of its latest ok fetch (by fetched_at, then fetch_id)."""
+    ok = pages.where((F.col("status") == STATUS_OK) & F.col("spell_id").isNotNull())
+    return latest_by(ok, "spell_id", ["fetched_at", "fetch_id"], values)
 
 
-def latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current record of every page: see ``extract_latest_spell_records``."""
-    return latest_ok_pages(spark, tables_dir, LATEST_COLUMNS[1:])
+def latest_records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The current record of every page, whole or with just the ``columns`` asked for."""
+    records = fetch_records(spark, tables_dir, ("fetch_id", "spell_id", "fetched_at"))
+    return latest_per_page(records, columns or LATEST_COLUMNS[1:])
 
 
 def distinct_fetches(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -83,7 +84,7 @@ def page_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         "http_status",
         F.when(F.col("http_status") == 200, F.col("html")).alias("html"),
     )
-    parsed = parse_spell_pages(fetches)
+    parsed = parse_spell_pages(fetches, wanted=("status",))
     status = F.when(
         F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit(STATUS_FAILED)
     ).otherwise(F.col("status"))
@@ -148,7 +149,8 @@ def extraction_layout_check(spark: SparkSession, tables_dir: str, out_dir: str |
     quarantine report.
     """
     out_dir = out_dir or output_path(spark, "extraction_layout_check", scope=tables_dir)
-    pages = parsed_fetches(spark, tables_dir).where(F.col("status") == STATUS_OK)
+    labels = parsed_fetches(spark, tables_dir, wanted=("status", "label_1", "label_3"))
+    pages = labels.where(F.col("status") == STATUS_OK)
     flagged = pages.where(
         (F.col("label_1") != EXPECTED_LABEL_1) | (F.col("label_3") != EXPECTED_LABEL_3)
     ).select("fetch_id", "spell_id", "label_1", "label_3")
@@ -158,7 +160,7 @@ def extraction_layout_check(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def mythic_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ok pages with two or more headings in the spell block, and the extra heading texts."""
-    pages = parsed_fetches(spark, tables_dir).where(
+    pages = parsed_fetches(spark, tables_dir, wanted=("status", "headings")).where(
         (F.col("status") == STATUS_OK) & (F.size("headings") >= 2)
     )
     out = pages.select(
@@ -181,7 +183,8 @@ def crawl_to_spell_names(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def page_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjacency lists from the links inside the description of each page's current fetch."""
-    latest = latest_ok_pages(spark, tables_dir, ["fetch_id", "links"])
+    pages = parsed_fetches(spark, tables_dir, ("fetch_id", "spell_id", "fetched_at"), ("status", "links"))
+    latest = latest_per_page(pages, ["links"])
     return latest.select(
         F.concat(F.lit(SPELL_PAGE_URL), F.col("spell_id").cast("string")).alias("name"),
         F.col("links").alias("adjlist"),
@@ -331,7 +334,7 @@ def page_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     fetches = tables.spell_fetches(spark, tables_dir).where(F.col("spell_id").isNotNull()).select(
         "spell_id", "http_status", F.when(F.col("http_status") == 200, F.col("html")).alias("html")
     )
-    parsed = parse_spell_pages(fetches)
+    parsed = parse_spell_pages(fetches, wanted=("status",))
     per_page = parsed.groupBy("spell_id").agg(
         F.max((F.col("status") == STATUS_OK) & (F.col("http_status") == 200)).alias("any_ok"),
         F.max(F.col("http_status") == 200).alias("any_200"),
@@ -451,7 +454,7 @@ def spell_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- single page fields, one row per distinct status-200 fetch -------------------------
 
 def _page_fields(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    return distinct_on(parsed_fetches(spark, tables_dir).select("fetch_id", *columns), "fetch_id")
+    return distinct_on(parsed_fetches(spark, tables_dir, ("fetch_id",), tuple(columns)), "fetch_id")
 
 
 def html_first_heading(spark: SparkSession, tables_dir: str) -> DataFrame:

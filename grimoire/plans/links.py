@@ -179,7 +179,7 @@ def top_ranked_pages(spark: SparkSession, tables_dir: str, n: int = 100) -> Data
 def top_ranked_spells(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Current wizard records ordered by the rank of their page; the top ``n``."""
     ranks = pagerank(spark, tables_dir)
-    records = crawl.latest_records(spark, tables_dir).where(F.col("is_wizard")).select(
+    records = crawl.latest_records(spark, tables_dir, ["name", "is_wizard", "level"]).where(F.col("is_wizard")).select(
         "spell_id", "name", "level",
         F.concat(F.lit(crawl.SPELL_PAGE_URL), F.col("spell_id").cast("string")).alias("page"),
     )

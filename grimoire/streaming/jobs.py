@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.spellpage import STATUS_OK
 from ..operators.dedup import distinct_on, latest_by
-from ..operators.pages import parse_spell_pages, typed_record
+from ..operators.pages import RECORD_SOURCES, parse_spell_pages, typed_record
 from ..plans.crawl import never_fetched
 from ..session import output_path
 from ..sources.tables import stream_path
@@ -106,7 +106,7 @@ def deduplicated(fetches: DataFrame) -> DataFrame:
 
 def _parsed_records(fetches: DataFrame, columns) -> DataFrame:
     pages = fetches.where(F.col("http_status") == 200).select(*columns, "html")
-    return typed_record(parse_spell_pages(pages))
+    return typed_record(parse_spell_pages(pages, wanted=RECORD_SOURCES))
 
 
 def _run(writer, checkpoint: str):

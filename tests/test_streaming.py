@@ -168,3 +168,17 @@ def test_page_field_views(spark, scratch_dir, tables):
     desc = {r.fetch_id: r.description for r in crawl.html_description(spark, tables_dir).collect()}
     assert desc[8] == "Text. New paragraph." and desc[4] == "Text.More."
     assert len(names) == len(texts) == len(desc) == 7  # fetches 1, 3, 4, 5, 6, 8 and 10
+
+
+def test_page_status_takes_only_the_status_from_the_parser(spark, tables):
+    plan = crawl.page_status(spark, tables[0])._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "description" not in plan and "headings" not in plan
+
+
+def test_mythic_pages_and_links(spark, tables):
+    tables_dir, _ = tables
+    (mythic,) = crawl.mythic_pages(spark, tables_dir).collect()
+    assert tuple(mythic) == (4, 2, 2, ["Mythic Ice"])
+    links = {r.name.rsplit("=")[-1]: r.adjlist for r in crawl.page_link_graph(spark, tables_dir).collect()}
+    assert links == {"1": [], "2": [], "3": ["https://spelldb.example.net/spells/view?id=1"], "6": []}
+    assert crawl.extraction_layout_check(spark, tables_dir).count() == 0

@@ -74,10 +74,10 @@ def approx_top_linked_targets(spark: SparkSession, tables_dir: str, share: float
     Counts are combined map-side, so the shuffle carries at most one row per
     target and map task; the counts are exact, which is within any error bound.
     """
-    e = links._elements(links._graph(spark, tables_dir))
-    counts = e.groupBy(F.col("dst").alias("name")).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    total_links = total.first()["total"] or 0
+    graph = links._graph(spark, tables_dir)
+    # The lists' lengths give the total without a shuffle.
+    total_links = graph.agg(F.sum(F.array_size(F.array_compact("adjlist")))).first()[0] or 0
+    counts = links._elements(graph).groupBy(F.col("dst").alias("name")).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= F.lit(share * total_links)).select(
         "name", F.col("n").cast("double").alias("est_in_links")
     )

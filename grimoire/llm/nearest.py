@@ -2,7 +2,9 @@
 
 Vectors are dealt into lists around centroids; a vector near a boundary stands
 in several.  A query visits only the lists whose centroids are nearly as close
-as its closest one, and scores every vector there exactly.
+as its closest one, and scores every vector there exactly.  A sample of queries is
+first compared with all vectors; if they would miss too many of their neighbours,
+all queries visit as many lists as it takes.
 
 One more coordinate gives all vectors the same length, so that the largest inner
 product becomes the smallest distance.  Centroids come from a bounded sample,
@@ -12,8 +14,9 @@ balanced.  Tasks search them through a graph of neighbouring centroids.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +29,16 @@ from .staging import stored
 #: Vectors that the centroids are made from, at most, and how many of the table a list is made for.
 SAMPLE = 50_000
 LIST_SIZE = 500
-#: Lists visited and joined: those at most this many times as far as the nearest.
+#: Lists visited at least, and lists joined: those at most this many times as far as the nearest.
 VISIT = 1.1
 REPLICATE = 1.01
 COPIES = 2
 NEIGHBOURS = 16
-#: Lists that a query can visit, and centroids whose neighbours are looked at together.
-BEAM = 96
+#: Centroids whose neighbours are looked at together.
 EXPAND = 8
+#: Share of the true neighbours that queries have to find, and queries on which it is measured.
+RECALL = 0.95
+MEASURED = 256
 #: Vectors that a task places at once.
 BATCH = 256
 #: Neighbouring lists that one task searches together, and rows of theirs, and queries to them, that it compares.
@@ -74,6 +79,22 @@ class Lists:
                 return found, far[rows, order]
             best, at = found, (at + EXPAND) % beam if still else 0
 
+    def ordered(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All centroids for each vector and their distances, nearest first."""
+        squares = (self.centroids**2).sum(axis=1) + (vectors**2).sum(axis=1)[:, None]
+        far = np.sqrt(np.maximum(squares - 2 * vectors @ self.centroids.T, 0))
+        order = np.argsort(far, axis=1, kind="stable")
+        return order, np.take_along_axis(far, order, axis=1)
+
+    def visited(self, queries: np.ndarray, ratio: float, held: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """All lists for each query, nearest first, and whether it visits them.
+
+        Those are the lists at most `ratio` times as far as the nearest, and further ones until it meets `least` rows.
+        Queries are brought to the table's length, which does not change their order.
+        """
+        near, far = self.ordered(extended(queries * (self.length / np.sqrt((queries**2).sum(axis=1, keepdims=True))), self.length))
+        return near, (far <= far[:, :1] * ratio + 1e-6 * self.length) | (np.cumsum(held[near], axis=1) - held[near] < least)
+
 
 def halves(vectors: np.ndarray, parts: int) -> list[np.ndarray]:
     """Centroids of `parts` equal parts, cut at the median along the direction of widest spread."""
@@ -106,32 +127,61 @@ def build_lists(vectors: DataFrame, sample: int, list_size: int) -> Lists | None
     return Lists(centroids, np.argsort(apart, axis=1, kind="stable")[:, : NEIGHBOURS + 1], length)
 
 
-def in_lists(rows: DataFrame, lists: Lists, ratio: float, copies: int | None = None, held: np.ndarray | None = None, least: int = 0) -> DataFrame:
-    """A row (list, id, vector) for each list whose centroid is at most `ratio` times as far as the nearest.
+def in_lists(rows: DataFrame, place: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """A row (list, id, vector) for each list that `place` marks for a vector; it gives lists and marks, a row for each vector."""
 
-    `copies` bounds the lists that a vector stands in; the nearest is always among them.
-    Queries come with the number of rows that each list has, `held`, and visit further lists until they
-    meet `least` rows.  They are brought to the table's length, which does not change their order.
-    """
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
-                points = matrix(part.column("vector"))
-                if held is not None:
-                    points *= lists.length / np.sqrt((points**2).sum(axis=1, keepdims=True))
-                near, far = lists.nearest(extended(points, lists.length), 4 * copies if copies else BEAM)
-                close = far <= far[:, :1] * ratio + 1e-6 * lists.length
-                if held is not None:
-                    close |= np.cumsum(held[near], axis=1) - held[near] < least
-                row, column = np.nonzero(close[:, :copies])
+                near, marked = place(matrix(part.column("vector")))
+                row, column = np.nonzero(marked)
                 taken = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(near[row, column].astype(np.int32)), taken.column("id"), taken.column("vector")], ["list", "id", "vector"]
                 )
 
-    return rows.mapInArrow(place, T.StructType([T.StructField("list", T.IntegerType()), *rows.schema]))
+    return rows.mapInArrow(placed, T.StructType([T.StructField("list", T.IntegerType()), *rows.schema]))
+
+
+def joined(lists: Lists, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that vectors of the table stand in: the nearest, and others that are nearly as close."""
+    near, far = lists.nearest(extended(vectors, lists.length), 4 * COPIES)
+    return near[:, :COPIES], (far <= far[:, :1] * REPLICATE + 1e-6 * lists.length)[:, :COPIES]
+
+
+def lists_needed(rows: DataFrame, asked: DataFrame, k: int, visited: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> int:
+    """How many of its nearest lists a query has to visit, besides those `visited`, to find the share RECALL of its neighbours.
+
+    The true neighbours of a sample of queries come from all `rows` (list, id, vector).
+    """
+    sample = asked.orderBy(F.xxhash64("id"), "id").limit(MEASURED).toArrow()
+    if not sample.num_rows:
+        return 0
+    queries, own = matrix(sample.column("vector")), sample.column("id").to_numpy()[:, None]
+    near, marked = visited(queries)
+    # By query and list: how many lists have to be visited to reach it, 0 if it is visited anyway.
+    needed = np.empty(near.shape, np.int32)
+    np.put_along_axis(needed, near, np.where(marked, 0, np.arange(1, near.shape[1] + 1)).astype(np.int32), axis=1)
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [np.empty((len(own), 0)), np.empty((len(own), 0), np.int64), np.empty((len(own), 0), np.int32)]
+        for batch in batches:
+            ids = np.broadcast_to(batch.column("id").to_numpy(), (len(own), batch.num_rows))
+            scores = np.where(ids == own, -np.inf, queries @ matrix(batch.column("vector")).T)
+            both = [np.concatenate(c, axis=1) for c in zip(best, (scores, ids, needed[:, batch.column("list").to_numpy()]), strict=True)]
+            # A vector can come once from each of its lists.
+            top = np.argpartition(-both[0], min(COPIES * k, both[0].shape[1]) - 1, axis=1)[:, : COPIES * k]
+            best = [np.take_along_axis(c, top, axis=1) for c in both]
+        query, column = np.nonzero(best[0] > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(query), *(pa.array(c[query, column]) for c in best)], ["query", "score", "id", "needed"])
+
+    found = rows.select("list", "id", "vector").mapInArrow(closest, "query long, score double, id long, needed int")
+    found = found.groupBy("query", "id").agg(F.max("score").alias("score"), F.min("needed").alias("needed"))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "id", "needed")))
+    true = found.groupBy("query").agg(F.slice(ranked, 1, k).needed.alias("needed")).select(F.explode("needed")).toArrow()
+    counts = np.sort(true.column(0).to_numpy())
+    return int(counts[int(np.ceil(RECALL * len(counts))) - 1]) if len(counts) else 0
 
 
 def first_k(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,11 +252,18 @@ def nearest(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     # Lists are numbered along the cuts, so that those of a group lie side by side.
     group = F.floor(F.col("list") / GROUP).cast("int")
-    rows = stored(in_lists(table, lists, REPLICATE, COPIES).withColumn("group", group), "vector-lists")
+    rows = stored(in_lists(table, partial(joined, lists)).withColumn("group", group), "vector-lists")
     held = np.zeros(len(lists.centroids), np.int64)
     for number, count in rows.groupBy("list").count().collect():
         held[number] = count
-    wanted = stored(in_lists(asked, lists, visit, held=held, least=COPIES * (k + 1)).withColumn("group", group), "vector-queries")
+    visited = partial(lists.visited, ratio=visit, held=held, least=COPIES * (k + 1))
+    more = lists_needed(rows, asked, k, visited)
+
+    def widened(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near, marked = visited(queries)
+        return near, marked | (np.arange(near.shape[1]) < more)
+
+    wanted = stored(in_lists(asked, widened).withColumn("group", group), "vector-queries")
     # Both sides of a large group are dealt into blocks, and every two blocks meet.  One row for each group.
     sizes = [s.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(n)) for s, n in ((rows, "row_blocks"), (wanted, "query_blocks"))]
     blocks = F.broadcast(vectors.sparkSession.createDataFrame(sizes[0].join(sizes[1], "group").toArrow()))

@@ -83,6 +83,16 @@ def test_nearest_vectors_with_one_very_common_vector(spark):
     assert {r.query_id: r["count"] for r in rows} == dict.fromkeys(range(0, 900, 20), 15)
 
 
+def test_nearest_vectors_without_clusters_in_many_lists(spark):
+    vectors = np.random.default_rng(6).normal(size=(8000, 24))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    rows = nearest(table, table.where("vec_id % 40 = 0"), 10, list_size=16).collect()
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(200), np.arange(0, 8000, 40)] = -np.inf
+    true = {(40 * q, v) for q, best in enumerate(np.argsort(-scores, axis=1)[:, :10].tolist()) for v in best}
+    assert len(true & {(r.query_id, r.vec_id) for r in rows}) >= 0.92 * len(true)
+
+
 def test_fixity_audit_names_damaged_offsets(spark):
     rows = [(i * 37, f"page {i}") for i in range(500)] + [(-4, "negative"), (None, "no offset"), (37, "page 1")]
     archive = spark.createDataFrame(rows, "offset long, body string")

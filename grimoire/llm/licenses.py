@@ -87,6 +87,36 @@ def patience(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(aligned)
 
 
+def dense(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretch of an alignment with the most pairs, less the text's surplus words between them.
+
+    Without it, ordinary words before or after a license would count as parts of it.
+    """
+    best, start, score = (0, 0, 0), 0, 0
+    for n, (i, j) in enumerate(pairs):
+        if n:
+            score -= max(0, (i - pairs[n - 1][0]) - (j - pairs[n - 1][1]))
+        if score < 0:
+            start, score = n, 0
+        score += 1
+        if score >= best[0]:
+            best = (score, start, n + 1)
+    return pairs[best[1] : best[2]]
+
+
+def aligned(text: list[str], template: list[str], reach: int, least: float) -> list[tuple[int, int]]:
+    """The template's words in the text, if `least` of them stand within the first `reach` words.
+
+    What comes before the first of them is then left out, so that the whole template is within reach.
+    """
+    pairs = patience(text[:reach], template)
+    if len(pairs) < least * len(template):
+        return []
+    first = dense(pairs)[0][0]
+    pairs = dense([(first + i, j) for i, j in patience(text[first : first + reach], template)])
+    return pairs if len(pairs) >= least * len(template) else []
+
+
 def found_in(texts: pa.Array, templates: Mapping[str, str], least: float) -> list[list[dict]]:
     """The templates found in each text, in order of their first word."""
     words = {name: [w for w in map(plain, text.split()) if w] for name, text in templates.items()}
@@ -110,9 +140,9 @@ def found_in(texts: pa.Array, templates: Mapping[str, str], least: float) -> lis
                 row = int(np.searchsorted(offsets, place, "right")) - 1
                 if place < free:
                     continue
-                here = [known[c] for c in codes[place : min(place + reach, offsets[row + 1])]]
-                pairs = patience(here, template)
-                if len(pairs) >= least * size:
+                here = [known[c] for c in codes[place : min(place + 2 * reach, offsets[row + 1])]]
+                pairs = aligned(here, template, reach, least)
+                if pairs:
                     first, free = place - int(offsets[row]), place + pairs[-1][0] + 1
                     rows[row].append(
                         {"license": name, "first_word": first + pairs[0][0], "last_word": first + pairs[-1][0], "coverage": len(pairs) / size}

@@ -145,3 +145,11 @@ def test_license_texts_are_found(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", licenses(F.col("text")).alias("l"))
     got = {r.id: [(f.license, f.first_word) for f in r.l] for r in rows.collect()}
     assert got == {0: [("MIT", 2)], 1: [("MIT notice", 0), ("MIT notice", 6)], 2: [], 3: [], 4: []}
+
+
+def test_a_license_after_prose_is_found_whole(spark):
+    mit, prose = " ".join(TEMPLATES["MIT"].split()), "the story of a copy that is to be sold in the shop " * 6
+    rows = spark.createDataFrame([(f"{prose}{mit} and that is the end of the story",)], "text string").select(licenses(F.col("text")).alias("l"))
+    (found,) = rows.first().l
+    start = len(prose.split())
+    assert tuple(found) == ("MIT", start, start + len(mit.split()) - 1, 1.0)

@@ -3,7 +3,8 @@
 Places where many of a template's words stand close together are aligned with
 the template: words that occur once in both are anchors, the longest increasing
 run of anchors is kept, and the gaps between them are aligned in the same way.
-The share of the template's words that get aligned is its coverage.
+The share of the template's words that get aligned is its coverage.  Words that
+decide which license it is, such as its name and version, must all be there.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from .words import coded_words, slices
 
 COVERAGE = 0.8
 
-#: Notices and license texts, word for word.
+#: Notices and license texts, word for word.  Between asterisks stand the deciding words, which a text must have unbroken.
 TEMPLATES = {
-    "MIT notice": "Released under the MIT License.",
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
+    "MIT notice": "Released under the *MIT* License.",
+    "Apache-2.0 notice": "Licensed under the *Apache* License, Version *2.0*.",
+    "GPL-3.0 notice": "This work is licensed under the *GNU General Public License, version 3*.",
+    "CC-BY-NC-4.0 notice": "Licensed under *CC BY-NC 4.0*.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
         rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -35,13 +36,13 @@ TEMPLATES = {
         this permission notice shall be included in all copies or substantial portions of the Software.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    "Apache-2.0": """Licensed under the *Apache* License, Version *2.0* (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
         required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
         BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
-    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the *GNU
+        General Public License* as published by the Free Software Foundation, either *version 3* of the License, or (at your
+        option) any *later* version.""",
 }
 
 
@@ -50,6 +51,17 @@ def plain(word: str) -> str:
     return re.sub(r"^\W+|\W+$", "", word.lower())
 
 
+def marked_words(template: str) -> list[tuple[str, bool]]:
+    """The words of a template, and whether they are deciding ones."""
+    return [(word, i % 2 == 1) for i, part in enumerate(template.split("*")) for word in map(plain, part.split()) if word]
+
+
+def decided(pairs: list[tuple[int, int]], deciding: list[int]) -> bool:
+    """Whether all deciding places of a template are aligned, and neighbours among them with neighbours in the text."""
+    at = {j: i for i, j in pairs}
+    return all(j in at for j in deciding) and all(at[k] - at[j] == 1 for j, k in zip(deciding, deciding[1:], strict=False) if k - j == 1)
+
+
 def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs, sorted by their first number, whose second numbers ascend."""
     tops: list[int] = []
@@ -119,15 +131,17 @@ def aligned(text: list[str], template: list[str], reach: int, least: float) -> l
 
 def found_in(texts: pa.Array, templates: Mapping[str, str], least: float) -> list[list[dict]]:
     """The templates found in each text, in order of their first word."""
-    words = {name: [w for w in map(plain, text.split()) if w] for name, text in templates.items()}
+    marked = {name: marked_words(text) for name, text in templates.items()}
     out = []
     for start, stop in slices(texts):
         codes, distinct, offsets = coded_words(texts.slice(start, stop - start))
         known = [plain(w) for w in distinct.to_pylist()]
         rows: list[list[dict]] = [[] for _ in range(stop - start)]
-        for name, template in words.items():
+        vocabulary = set(known)
+        for name, pieces in marked.items():
+            template, deciding = [w for w, _ in pieces], [j for j, (_, decides) in enumerate(pieces) if decides]
             size = len(template)
-            if not size or len(codes) < least * size:
+            if not size or sum(w in vocabulary for w in template) < least * size or not vocabulary.issuperset(template[j] for j in deciding):
                 continue
             wanted = set(template)
             hits = np.append(0, np.cumsum(np.array([w in wanted for w in known], bool)[codes]))
@@ -142,7 +156,7 @@ def found_in(texts: pa.Array, templates: Mapping[str, str], least: float) -> lis
                     continue
                 here = [known[c] for c in codes[place : min(place + 2 * reach, offsets[row + 1])]]
                 pairs = aligned(here, template, reach, least)
-                if pairs:
+                if pairs and decided(pairs, deciding):
                     first, free = place - int(offsets[row]), place + pairs[-1][0] + 1
                     rows[row].append(
                         {"license": name, "first_word": first + pairs[0][0], "last_word": first + pairs[-1][0], "coverage": len(pairs) / size}
@@ -154,7 +168,8 @@ def found_in(texts: pa.Array, templates: Mapping[str, str], least: float) -> lis
 def licenses(text: Column, templates: Mapping[str, str] = TEMPLATES, least: float = COVERAGE) -> Column:
     """An array of (license, first_word, last_word, coverage) for each template of which `least` is found in a text.
 
-    Words are compared in lower case without marks at their ends.  A template
+    Words are compared in lower case without marks at their ends.  Those between
+    asterisks in a template must all be found, side by side.  A template
     found twice is listed twice; null and empty texts have an empty array.
     """
     kind = pa.list_(pa.struct([("license", pa.string()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("coverage", pa.float64())]))

@@ -153,3 +153,15 @@ def test_a_license_after_prose_is_found_whole(spark):
     (found,) = rows.first().l
     start = len(prose.split())
     assert tuple(found) == ("MIT", start, start + len(mit.split()) - 1, 1.0)
+
+
+def test_deciding_words_tell_licenses_apart(spark):
+    texts = [
+        "Released under the BSD License.", "Licensed under CC BY 4.0.", "Distributed under the MIT license.",
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This book is licensed under the GNU General Public License, version 3.",
+    ]
+    named = {n: TEMPLATES[n] for n in ("MIT notice", "CC-BY-NC-4.0 notice", "GPL-3.0 notice")}
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", licenses(F.col("text"), named).alias("l"))
+    assert {r.id: [f.license for f in r.l] for r in rows.collect()} == {0: [], 1: [], 2: ["MIT notice"], 3: [], 4: [], 5: ["GPL-3.0 notice"]}

@@ -165,3 +165,20 @@ def test_deciding_words_tell_licenses_apart(spark):
     named = {n: TEMPLATES[n] for n in ("MIT notice", "CC-BY-NC-4.0 notice", "GPL-3.0 notice")}
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", licenses(F.col("text"), named).alias("l"))
     assert {r.id: [f.license for f in r.l] for r in rows.collect()} == {0: [], 1: [], 2: ["MIT notice"], 3: [], 4: [], 5: ["GPL-3.0 notice"]}
+
+
+def test_common_licenses_are_named(spark):
+    texts = {
+        "(c) Example. All rights reserved.": "All rights reserved",
+        "Released under the BSD License.": "BSD notice",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0 notice",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0 notice",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 notice",
+        "Licensed under the GNU Lesser General Public License v2.1": "LGPL-2.1 notice",
+        "Distributed under the AGPLv3.": "AGPL-3.0 notice",
+        "Available under the Mozilla Public License 2.0": "MPL-2.0 notice",
+        "# SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause identifier",
+        **{TEMPLATES[name].replace("*", ""): name for name in TEMPLATES if ", wording " not in name},
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licenses(F.col("text")).alias("l"))
+    assert {r.text: [f.license for f in r.l] for r in rows.collect()} == {text: [name] for text, name in texts.items()}

@@ -100,3 +100,11 @@ def test_fixity_audit_names_damaged_offsets(spark):
     copy = [(o, "damaged" if o == 74 else b) for o, b in rows[:-1] if o != 370] + [(99, "new")]
     found = audit(archive, spark.createDataFrame(copy, "offset long, body string"), "offset", ["body"]).collect()
     assert {(r.offset, r.state) for r in found} == {(37, "changed"), (74, "changed"), (370, "missing"), (99, "extra")}
+
+
+def test_fixity_audit_names_a_damaged_record_among_many_of_one_offset(spark):
+    archive = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("offset"), F.concat(F.lit("page "), "id").alias("body"))
+    copy = archive.withColumn("body", F.when(F.col("body") == "page 300", "damaged").otherwise(F.col("body")))
+    found = audit(archive, copy, "offset", ["body"]).collect()
+    digests = [spark.range(1).select(F.sha2(F.lit(f'{{"body":"{body}"}}'), 256)).first()[0] for body in ("page 300", "damaged")]
+    assert {tuple(r) for r in found} == {(None, "changed", digests[0], 1, 0), (None, "changed", digests[1], 0, 1)}

@@ -26,7 +26,7 @@ COVERAGE = 0.8
 
 #: Licenses as notices name them.
 NAMES = {
-    "MIT": ["MIT License", "MIT"],
+    "MIT": ["MIT License"],
     "BSD": ["BSD License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],

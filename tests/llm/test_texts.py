@@ -176,9 +176,15 @@ def test_common_licenses_are_named(spark):
         "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 notice",
         "Licensed under the GNU Lesser General Public License v2.1": "LGPL-2.1 notice",
         "Distributed under the AGPLv3.": "AGPL-3.0 notice",
+        "Released under an MIT License": "MIT notice",
         "Available under the Mozilla Public License 2.0": "MPL-2.0 notice",
         "# SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause identifier",
         **{TEMPLATES[name].replace("*", ""): name for name in TEMPLATES if ", wording " not in name},
     }
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licenses(F.col("text")).alias("l"))
     assert {r.text: [f.license for f in r.l] for r in rows.collect()} == {text: [name] for text, name in texts.items()}
+
+
+def test_a_name_alone_is_no_license(spark):
+    rows = spark.createDataFrame([("She studied under MIT professors and worked under the MIT program.",)], "text string")
+    assert rows.select(licenses(F.col("text")).alias("l")).first().l == []

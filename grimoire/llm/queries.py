@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +11,24 @@ from pyspark.sql import functions as F
 from ..session import run_path
 from .boosting import Forest
 from .decontamination import contaminated
+from .filter_audit import filter_interactions, repeats_earlier
 from .licenses import licenses
 from .nearest import nearest
+from .packing import pack_documents
 from .quality import THRESHOLD, fit_quality, quality_score
 from .simhash_dedup import near_duplicates
-from .staging import table
+from .staging import stored, table, text_keys
 from .substring_dedup import remove_repeated
 from .token_files import read_token_files, write_token_files
 from .tokens import Decoder, Encoder, round_trip
 from .toxicity import THRESHOLD as TOXIC_FROM
 from .toxicity import expected_severity, fit_severity
+from .whitening import whiten
 
 #: Id that marks the end of a document in token files.
 END_ID = 1
+#: Length of packed sequences, and the id that closes each document in them.
+SEQUENCE_LENGTH, PACKED_END_ID = 1024, 2
 
 
 def tokenizer_path() -> str:
@@ -105,3 +111,53 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A row for each license text or notice in a document."""
     docs = table(spark, tables_dir, "documents")
     return docs.select("doc_id", F.explode(licenses(F.col("text"))).alias("found")).select("doc_id", "found.*")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document, or each piece of a long one, stands in training sequences of 1024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(table(spark, tables_dir, "documents"), tokenizer, SEQUENCE_LENGTH, PACKED_END_ID)
+    return pieces.select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "sequence_id", "offset",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, in steps of 1/64.
+
+    `deviation` is null where it exceeds a long.
+    """
+    finite = F.forall("embedding", lambda c: ~F.isnan(c) & (F.abs(c) < float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = table(spark, tables_dir, "embeddings").where(finite)
+    return whiten(vectors, "vec_id", steps, 16).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each source in each of their 120 orders.
+
+    A: fewer than 200 words; B: fewer than half of the words distinct; C: over 2 % of
+    the characters are the letters A to Z; D: holds one of #$%&*|; E: repeats the
+    text of a smaller doc_id.
+    """
+    docs, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+    text = F.coalesce("text", F.lit(""))
+    white = " \t\n\x0b\f\r"
+    # A text without words is split into one empty string, which fails A and B like no word.
+    split = docs.select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"),
+        F.split(F.btrim(text, F.lit(white)), f"[{white}]+").alias("words"),
+    )
+    capitals = F.char_length("text") - F.char_length(F.translate("text", string.ascii_uppercase, ""))
+    judged = split.select(
+        "doc_id", "part", *text_keys(F.col("text")),
+        (F.size("words") < 200).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("B"),
+        (100 * capitals > 2 * F.char_length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D"),
+    )
+    marks = labels.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    rows = repeats_earlier(stored(judged, "filters"), "doc_id", ["key_a", "key_b"], "E").join(marks, "doc_id", "left")
+    found = filter_interactions(rows, "part", "doc_id", list("ABCDE"), ["good", "toxic"])
+    return found.withColumn("filter_order", F.array_join("filter_order", ""))

@@ -26,3 +26,16 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def text_keys(text: Column) -> list[Column]:
     """key_a, key_b: two independent 64-bit hashes, for results that depend on a row's text alone."""
     return [F.xxhash64(text).alias("key_a"), F.xxhash64(F.lit(1), text).alias("key_b")]
+
+
+def join_each(rows: DataFrame, values: DataFrame, on: list[str], count: str = "count") -> DataFrame:
+    """Join every row with the one row of `values` that has its key; `count` there says how many rows have it.
+
+    Keys that hold more than a thousandth of all rows are fewer than a thousand.
+    They are broadcast, so that no task has to gather the rows of a frequent one.
+    """
+    total = values.agg(F.sum(count)).first()[0] or 0
+    frequent = F.broadcast(values.where(F.col(count) > total / 1000).drop(count))
+    rare = values.where(F.col(count) <= total / 1000).drop(count)
+    others = rows.join(frequent.select(on), on, "left_anti").join(rare, on)
+    return rows.join(frequent, on).unionByName(others)

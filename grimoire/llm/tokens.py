@@ -1,12 +1,12 @@
 """Byte-pair encoding of whole texts through a table of distinct words, and back.
 
 For tokenizers that drop white space, a text's ids are those of its words in
-order, so a word needs encoding only once.  Spark splits and counts the words;
-the most frequent ones are encoded into a table of at most `max_words` rows,
-small enough to send to every task, where ids are joined back by the position
-of each word.  Words too rare for the table are encoded in the task that meets
-them, once for each slice of text.  Decoding joins ids with the vocabulary's
-pieces.
+order, so a word needs encoding only once.  Tasks count the words of the texts
+they read, and Spark adds the counts up.  The most frequent words are encoded
+into a table of at most `max_words` rows, small enough to send to every task,
+where ids are joined back by the position of each word.  Words too rare for the
+table are encoded in the task that meets them, once for each slice of text.
+Decoding joins ids with the vocabulary's pieces.
 
 Ids travel as little-endian unsigned 32-bit integers in a binary column.
 """
@@ -60,13 +60,21 @@ def gathered(starts: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> np.nd
 
 
 def encoded_words(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Number of ids of each word, and all ids."""
-    sizes, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+    """Number of ids of each word, and all ids.
+
+    Words are encoded many at a time, joined by spaces, which takes half as long as
+    one by one; the place of each token in the joined text tells its word.
+    """
+    sizes, ids = np.zeros(len(words), np.int64), [np.empty(0, np.uint32)]
     for start in range(0, len(words), 8192):  # an encoding holds much more than the ids
-        found = [e.ids for e in tokenizer.encode_batch(words[start : start + 8192], add_special_tokens=False)]
-        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-        ids.append(np.fromiter((i for word in found for i in word), np.uint32))
-    return np.concatenate(sizes), np.concatenate(ids)
+        parts = [words[at : at + 256] for at in range(start, min(start + 8192, len(words)), 256)]
+        for number, found in enumerate(tokenizer.encode_batch(list(map(" ".join, parts)), add_special_tokens=False)):
+            part, first = parts[number], start + 256 * number
+            begins = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
+            at = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found))
+            sizes[first : first + len(part)] = np.bincount(np.searchsorted(begins, at, "right"), minlength=len(part))
+            ids.append(np.array(found.ids, np.uint32))
+    return sizes, np.concatenate(ids)
 
 
 def packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -77,10 +85,17 @@ def packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def word_table(texts: DataFrame, definition: str, max_words: int) -> pa.Table:
     """(word, ids) of the most frequent words of column `text`, `max_words` at most."""
-    words = texts.select(F.explode(F.split("text", r"[ \t\n\x0B\f\r]+")).alias("word"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices(batch.column(0), LOOKUP_BYTES):
+                codes, distinct, _ = coded_words(batch.column(0).slice(start, stop - start))
+                yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(codes, minlength=len(distinct)))], ["word", "n"])
+
+    words = texts.select("text").mapInArrow(count, "word string, n long")
     # How often, in steps of an eighth of a doubling: a few hundred levels at any size.
     counts = stored(
-        words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
+        words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
         .select("word", F.floor(F.log2("n") * 8).cast("int").alias("level")),
         "words",
     )

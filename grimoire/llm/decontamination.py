@@ -7,6 +7,9 @@ in line, at least four fifths agree.  The three masks miss no such window: for
 every way in which a window of 8 to 15 words can differ in a fifth of its
 words, one of them fits between the differences.
 
+A benchmark text of fewer than 8 words may occur in any text by chance.  It counts
+where a whole line or sentence consists of just its words.
+
 Everything runs as DataFrame expressions.  Documents are split, hashed and
 looked up without a shuffle as long as the benchmark has at most
 `BROADCAST_SEEDS` seeds; a larger one is joined by shuffling both sides.
@@ -21,9 +24,9 @@ from .staging import stored, text_keys
 
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 5, 6), (0, 1, 2, 5, 7))
 WINDOW = 15
-#: Shorter benchmark texts are ordinary phrases and not looked for.
+#: Shorter benchmark texts are ordinary phrases, found only as whole lines or sentences.
 LEAST_WORDS = 8
-#: 24 bytes each.
+#: 12 bytes each.
 BROADCAST_SEEDS = 2_000_000
 
 
@@ -42,22 +45,44 @@ def seeds(texts: DataFrame) -> DataFrame:
     return places.select("*", F.posexplode(keys).alias("mask", "seed")).where("seed is not null")
 
 
+def first_places(found: DataFrame, of: list[str]) -> DataFrame:
+    """Of the places where a text has the same seed between the same words, the first; repetitive texts have very many."""
+    start = F.greatest(F.lit(0), F.col("place") + 1 - WINDOW)
+    around = F.slice("words", start + 1, 2 * WINDOW + MASKS[-1][-1]).alias("around")
+    alike = [*of, "mask", "seed", "around", "at"]
+    places = found.select(*of, "mask", "seed", around, (F.col("place") - start).alias("at"), "place").groupBy(*alike)
+    return places.agg(F.min("place").alias("place")).withColumn("around_from", F.col("place") - F.col("at"))
+
+
+def short_overlaps(docs: DataFrame, items: DataFrame, text: str) -> DataFrame:
+    """The result of `overlaps` for benchmark texts of fewer than `LEAST_WORDS` words."""
+    short = items.where(F.size("words").between(1, LEAST_WORDS - 1)).select("item", F.col("words").alias("wanted"))
+    lines = F.split(text, r"[\n\r]+")
+    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?])\s+")))
+    units = docs.select(*text_keys(F.col(text)), F.col(text).alias("text"), F.explode(F.array_union(lines, sentences)).alias("unit"))
+    found = units.withColumn("wanted", word_hashes(F.col("unit"))).join(F.broadcast(short), "wanted")
+    words = found.select("key_a", "key_b", "item", "wanted", word_hashes(F.col("text")).alias("words"))
+    size = F.size("wanted")
+    starts = F.filter(F.sequence(F.lit(0), F.size("words") - size), lambda i: F.slice("words", i + 1, size) == F.col("wanted"))
+    return words.groupBy("key_a", "key_b", "item").agg(
+        F.first(size).alias("matched"), F.min(F.array_min(starts)).alias("first_word")
+    )
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """key_a, key_b (see `text_keys`), item, first_word, matched: the best overlap of each text with each benchmark row.
 
     `matched` counts the equal words of the best window, which starts at
     `first_word` of the document.  Null and empty texts overlap with nothing.
     """
-    items = benchmark.select(F.col(item).alias("item"), word_hashes(F.col(item_text)).alias("words")).distinct()
-    items = items.where(F.size("words") >= LEAST_WORDS)
-    wanted = stored(seeds(items).select("mask", "seed", "item", F.col("place").alias("item_place")), "benchmark-seeds")
-    side = F.broadcast(wanted) if wanted.count() <= BROADCAST_SEEDS else wanted
+    every = benchmark.select(F.col(item).alias("item"), word_hashes(F.col(item_text)).alias("words")).distinct()
+    items = every.where(F.size("words") >= LEAST_WORDS)
+    places = first_places(seeds(items), ["item"]).select("mask", "seed", "item", F.col("place").alias("item_place"))
+    wanted = stored(places, "benchmark-seeds")
+    known = wanted.select("mask", "seed").distinct()
+    side = F.broadcast(known) if wanted.count() <= BROADCAST_SEEDS else known
     rows = docs.select(*text_keys(F.col(text)), word_hashes(F.col(text)).alias("words"))
-    around = F.slice("words", F.greatest(F.lit(1), F.col("place") + 2 - WINDOW), 2 * WINDOW + MASKS[-1][-1])
-    hits = seeds(rows).join(side, ["mask", "seed"]).select(
-        "key_a", "key_b", "item", "item_place", "place", around.alias("around"),
-        F.greatest(F.lit(0), F.col("place") + 1 - WINDOW).alias("around_from"),
-    )
+    hits = first_places(seeds(rows).join(side, ["mask", "seed"]), ["key_a", "key_b"]).join(wanted, ["mask", "seed"])
     shift = F.col("place") - F.col("item_place")
     size = F.least(F.lit(WINDOW), F.size("words"))
     # Windows that hold the seed, lie within the benchmark text, and within the words kept around the seed.
@@ -75,7 +100,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: st
     )
     enough = F.col("w.matched") * 5 >= F.col("size") * 4
     best = F.max_by("w", F.struct(F.col("w.matched"), -F.col("w.first_word")))
-    return compared.where(enough).groupBy("key_a", "key_b", "item").agg(best.alias("w")).select("key_a", "key_b", "item", "w.*")
+    found = compared.where(enough).groupBy("key_a", "key_b", "item").agg(best.alias("w")).select("key_a", "key_b", "item", "w.*")
+    return found.unionByName(short_overlaps(docs, every, text))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -55,7 +55,8 @@ def statistics(texts: pa.Array) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text") -> Forest:
     """A classifier of `labels` (key, label 0 or 1), fitted on at most `sample` of them, chosen by hash.
 
-    Null keys and labels are left out; of several labels of one key the largest counts.
+    Null keys and labels are left out; of several labels of one key the largest counts,
+    and of several texts one.
     """
     chosen = (
         labels.select(F.col(key).alias("key"), F.col("label").cast("int").alias("label")).dropna()
@@ -65,7 +66,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: s
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     measured = F.arrow_udf(lambda t: pa.array(list(statistics(t)), pa.list_(pa.float64())), "array<double>")
     # `sample` rows of 12 bytes.
-    rows = texts.join(F.broadcast(chosen), "key").select("label", measured("text").alias("statistics")).toArrow()
+    each = texts.join(F.broadcast(chosen), "key").select("key", "label", measured("text").alias("statistics"))
+    rows = each.groupBy("key", "label").agg(F.min("statistics").alias("statistics")).toArrow()
     found = np.array(rows.column("statistics").to_pylist(), float).reshape(-1, 14)
     order = np.lexsort(found.T)
     return fit(found[order], rows.column("label").to_numpy()[order])

@@ -89,6 +89,7 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, steps
 def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text") -> Severity:
     """Fitted on at most `sample` of `labels` (key, label), chosen by hash; null keys and labels are left out.
 
+    Of several texts of one key, one counts.
     Labels above 1 are grades as they stand.  Where labels only say toxic or
     not, the toxic texts with more toxic features than their median are given
     grade 2, so that severity tells a slip from abuse.
@@ -100,7 +101,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key:
     )
     found = F.arrow_udf(feature_lists, "array<int>")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
-    rows = texts.select("key", "label", found("text").alias("features")).toArrow().sort_by("key").combine_chunks()
+    each = texts.select("key", "label", found("text").alias("features")).groupBy("key", "label")
+    rows = each.agg(F.min("features").alias("features")).toArrow().sort_by("key").combine_chunks()
     lists = rows.column("features").combine_chunks()
     lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
     owner, feature = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy().astype(np.int64)
@@ -124,7 +126,7 @@ def feature_lists(texts: pa.Array) -> pa.Array:
 
 
 def expected_severity(text: Column, model: Severity) -> Column:
-    """From 0 (harmless) to the highest grade."""
+    """From 0 (harmless) to the highest grade; a null text gets what an empty one gets."""
     used = np.flatnonzero(model.weights)
     # Few features have a weight, so only those travel to the tasks.
     weights, thresholds = model.weights[used], model.thresholds

@@ -31,10 +31,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated passages; a text that has none stays as it is, white space included."""
-    found = F.col("deduplicated")
+    found, row = F.col("deduplicated"), F.col("row")
     text = F.when(found.n_removed > 0, found.kept).otherwise(F.col("text"))
-    changed = remove_repeated(docs).withColumn("text", text).drop("deduplicated")
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    # All columns travel in one, so that none can clash with those that are added.
+    changed = remove_repeated(docs.select("text", F.struct("*").alias("row"))).select(row, text.alias("text"))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return changed.select(row.withField("text", F.col("text")).withField("n_chars", length).alias("row")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

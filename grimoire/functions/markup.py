@@ -11,6 +11,8 @@ decide element nesting on real-world crawl pages:
 * ``<li>``, ``<dd>``, ``<dt>`` and headings close their open siblings;
 * an end tag closes the nearest open element of that name unless a block
   element stands in between, in which case it is ignored;
+* a formatting element such as ``<b>`` that closed with the block around it,
+  not by its end tag, opens again around what follows;
 * every page has an ``<html>`` and a ``<body>`` element, whose attributes may
   come from tags anywhere in it; ``<head>`` is transparent;
 * in attributes, ``&copy=2`` and ``&copyx`` stay as written;
@@ -48,9 +50,23 @@ SPECIAL_ELEMENTS = frozenset(
     "thead title tr track ul wbr xmp".split()
 )
 
+# Elements that open again after their block ("formatting" elements).
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+
+# Elements inside which formatting from outside does not open again.
+FORMATTING_BARRIERS = frozenset("applet caption marquee object td template th".split())
+
+# Start tags, beside those that close a paragraph, before which nothing opens again.
+LEAVES_FORMATTING = frozenset(
+    "base basefont bgsound caption col colgroup iframe link meta noembed noframes noscript param rp rt "
+    "script source style tbody td template textarea tfoot th thead title tr track".split()
+)
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TRANSPARENT = frozenset(("html", "head", "body"))
 NO_TEXT = frozenset(("script", "style", "template"))
+RAW_TEXT = frozenset("script style textarea title".split())
+ASCII_WHITE_SPACE = re.compile("[ \t\n\f\r]+")
 
 NAMED_REFERENCE = re.compile("&([A-Za-z][A-Za-z0-9]*)([;=]?)")
 
@@ -85,7 +101,7 @@ class Element:
     def set_attributes(self, attrs) -> None:
         self.attrs = attrs
         cls = attrs.get("class")
-        self.classes = frozenset(cls.split()) if cls else frozenset()
+        self.classes = frozenset(filter(None, ASCII_WHITE_SPACE.split(cls))) if cls else frozenset()
 
     def text(self) -> str:
         """Text content of the element, in document order."""
@@ -128,6 +144,8 @@ class _TreeBuilder(HTMLParser):
         for tag in ("html", "body"):
             self.open.append(self._insert(tag, {}))
         self.outer = {el.tag: el for el in self.open[1:]}
+        # Formatting elements without an end tag so far; None stands for a barrier.
+        self.formatting: list[Element | None] = []
 
     # -- helpers -----------------------------------------------------------
     def _current(self) -> Element:
@@ -157,6 +175,39 @@ class _TreeBuilder(HTMLParser):
         parent.children.append(el)
         return el
 
+    def _reopen_formatting(self) -> None:
+        """Open the formatting elements again that closed with the block around them."""
+        at = len(self.formatting)
+        while at and self.formatting[at - 1] is not None and self.formatting[at - 1] not in self.open:
+            at -= 1
+        for i in range(at, len(self.formatting)):
+            self.formatting[i] = self._insert(self.formatting[i].tag, self.formatting[i].attrs)
+            self.open.append(self.formatting[i])
+
+    def _formatting_inside(self) -> int:
+        """Where the formatting elements inside the innermost barrier begin."""
+        return max((i + 1 for i, el in enumerate(self.formatting) if el is None), default=0)
+
+    def _remember_formatting(self, el: Element) -> None:
+        alike = [i for i in range(self._formatting_inside(), len(self.formatting))
+                 if (self.formatting[i].tag, self.formatting[i].attrs) == (el.tag, el.attrs)]
+        if len(alike) == 3:  # of equal ones, three open again at most
+            del self.formatting[alike[0]]
+        self.formatting.append(el)
+
+    def _end_formatting(self, tag: str) -> bool:
+        """Close the last formatting element ``tag`` for good; False if there is none."""
+        inside = range(len(self.formatting) - 1, self._formatting_inside() - 1, -1)
+        found = next((i for i in inside if self.formatting[i].tag == tag), None)
+        if found is None:
+            return False
+        el = self.formatting.pop(found)
+        if el in self.open:
+            at = self.open.index(el)
+            if not any(inner.tag in SPECIAL_ELEMENTS for inner in self.open[at:]):
+                self._pop_to(at)
+        return True
+
     # -- tokenizer callbacks ----------------------------------------------
     def handle_starttag(self, tag, attrs):
         if tag == "head":
@@ -181,9 +232,17 @@ class _TreeBuilder(HTMLParser):
             self._close_list_item(("dd", "dt"), ("dl",))
         elif tag in HEADINGS and self._current().tag in HEADINGS:
             self.open.pop()
+        if tag == "a":
+            self._end_formatting(tag)  # links do not nest
+        if tag not in CLOSES_PARAGRAPH and tag not in LEAVES_FORMATTING:
+            self._reopen_formatting()
         el = self._insert(tag, amap)
         if tag not in VOID_ELEMENTS:
             self.open.append(el)
+        if tag in FORMATTING:
+            self._remember_formatting(el)
+        elif tag in FORMATTING_BARRIERS:
+            self.formatting.append(None)
 
     def handle_startendtag(self, tag, attrs):
         # "<div/>" is a start tag in HTML; the slash only matters on void elements.
@@ -211,10 +270,12 @@ class _TreeBuilder(HTMLParser):
         if tag == "br":
             self._insert("br", {})
             return
-        if tag in VOID_ELEMENTS:
+        if tag in VOID_ELEMENTS or (tag in FORMATTING and self._end_formatting(tag)):
             return
         if tag in SPECIAL_ELEMENTS:
             i = self._has_open(tag, stop=_DEFAULT_SCOPE)
+            if i > 0 and tag in FORMATTING_BARRIERS and None in self.formatting:
+                del self.formatting[self._formatting_inside() - 1 :]
         else:
             i = self._has_open(tag)
         if i > 0:
@@ -223,6 +284,8 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if not data:
             return
+        if self.formatting and self._current().tag not in RAW_TEXT:
+            self._reopen_formatting()
         children = self._current().children
         if children and isinstance(children[-1], str):
             children[-1] = children[-1] + data

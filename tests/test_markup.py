@@ -115,3 +115,38 @@ def test_ampersands_in_links():
 
 def test_name_in_a_nested_element():
     assert read_spell_page(spell_page("<i>Fire</i> x", " wizard 1", " V"))[1] == "Fire"
+
+
+def test_only_ascii_white_space_separates_classes():
+    block = '<div class="SpellDiv{}x"><div class="heading"><p>N</p></div></div>'
+    assert fields(block.format(" "))["status"] == "empty"
+    assert fields(block.format("&nbsp;"))["status"] == "empty"
+    assert fields(block.format("\t\n"))["status"] == "malformed"
+
+
+def test_unclosed_formatting_opens_again_in_the_next_paragraph():
+    block = '<div class="SpellDiv"><div class="heading"><p>N</p></div>{}</div>'
+    labels = "<b>Level</b> bard 1<i>x</i><i>y</i><b>Components</b> V"
+    unclosed = fields(block.format(f'<p class="SPDet"><b>School x</p><p class="SPDet">{labels}</p>'))
+    assert unclosed["status"] == "malformed" and unclosed["detail_children"] == 2
+    closed = fields(block.format(f'<p class="SPDet"><b>School</b> x</p><p class="SPDet">{labels}</p>'))
+    assert closed["status"] == "ok"
+
+
+def shape(html):
+    """A page's body as nested tags and texts."""
+    def of(node):
+        return node if isinstance(node, str) else [node.tag, *map(of, node.children)]
+
+    return of(parse(html).children[0].children[0])[1:]
+
+
+def test_formatting_elements_open_again_until_their_end_tag():
+    assert shape("<p><b>x</p><p>y</b>z</p>") == [["p", ["b", "x"]], ["p", ["b", "y"], "z"]]
+    # White space between the blocks opens the element again, around the second one.
+    assert shape("<p><b>x</p> <p>y</p>") == [["p", ["b", "x"]], ["b", " ", ["p", "y"]]]
+    assert shape("<p><i><b>x</p></b>y") == [["p", ["i", ["b", "x"]]], ["i", "y"]]
+    assert shape("<a>x<a>y</a>z") == [["a", "x"], ["a", "y"], "z"]
+    assert shape("<p><b>x</p><script>s</script><hr>") == [["p", ["b", "x"]], ["script", "s"], ["hr"]]
+    assert shape("<b><b><b><b>x<p>") == [["b", ["b", ["b", ["b", "x", ["p"]]]]]]
+    assert shape("<p><b><b><b><b></p>x")[1] == ["b", ["b", ["b", "x"]]]

@@ -66,18 +66,19 @@ def approx_distinct_spell_names(spark: SparkSession, tables_dir: str) -> DataFra
 # A target is reported when its share of links reaches the midpoint of the
 # must-report (1%) and must-not-report (0.5%) levels.
 HEAVY_SHARE = 0.0075
+# A frequent-items sketch that tracks m targets is off by at most 3.5 / m of all links.
+TRACKED_TARGETS = 10_000
 
 
 def approx_top_linked_targets(spark: SparkSession, tables_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """Targets holding at least ``share`` of all links, with their in-link counts.
+    """Targets holding at least ``share`` of all links, with their estimated in-link counts.
 
-    Counts are combined map-side, so the shuffle carries at most one row per
-    target and map task; the counts are exact, which is within any error bound.
+    Each task counts its links in a sketch of fixed size, so one scan is enough and
+    the shuffle carries a sketch per task, however many targets there are.
     """
-    graph = links._graph(spark, tables_dir)
-    # The lists' lengths give the total without a shuffle.
-    total_links = graph.agg(F.sum(F.array_size(F.array_compact("adjlist")))).first()[0] or 0
-    counts = links._elements(graph).groupBy(F.col("dst").alias("name")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(share * total_links)).select(
-        "name", F.col("n").cast("double").alias("est_in_links")
+    links_to = links._elements(links._graph(spark, tables_dir)).select("dst")
+    most = F.expr(f"approx_top_k(dst, {int(1 / share) + 1}, {TRACKED_TARGETS})")
+    found = links_to.agg(F.count("dst").alias("n"), most.alias("top")).select("n", F.explode("top").alias("target"))
+    return found.where(F.col("target.count") >= F.col("n") * share).select(
+        F.col("target.item").alias("name"), F.col("target.count").cast("double").alias("est_in_links")
     )

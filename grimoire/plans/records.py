@@ -8,7 +8,7 @@ over the *current* records, one per page (``dedup_spell_records``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,6 +182,19 @@ def dedup_spell_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_records(spark, tables_dir)
 
 
+def broken_rules() -> Column:
+    """Which of the record rules ``name``, ``level`` and ``components`` a record breaks."""
+    bad_name = F.col("name").isNull() | F.col("name").rlike(BLANK)
+    bad_level = F.col("level").isNotNull() & ~F.col("level").between(MIN_LEVEL, MAX_LEVEL)
+    bad_components = F.col("components").isNull() | ~F.forall(
+        "components", lambda c: F.coalesce(c.rlike(VALID_COMPONENT), F.lit(False))
+    )
+    rules = F.array(
+        F.when(bad_name, F.lit("name")), F.when(bad_level, F.lit("level")), F.when(bad_components, F.lit("components"))
+    )
+    return F.filter(rules, lambda rule: rule.isNotNull())
+
+
 def validate_spell_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the records into a clean table and a quarantine table with reasons.
 
@@ -190,21 +203,7 @@ def validate_spell_records(spark: SparkSession, tables_dir: str, out_dir: str |
     and ``quarantine``.
     """
     version = new_version(out_dir or output_path(spark, "validate_spell_records", scope=tables_dir))
-    r = tables.spell_records(spark, tables_dir)
-    bad_name = F.col("name").isNull() | F.col("name").rlike(BLANK)
-    bad_level = F.col("level").isNotNull() & ~F.col("level").between(MIN_LEVEL, MAX_LEVEL)
-    bad_components = F.col("components").isNull() | ~F.forall(
-        "components", lambda c: F.coalesce(c.rlike(VALID_COMPONENT), F.lit(False))
-    )
-    reasons = F.filter(
-        F.array(
-            F.when(bad_name, F.lit("name")),
-            F.when(bad_level, F.lit("level")),
-            F.when(bad_components, F.lit("components")),
-        ),
-        lambda x: x.isNotNull(),
-    )
-    checked = r.withColumn("reasons", reasons)
+    checked = tables.spell_records(spark, tables_dir).withColumn("reasons", broken_rules())
     checked.where(F.size("reasons") == 0).drop("reasons").write.mode("error").parquet(f"{version}/clean")
     checked.where(F.size("reasons") > 0).write.mode("error").parquet(f"{version}/quarantine")
     mark_committed(spark, version)

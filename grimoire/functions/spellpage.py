@@ -15,7 +15,9 @@ native Spark expressions (``grimoire.functions.fields``).
 
 from __future__ import annotations
 
-from .markup import Element, parse
+import re
+
+from .markup import NO_TEXT, Element, parse
 
 SPELL_BLOCK = "SpellDiv"
 HEADING = "heading"
@@ -28,6 +30,12 @@ LEVEL_CHILD = 1
 COMPONENTS_CHILD = 3
 MIN_DETAIL_CHILDREN = 4
 
+# What the bold labels of detail lines say, and white space as Unicode defines it.
+LABELS = (
+    "School", "Level", "Casting Time", "Components", "Range", "Duration", "Saving Throw", "Spell Resistance",
+)
+WHITE_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+
 STATUS_EMPTY = "empty"
 STATUS_MALFORMED = "malformed"
 STATUS_OK = "ok"
@@ -60,7 +68,11 @@ def read_spell_page(html):
     """Return the tuple of ``FIELDS`` for one page (``html`` may be None)."""
     if html is None:
         return (STATUS_EMPTY, None, None, None, None, None, "", "", [], 0, [])
-    root = parse(html)
+    return page_fields(parse(html))
+
+
+def page_fields(root: Element) -> tuple:
+    """``FIELDS`` of a parsed page."""
     headings: list[Element] = []
     details: list[Element] = []
     descriptions: list[Element] = []
@@ -134,3 +146,48 @@ def read_spell_page(html):
         len(children),
         links,
     )
+
+
+def read_detail_sheet(html):
+    """Status, name, and the value of each of ``LABELS`` on a page; None for a label that it lacks."""
+    if html is None:
+        return (STATUS_EMPTY, None, *[None] * len(LABELS))
+    root = parse(html)
+    fields, found = page_fields(root), labelled_values(root)
+    return (*fields[:2], *[found.get(label) for label in LABELS])
+
+
+def trimmed(text: str) -> str:
+    return re.sub(f"^{WHITE_SPACE}|{WHITE_SPACE}$", "", text)
+
+
+def labelled_values(root: Element) -> dict[str, str]:
+    """What follows each bold label in the detail lines, up to the next label or the end of the line.
+
+    The first occurrence of a label counts.  Other bold text belongs to values.
+    """
+    values: dict[str, list[str]] = {}
+    reading: list[str] = []  # texts of the label read last
+    label_line = -1  # the detail line that it stands in; -1 once that has ended
+    lines: list[int] = []  # depths of the open detail lines
+    stack = [(iter(root.children), False)]
+    while stack:
+        children, in_block = stack[-1]
+        for child in children:
+            if isinstance(child, str) and label_line >= 0:
+                reading.append(child)
+            if not isinstance(child, Element) or child.tag in NO_TEXT:
+                continue
+            if lines and child.tag == "b" and (label := trimmed(child.text())) in LABELS:
+                reading, label_line = [], lines[-1]
+                values.setdefault(label, reading)
+                continue
+            if in_block and DETAIL in child.classes:
+                lines.append(len(stack))
+            stack.append((iter(child.children), in_block or SPELL_BLOCK in child.classes))
+            break
+        else:
+            stack.pop()
+            if lines and lines[-1] == len(stack):
+                label_line = -1 if label_line == lines.pop() else label_line
+    return {label: re.sub(" ?;$", "", re.sub(WHITE_SPACE, " ", trimmed("".join(texts)))) for label, texts in values.items()}

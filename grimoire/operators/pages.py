@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions import fields
 from ..functions.markup import compile_selector, select_text
-from ..functions.spellpage import FIELDS, read_spell_page
+from ..functions.spellpage import FIELDS, LABELS, read_detail_sheet, read_spell_page
 
 PAGE_FIELDS = T.StructType(
     [
@@ -62,23 +62,28 @@ def _slices(batches):
             yield batch.slice(offset, PAGES_PER_SLICE)
 
 
-def _parse_batches(html_col: str, keep: list[str], wanted: tuple[str, ...]):
+def _parse_batches(html_col: str, keep: list[str], read, fields: tuple[str, ...], wanted: T.StructType):
+    """Replace pages by the ``wanted`` ones of the ``fields`` that ``read`` gives for each."""
+
     def run(batches):
         for batch in _slices(batches):
             html = batch.column(html_col)
-            string_type = html.type
-            rows = [read_spell_page(h) for h in html.to_pylist()]
+            rows = [read(h) for h in html.to_pylist()]
             arrays = [batch.column(k) for k in keep]
-            names = list(keep)
-            for name in wanted:
-                i, kind = FIELDS.index(name), _arrow_type(PAGE_FIELDS[name].dataType, string_type)
+            for field in wanted:
+                i, kind = fields.index(field.name), _arrow_type(field.dataType, html.type)
                 arrays.append(pa.array([r[i] for r in rows], type=kind))
-                names.append(name)
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            yield pa.RecordBatch.from_arrays(arrays, names=[*keep, *wanted.names])
 
     return run
 
 
+def _parsed(pages: DataFrame, html_col: str, read, fields: tuple[str, ...], wanted: T.StructType) -> DataFrame:
+    others = [f for f in pages.schema.fields if f.name != html_col]
+    run = _parse_batches(html_col, [f.name for f in others], read, fields, wanted)
+    return pages.mapInArrow(run, T.StructType(others + wanted.fields))
+
+
 def parse_spell_pages(pages: DataFrame, html_col: str = "html", wanted: tuple[str, ...] = FIELDS) -> DataFrame:
     """Replace ``html_col`` by the ``wanted`` ones of the raw page fields of ``PAGE_FIELDS``.
 
@@ -86,11 +91,21 @@ def parse_spell_pages(pages: DataFrame, html_col: str = "html", wanted: tuple[st
     hold no text), ``malformed`` (a heading without an element child, or fewer
     than four detail children) or ``ok``.  Other columns pass through.
     """
-    keep = [c for c in pages.columns if c != html_col]
-    schema = T.StructType(
-        [f for f in pages.schema.fields if f.name != html_col] + [PAGE_FIELDS[name] for name in wanted]
-    )
-    return pages.mapInArrow(_parse_batches(html_col, keep, wanted), schema)
+    return _parsed(pages, html_col, read_spell_page, FIELDS, T.StructType([PAGE_FIELDS[name] for name in wanted]))
+
+
+# The columns of the detail sheet, in the order of ``LABELS``.
+LABEL_COLUMNS = (
+    "school", "level_text", "casting_time", "components_text", "range", "duration", "saving_throw", "spell_resistance",
+)
+SHEET_FIELDS = ("status", "name", *LABEL_COLUMNS)
+assert len(LABEL_COLUMNS) == len(LABELS)
+
+
+def parse_detail_sheets(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """Replace ``html_col`` by the page's status and name and the values of its detail labels, NULL where one is missing."""
+    wanted = T.StructType([T.StructField(name, T.StringType()) for name in SHEET_FIELDS])
+    return _parsed(pages, html_col, read_detail_sheet, SHEET_FIELDS, wanted)
 
 
 def typed_record(page: DataFrame) -> DataFrame:

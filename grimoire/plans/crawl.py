@@ -13,10 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions import fields
 from ..functions.spellpage import FIELDS, STATUS_OK
 from ..operators import finder
 from ..operators.dedup import distinct_on, latest_by
-from ..operators.pages import RECORD_SOURCES, parse_spell_pages, select_page_text, typed_record
+from ..operators.pages import (
+    LABEL_COLUMNS,
+    RECORD_SOURCES,
+    parse_detail_sheets,
+    parse_spell_pages,
+    select_page_text,
+    typed_record,
+)
 from ..session import output_path
 from ..sources import tables
 from ..sources.frontier import url_frontier as expand_ranges
@@ -470,3 +478,15 @@ def html_value_after_child(spark: SparkSession, tables_dir: str) -> DataFrame:
 def html_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The description text of every fetched page, all description blocks joined."""
     return _page_fields(spark, tables_dir, ["status", "description"])
+
+
+def spell_detail_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The details of each page's current fetch by their labels, wherever they stand on the page."""
+    fetches = tables.spell_fetches(spark, tables_dir).where((F.col("http_status") == 200) & F.col("spell_id").isNotNull())
+    sheets = parse_detail_sheets(fetches.select("spell_id", "fetch_id", "fetched_at", "html"))
+    return latest_per_page(sheets, ["name", *LABEL_COLUMNS]).select(
+        "spell_id", "name", *LABEL_COLUMNS,
+        fields.class_flag("level_text").alias("is_wizard"),
+        fields.class_level("level_text").alias("level"),
+        fields.component_tokens("components_text").alias("components"),
+    )

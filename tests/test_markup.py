@@ -3,7 +3,7 @@
 from pages import spell_page
 
 from grimoire.functions.markup import compile_selector, parse, select_text
-from grimoire.functions.spellpage import FIELDS, read_spell_page
+from grimoire.functions.spellpage import FIELDS, labelled_values, read_detail_sheet, read_spell_page
 
 
 def fields(html):
@@ -150,3 +150,30 @@ def test_formatting_elements_open_again_until_their_end_tag():
     assert shape("<p><b>x</p><script>s</script><hr>") == [["p", ["b", "x"]], ["script", "s"], ["hr"]]
     assert shape("<b><b><b><b>x<p>") == [["b", ["b", ["b", ["b", "x", ["p"]]]]]]
     assert shape("<p><b><b><b><b></p>x")[1] == ["b", ["b", ["b", "x"]]]
+
+
+def details(lines):
+    return labelled_values(parse(f'<div class="SpellDiv"><div class="heading"><p>N</p></div>{lines}</div>'))
+
+
+def test_details_by_label():
+    sheet = dict(zip(("status", "name"), read_detail_sheet(PAGE))) | labelled_values(parse(PAGE))
+    assert sheet == {
+        "status": "ok", "name": "  Fire & Ice ", "School": "evocation", "Level": "cleric 2, sorcerer/wizard 3",
+        "Casting Time": "1 action", "Components": "V, S, M (ash)", "Saving Throw": "none", "Spell Resistance": "yes",
+    }
+    assert read_detail_sheet(None) == ("empty", *[None] * 9)
+
+
+def test_labels_in_any_place_and_odd_values():
+    assert details('<p class="SPDet"><b>Range</b> a;\u00a0 b ; ;</p><p class="SPDet"> not a value <b> Level\u3000</b></p>') == {
+        "Range": "a; b ;", "Level": "",
+    }
+    assert details('<p class="SPDet"><b>Range</b> 1 <b>level</b> x <i><b>Duration</b></i> y<b>Range</b> 2</p>') == {
+        "Range": "1 level x", "Duration": "y",
+    }
+    # A line inside a line: a label's value ends with the line that the label stands in.
+    nested = '<div class="SPDet"><b>School</b> a<div class="SPDet">b<b>Level</b> c</div>d</div>e'
+    assert details(nested) == {"School": "ab", "Level": "c"}
+    assert details('<div class="SPDet"><b>School</b> a<div class="SPDet">b</div>c<script>x</script></div>d') == {"School": "abc"}
+    assert labelled_values(parse('<p class="SPDet"><b>Range</b> outside the spell block</p>')) == {}

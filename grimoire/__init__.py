@@ -16,6 +16,6 @@ import grimoire as _self
 _cloudpickle.register_pickle_by_value(_self)
 
 # Streaming checkpoints are bound to the version of the jobs that wrote them.
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = ["__version__"]

@@ -32,12 +32,16 @@ def mentions(texts: DataFrame) -> DataFrame:
         run_path(spark, "titles"),
     )
     lengths = [row[0] for row in titles.select("length").distinct().collect()]
-    next_words = F.transform(
-        F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: F.col("place") + n <= F.size("said")),
-        lambda n: F.struct(n.alias("length"), F.xxhash64(F.slice("said", F.col("place") + 1, n)).alias("hash")),
+    fitting = lambda place: F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: place + n <= F.size("said"))
+    # Made within one expression, so that no place carries the whole text with it.
+    phrases = F.transform(
+        F.sequence(F.lit(0), F.size("said") - 1),
+        lambda place: F.transform(
+            fitting(place),
+            lambda n: F.struct(place.alias("place"), n.alias("length"), F.xxhash64(F.slice("said", place + 1, n)).alias("hash")),
+        ),
     )
-    places = read.select("spell_id", "said", F.posexplode("said").alias("place", "word"))
-    phrases = places.select("spell_id", "place", F.explode(next_words).alias("phrase")).select("spell_id", "place", "phrase.*")
+    phrases = read.where(F.size("said") > 0).select("spell_id", F.inline(F.flatten(phrases)))
     found = phrases.join(titles, ["length", "hash"]).groupBy("spell_id", "title", "pages").agg(F.collect_list("place").alias("places"))
     same = F.filter("places", lambda at: F.slice("said", at + 1, F.size("title")) == F.col("title"))
     counted = found.join(read, "spell_id").where(F.col("title") != F.col("own")).withColumn("mentions", F.size(same).cast("bigint"))

@@ -9,6 +9,11 @@ earlier versions stay in place until a retention job removes them.
 A streaming micro-batch writes ``<base>/b-<batch id>-<id>``; a replayed
 batch writes a second folder for the same id, and readers take one
 committed folder per batch id.
+
+A keyed table is kept in micro-batch folders too.  Every ``FOLD_EVERY`` batches
+all that came before is folded into one folder ``<base>/f-<last batch id>-<id>``
+with a row per key, so readers open that and a few batches, however many there
+were.  A batch that is replayed after it was folded is not read again.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,6 +29,8 @@ from pyspark.sql import types as T
 MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^v-(\d{20})-[0-9a-f]+$")
 _BATCH = re.compile(r"^b-(\d{12})-\d{20}-[0-9a-f]+$")
+_FOLDED = re.compile(r"^f-(\d{12})-\d{20}-[0-9a-f]+$")
+FOLD_EVERY = 16
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -78,9 +86,9 @@ def read_current(spark: SparkSession, base: str, schema: T.StructType, part: str
     return spark.read.schema(schema).parquet(f"{folder}/{part}" if part else folder)
 
 
-def batch_folder(base: str, batch_id: int) -> str:
+def batch_folder(base: str, batch_id: int, kind: str = "b") -> str:
     """A fresh folder for one attempt at micro-batch ``batch_id``."""
-    return f"{base.rstrip('/')}/b-{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{base.rstrip('/')}/{kind}-{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_batch(spark: SparkSession, df: DataFrame, base: str, batch_id: int, partition_by=None) -> str:
@@ -102,15 +110,15 @@ def committed_batch(spark: SparkSession, base: str, batch_id: int) -> str | None
     return next((f for n in names if is_committed(spark, f := f"{base.rstrip('/')}/{n}")), None)
 
 
-def committed_batches(spark: SparkSession, base: str, before: int | None = None) -> dict[int, str]:
-    """Batch id -> its latest committed attempt folder (ids below ``before`` only, if given)."""
+def committed_batches(spark: SparkSession, base: str, after: int = -1, names: list[str] | None = None) -> dict[int, str]:
+    """Batch id -> its latest committed attempt folder, for ids above ``after``."""
     found: dict[int, str] = {}
-    for name in sorted(_children(spark, base)):
+    for name in sorted(_children(spark, base) if names is None else names):
         m = _BATCH.match(name)
         if not m:
             continue
         batch_id = int(m.group(1))
-        if before is not None and batch_id >= before:
+        if batch_id <= after:
             continue
         folder = f"{base.rstrip('/')}/{name}"
         if is_committed(spark, folder):
@@ -118,9 +126,44 @@ def committed_batches(spark: SparkSession, base: str, before: int | None = None)
     return found
 
 
-def read_batches(spark: SparkSession, base: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
     """Rows of every committed micro-batch under ``base`` (empty if none)."""
-    folders = list(committed_batches(spark, base, before).values())
+    return _read(spark, list(committed_batches(spark, base).values()), schema)
+
+
+def _read(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
+
+
+def keyed_folders(spark: SparkSession, base: str) -> dict[int, str]:
+    """The folders that make up a keyed table: the last folded one, if any, and the later batches, by batch id."""
+    names = _children(spark, base)
+    folds = sorted((m.group(0) for m in map(_FOLDED.match, names) if m), reverse=True)
+    folded = next((n for n in folds if is_committed(spark, f"{base.rstrip('/')}/{n}")), None)
+    last = int(_FOLDED.match(folded).group(1)) if folded else -1
+    start = {last: f"{base.rstrip('/')}/{folded}"} if folded else {}
+    return start | committed_batches(spark, base, last, names)
+
+
+def read_keyed(spark: SparkSession, base: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The keyed table under ``base``, up to its last committed batch."""
+    return fold(_read(spark, list(keyed_folders(spark, base).values()), schema))
+
+
+def upsert_batch(
+    df: DataFrame, base: str, batch_id: int, fold: Callable[[DataFrame], DataFrame], every: int = FOLD_EVERY
+) -> None:
+    """Add micro-batch ``batch_id`` to the keyed table under ``base``.
+
+    ``fold`` reduces rows of several batches to what the table holds of them.  It
+    must not matter how often, or in which order, rows are folded.
+    """
+    spark, rows = df.sparkSession, fold(df)
+    write_batch(spark, rows, base, batch_id)
+    folders = keyed_folders(spark, base)
+    if len(folders) > every:
+        folder = batch_folder(base, max(folders), "f")
+        fold(_read(spark, list(folders.values()), rows.schema)).write.mode("error").parquet(folder)
+        mark_committed(spark, folder)

@@ -10,9 +10,9 @@ fetched, and some are delivered twice.  Every job here
   sink, or from ``foreachBatch`` into one committed folder per micro-batch
   attempt (a replayed batch is read once, never twice).
 
-The work for a batch depends on the batch alone.  Keyed tables are kept as each
-batch's candidates, of which readers take the best for each key; repeated
-deliveries do not change those.
+Keyed tables are upserted: each batch adds its best row for each key, and every
+few batches all rows so far are folded into one per key (``sources.versioned``).
+Neither late rows nor repeated deliveries change the result.
 
 Elsewhere duplicates are removed, after parsing, with ``dropDuplicatesWithinWatermark`` on
 ``fetch_id`` under an event-time watermark of ``LATENESS`` on
@@ -49,6 +49,8 @@ from ..sources.versioned import (
     new_version,
     read_batches,
     read_current,
+    read_keyed,
+    upsert_batch,
     write_batch,
 )
 
@@ -291,20 +293,20 @@ def _latest_records(records: DataFrame) -> DataFrame:
 
 
 def latest_records_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
-    """Append each batch's latest ok record per page to ``out_dir/candidates``."""
+    """Upsert each page's latest ok record into the table ``out_dir/records``."""
     fetches = read_fetch_stream(spark, source, files_per_trigger)
     parsed = _parsed_records(fetches, ["fetch_id", "spell_id", "fetched_at"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ok = batch.where((F.col("status") == STATUS_OK) & F.col("spell_id").isNotNull())
-        write_batch(spark, _latest_records(ok), f"{out_dir}/candidates", batch_id)
+        upsert_batch(ok, f"{out_dir}/records", batch_id, _latest_records)
 
     return _run(parsed.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
 
 
 def latest_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each page's latest record over everything the stream has seen."""
-    return _latest_records(read_batches(spark, f"{out_dir}/candidates", schemas.LATEST_RECORD))
+    return read_keyed(spark, f"{out_dir}/records", schemas.LATEST_RECORD, _latest_records)
 
 
 def stream_latest_record_per_spell(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -323,20 +325,20 @@ def _first_success(successes: DataFrame) -> DataFrame:
 
 
 def crawl_progress_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
-    """Append each batch's first successful extraction time per page to ``out_dir/candidates``."""
+    """Upsert each page's first successful extraction time into the table ``out_dir/pages``."""
     fetches = read_fetch_stream(spark, source, files_per_trigger).where(F.col("spell_id").isNotNull())
     parsed = _parsed_records(fetches, ["spell_id", "fetched_at"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ok = batch.where(F.col("status") == STATUS_OK).withColumnRenamed("fetched_at", "first_success")
-        write_batch(spark, _first_success(ok), f"{out_dir}/candidates", batch_id)
+        upsert_batch(ok, f"{out_dir}/pages", batch_id, _first_success)
 
     return _run(parsed.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
 
 
 def first_successes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each page's first success over everything the stream has seen."""
-    return _first_success(read_batches(spark, f"{out_dir}/candidates", FIRST_SUCCESS))
+    return read_keyed(spark, f"{out_dir}/pages", FIRST_SUCCESS, _first_success)
 
 
 def progress_by_day(first: DataFrame) -> DataFrame:
@@ -358,19 +360,31 @@ def stream_crawl_progress(spark: SparkSession, tables_dir: str, out_dir: str | N
 OUTCOME = T.StructType([schemas.SPELL_FETCHES[c] for c in ("fetch_id", "spell_id", "fetched_at", "http_status")])
 
 
+def _open_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Each failed fetch of the pages that were never fetched, and one successful fetch of each other page."""
+    known = outcomes.where(F.col("spell_id").isNotNull()).select(*OUTCOME.fieldNames())
+    fetched = F.col("http_status") == 200
+    done = latest_by(known.where(fetched), "spell_id", ["fetch_id"]).select(*known.columns)
+    failed = distinct_on(known.where(F.coalesce(~fetched, F.lit(True))), "fetch_id")
+    return failed.join(done.select("spell_id"), "spell_id", "left_anti").select(*known.columns).union(done)
+
+
 def fetch_outcomes_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None):
-    """Append the outcome of each fetch, without its page, to ``out_dir/outcomes``."""
+    """Upsert what the refetch queue needs of each page into the table ``out_dir/outcomes``."""
     outcomes = read_fetch_stream(spark, source, files_per_trigger).select(*OUTCOME.fieldNames())
-    writer = outcomes.writeStream.format("parquet").option("path", f"{out_dir}/outcomes").outputMode("append")
-    return _run(writer, f"{out_dir}/_checkpoint")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, f"{out_dir}/outcomes", batch_id, _open_outcomes)
+
+    return _run(outcomes.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
 
 
 def refetch_queue(spark: SparkSession, out_dir: str) -> DataFrame:
     """Pages tried but never fetched, as of the last finished batch.
 
-    Repeated deliveries are removed here, so they count once however late they come.
+    A fetch id counts once however late it is delivered again.
     """
-    return never_fetched(distinct_on(spark.read.schema(OUTCOME).parquet(f"{out_dir}/outcomes"), "fetch_id"))
+    return never_fetched(read_keyed(spark, f"{out_dir}/outcomes", OUTCOME, _open_outcomes))
 
 
 def stream_refetch_queue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

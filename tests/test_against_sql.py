@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same_bag, duck
 from conftest import data_dir
 
-from grimoire.plans import blocks, crawl, links, records
+from grimoire.plans import blocks, crawl, links, navigation, pacing, records
 
 CASES = [
     (records.find_spells_exact, records.FIND_SPELLS_EXACT_SQL),
@@ -52,6 +52,8 @@ CASES = [
     (crawl.crawl_resume_frontier, crawl.CRAWL_RESUME_FRONTIER_SQL),
     (blocks.finder_by_class, blocks.FINDER_BY_CLASS_SQL),
     (links.near_miss_links, links.NEAR_MISS_LINKS_SQL),
+    (navigation.broken_links, navigation.BROKEN_LINKS_SQL),
+    (pacing.throttling_by_request_rate, pacing.THROTTLING_BY_REQUEST_RATE_SQL),
 ]
 
 

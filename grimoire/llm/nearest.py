@@ -244,9 +244,11 @@ def nearest(
 
     `queries` has the columns of `vectors`; a query never finds its own id.
     Rows that repeat an id count once.  Null and zero vectors, and those with
-    null or non-finite parts, take no part.
+    null or non-finite parts, take no part, nor do those of another length than most.
     """
-    table, asked = usable(vectors, key, column), usable(queries, key, column)
+    lengths = vectors.where(F.col(column).isNotNull()).groupBy(F.size(column).alias("dims")).count()
+    dims = (lengths.orderBy(F.desc("count"), F.desc("dims")).first() or [0])[0]
+    table, asked = (usable(rows.where(F.size(column) == dims), key, column) for rows in (vectors, queries))
     lists = build_lists(table, sample, list_size)
     if lists is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")

@@ -165,3 +165,39 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     return files.mapInArrow(
         lambda batches: documents(batches, first), "key long, start long, n_tokens long, ids binary"
     ).withColumnRenamed("key", key)
+
+
+def first_not_below(keys: EliasFano, wanted: int) -> int:
+    """Index of the first of the ascending `keys` that is at least `wanted`, found with `select` alone."""
+    low, high = 0, keys.n
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (middle + 1, high) if keys.select(middle) < wanted else (low, middle)
+    return low
+
+
+def read_documents(spark: SparkSession, path: str, wanted: list[int], key: str = "doc_id") -> DataFrame:
+    """(key, ids) of the documents with the `wanted` keys, without decoding those between them.
+
+    Segments that begin after the largest wanted key are not read.  Repeated keys
+    give all their documents; keys that are not there give none.
+    """
+    sought = sorted(set(wanted))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[tuple[int, bytes]] = []
+            for row in batch.to_pylist():
+                keys, ends = EliasFano(row["keys"]), EliasFano(row["ends"])
+                ids = np.frombuffer(row["ids"], f"<u{row['width']}")
+                for number in sought:
+                    at = first_not_below(keys, number - row["least"])
+                    while at < keys.n and keys.select(at) == number - row["least"]:
+                        start = ends.select(at - 1) if at else 0
+                        found.append((number, ids[start : ends.select(at)].astype("<u4").tobytes()))
+                        at += 1
+            columns = [pa.array([k for k, _ in found], pa.int64()), pa.array([i for _, i in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "ids"])
+
+    files = spark.read.schema(SCHEMA).parquet(path).where(F.col("least") <= max(sought, default=-(1 << 63)))
+    return files.mapInArrow(find, "key long, ids binary").withColumnRenamed("key", key)

@@ -56,7 +56,7 @@ def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 8)) * 3
     vectors = [(centres[i % 12] + rng.normal(size=8)).tolist() for i in range(1200)]
-    odd = [(5000, None), (5001, [0.0] * 8), (5002, [float("nan")] * 8), (5003, [None] * 8), (5004, vectors[7]), (3, vectors[3])]
+    odd = [(5000, None), (5001, [0.0] * 8), (5002, [float("nan")] * 8), (5003, [None] * 8), (5005, [9.0] * 3), (5020, [9.0] * 9), (5004, vectors[7]), (3, vectors[3])]
     table = spark.createDataFrame(list(enumerate(vectors)) + odd, "vec_id long, embedding array<double>")
     rows = nearest(table, table.where("vec_id % 20 = 0"), 10, list_size=60).collect()
     ids, matrix = np.array([*range(1200), 5004]), np.array([*vectors, vectors[7]])

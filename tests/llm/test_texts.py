@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from grimoire.llm import decontamination, simhash_dedup, substring_dedup
 from grimoire.llm.components import components
 from grimoire.llm.licenses import TEMPLATES, licenses, patience
-from grimoire.llm.token_files import EliasFano, read_token_files, write_token_files
+from grimoire.llm.token_files import EliasFano, read_documents, read_token_files, write_token_files
 from grimoire.llm.tokens import Decoder, Encoder, round_trip
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -126,6 +126,16 @@ def test_token_files_come_back_in_order(spark, docs, tokenizer, scratch_dir):
         assert np.frombuffer(row.ids, "<u4").tolist() == [*ids, 1]
 
 
+def test_chosen_documents_from_token_files(spark, docs, tokenizer, scratch_dir):
+    shifted = docs.withColumn("doc_id", F.col("doc_id") * 5 - 12)
+    write_token_files(shifted, Encoder(docs, tokenizer), f"{scratch_dir}/ids", end_id=1)
+    every = Counter((r.doc_id, r.ids) for r in read_token_files(spark, f"{scratch_dir}/ids").collect())
+    wanted = [-12, 3, 4, 43, 43, 10**15, -(10**15)]
+    found = Counter(tuple(r) for r in read_documents(spark, f"{scratch_dir}/ids", wanted).collect())
+    assert found == Counter({k: n for k, n in every.items() if k[0] in wanted}) and found.total() == 4
+    assert read_documents(spark, f"{scratch_dir}/ids", []).count() == 0
+
+
 @pytest.mark.parametrize("values", [[], [0], [0, 0, 5, 5, 9], [7] * 700, [2**63, 2**64 - 1], list(range(0, 10**6, 997))])
 def test_elias_fano_gives_back_every_number(values):
     code = EliasFano(EliasFano.encode(np.array(values, np.uint64)))

@@ -148,6 +148,43 @@ def page_fields(root: Element) -> tuple:
     )
 
 
+def heading_name(heading: Element) -> str | None:
+    """The text of the first child node of a heading's first element child; None if there is none."""
+    first = next((c for c in heading.children if isinstance(c, Element)), None)
+    node = first.children[0] if first is not None and first.children else None
+    return node.text() if isinstance(node, Element) else node if isinstance(node, str) else None
+
+
+def read_spells(html):
+    """The record fields of a page, and the names and descriptions of all its spells, in document order.
+
+    Every heading with text is a spell.  A description belongs to the last such
+    heading before it, or to the first one if none comes before.
+    """
+    if html is None:
+        return (*read_spell_page(None), [], [])
+    root = parse(html)
+    names: list[str | None] = []
+    texts: list[list[str]] = [[]]
+    stack = [(iter(root.children), False)]
+    while stack:
+        children, in_block = stack[-1]
+        for child in children:
+            if not isinstance(child, Element):
+                continue
+            if DESCRIPTION in child.classes:
+                texts[-1].append(child.text())
+            if in_block and HEADING in child.classes and child.text() != "":
+                if names:
+                    texts.append([])
+                names.append(heading_name(child))
+            stack.append((iter(child.children), in_block or SPELL_BLOCK in child.classes))
+            break
+        else:
+            stack.pop()
+    return (*page_fields(root), names, ["".join(t) for t in texts[: len(names)]])
+
+
 def read_detail_sheet(html):
     """Status, name, and the value of each of ``LABELS`` on a page; None for a label that it lacks."""
     if html is None:

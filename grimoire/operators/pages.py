@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions import fields
 from ..functions.markup import compile_selector, select_text
-from ..functions.spellpage import FIELDS, LABELS, read_detail_sheet, read_spell_page
+from ..functions.spellpage import FIELDS, LABELS, read_detail_sheet, read_spell_page, read_spells
 
 PAGE_FIELDS = T.StructType(
     [
@@ -108,6 +108,13 @@ def parse_detail_sheets(pages: DataFrame, html_col: str = "html") -> DataFrame:
     return _parsed(pages, html_col, read_detail_sheet, SHEET_FIELDS, wanted)
 
 
+def parse_spells(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """Replace ``html_col`` by ``RECORD_SOURCES`` and the arrays ``spell_names`` and ``spell_descriptions``, one element per spell."""
+    both = [T.StructField(name, T.ArrayType(T.StringType())) for name in ("spell_names", "spell_descriptions")]
+    wanted = T.StructType([*(PAGE_FIELDS[name] for name in RECORD_SOURCES), *both])
+    return _parsed(pages, html_col, read_spells, (*FIELDS, *(f.name for f in both)), wanted)
+
+
 def typed_record(page: DataFrame) -> DataFrame:
     """Add the typed record fields to pages parsed for ``RECORD_SOURCES`` (native expressions)."""
     return (

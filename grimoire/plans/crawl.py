@@ -22,6 +22,7 @@ from ..operators.pages import (
     RECORD_SOURCES,
     parse_detail_sheets,
     parse_spell_pages,
+    parse_spells,
     select_page_text,
     typed_record,
 )
@@ -180,6 +181,30 @@ def mythic_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_on(out, "fetch_id")
 
 
+def split_mythic_spells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One record per spell of each page's current fetch, mythic versions included, as JSON files for the finders.
+
+    All spells of a page share the level, components and resistance of its details.
+    """
+    version = new_version(out_dir or output_path(spark, "split_mythic_spells", scope=tables_dir))
+    fetches = tables.spell_fetches(spark, tables_dir).where(F.col("http_status") == 200)
+    pages = typed_record(parse_spells(fetches.select("fetch_id", "spell_id", "fetched_at", "html")))
+    details = ["is_wizard", "level", "resistance", "components"]
+    latest = latest_per_page(pages, [*details, "spell_names", "spell_descriptions"])
+    spells = latest.select(
+        "spell_id", *details, F.posexplode(F.arrays_zip("spell_names", "spell_descriptions")).alias("at", "spell")
+    ).select(
+        "spell_id",
+        (F.col("at") + 1).cast("bigint").alias("position"),
+        F.col("spell.spell_names").alias("name"),
+        *details,
+        F.col("spell.spell_descriptions").alias("description"),
+    )
+    write_json_arrays(spells, f"{version}/records", ["spell_id", "position"])
+    mark_committed(spark, version)
+    return read_json_arrays(spark, f"{version}/records", spells.schema)
+
+
 def crawl_to_spell_names(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """End to end: fetches -> current records -> JSON files -> exact finder -> names."""
     version = new_version(out_dir or output_path(spark, "crawl_to_spell_names", scope=tables_dir))

@@ -1,4 +1,4 @@
-"""How pages can be reached: clicks from a start page, and links that lead to broken pages."""
+"""How pages can be reached: clicks from a start page, links to broken pages, and groups that link to each other."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.graph import explode_links
+from ..operators.graph import explode_links, stored
+from ..operators.joins import join_counted
+from ..operators.mutual import mutual_groups
 from ..session import run_path
 from ..sources import tables
 from . import crawl
@@ -74,3 +76,36 @@ SELECT name, target, last_status, count(*) AS links
 FROM (SELECT name, unnest(adjlist) AS target FROM link_graph) JOIN last USING (target)
 WHERE last_status <> 200 GROUP BY ALL
 """
+
+
+def linked_groups(graph: DataFrame) -> DataFrame:
+    """``name, group_name, pages, trap`` for every name and link target of ``graph``.
+
+    Pages of a group reach each other by links.  ``group_name`` is its first name,
+    and a ``trap`` has links among its pages but none that leaves it.
+    """
+    scratch = run_path(graph.sparkSession, "linked-groups")
+    links = stored(explode_links(graph).select("src", "dst").distinct(), f"{scratch}/links")
+    targets = links.groupBy(F.col("dst").alias("name")).agg(F.count(F.lit(1)).alias("in_links"))
+    rooted = (
+        graph.select("name").distinct().join(targets, "name", "full").join(mutual_groups(links), "name", "left")
+        .select("name", F.coalesce("in_links", F.lit(0)).alias("in_links"), F.coalesce("root", "name").alias("root"))
+    )
+    rooted = stored(rooted, f"{scratch}/rooted")
+    # A link's two ends meet by their roots; only then does a group get its name.
+    by_target = rooted.select(F.col("name").alias("dst"), "in_links", F.col("root").alias("dst_root"))
+    ends = join_counted(
+        links.join(rooted.select(F.col("name").alias("src"), "root"), "src"), by_target, "dst", "in_links", links.count()
+    )
+    stays = F.col("root") == F.col("dst_root")
+    leaving = ends.groupBy("root").agg(F.every(stays).alias("trap"))
+    groups = rooted.groupBy("root").agg(F.min("name").alias("group_name"), F.count(F.lit(1)).alias("pages"))
+    groups = stored(groups.join(leaving, "root", "left"), f"{scratch}/groups")
+    return join_counted(rooted.select("name", "root"), groups, "root", "pages", rooted.count()).select(
+        "name", "group_name", "pages", F.coalesce("trap", F.lit(False)).alias("trap")
+    )
+
+
+def mutual_link_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The groups of pages that reach each other by links, and which of them PageRank flows into but never out of."""
+    return linked_groups(tables.link_graph(spark, tables_dir))

@@ -70,6 +70,12 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def committed_versions(spark: SparkSession, base: str) -> list[str]:
+    """All committed version folders of ``base``, for tables that are the sum of them."""
+    folders = [f"{base.rstrip('/')}/{name}" for name in sorted(_children(spark, base)) if _VERSION.match(name)]
+    return [folder for folder in folders if is_committed(spark, folder)]
+
+
 def commit_version(spark: SparkSession, df: DataFrame, base: str) -> str:
     """Write ``df`` as a new committed parquet version of ``base``."""
     folder = new_version(base)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 
-from .markup import NO_TEXT, Element, parse
+from .markup import NO_TEXT, Element, iter_elements, parse
 
 SPELL_BLOCK = "SpellDiv"
 HEADING = "heading"
@@ -185,6 +185,15 @@ def read_spells(html):
     return (*page_fields(root), names, ["".join(t) for t in texts[: len(names)]])
 
 
+def read_links(html):
+    """The address that a page sets as the base of its links, if any, and the different targets of its links."""
+    if html is None:
+        return (None, [])
+    linked = [e for e in iter_elements(parse(html)) if e.tag in ("a", "base") and "href" in e.attrs]
+    base = next((e.attrs["href"] for e in linked if e.tag == "base"), None)
+    return (base, list(dict.fromkeys(e.attrs["href"] or "" for e in linked if e.tag == "a")))
+
+
 def read_detail_sheet(html):
     """Status, name, and the value of each of ``LABELS`` on a page; None for a label that it lacks."""
     if html is None:

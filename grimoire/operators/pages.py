@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions import fields
 from ..functions.markup import compile_selector, select_text
-from ..functions.spellpage import FIELDS, LABELS, read_detail_sheet, read_spell_page, read_spells
+from ..functions.spellpage import FIELDS, LABELS, read_detail_sheet, read_links, read_spell_page, read_spells
 
 PAGE_FIELDS = T.StructType(
     [
@@ -108,6 +108,14 @@ def parse_detail_sheets(pages: DataFrame, html_col: str = "html") -> DataFrame:
     return _parsed(pages, html_col, read_detail_sheet, SHEET_FIELDS, wanted)
 
 
+PAGE_LINKS = T.StructType([T.StructField("base", T.StringType()), T.StructField("hrefs", T.ArrayType(T.StringType()))])
+
+
+def parse_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """Replace ``html_col`` by the page's own ``base`` address, if it sets one, and the ``hrefs`` of all its links."""
+    return _parsed(pages, html_col, read_links, tuple(PAGE_LINKS.names), PAGE_LINKS)
+
+
 def parse_spells(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Replace ``html_col`` by ``RECORD_SOURCES`` and the arrays ``spell_names`` and ``spell_descriptions``, one element per spell."""
     both = [T.StructField(name, T.ArrayType(T.StringType())) for name in ("spell_names", "spell_descriptions")]

@@ -36,6 +36,8 @@ COPIES = 2
 NEIGHBOURS = 16
 #: Centroids whose neighbours are looked at together.
 EXPAND = 8
+#: The graph is searched for at most one in so many of all centroids.
+FEW = 4
 #: Share of the true neighbours that queries have to find, and queries on which it is measured.
 RECALL = 0.95
 MEASURED = 256
@@ -61,7 +63,12 @@ class Lists:
     length: float
 
     def nearest(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `beam` closest centroids found for each vector and their distances, nearest first, along the graph."""
+        """The `beam` closest centroids found for each vector and their distances, nearest first, along the graph.
+
+        A search for more than a few of all centroids would meet nearly all of them, so it compares all at once.
+        """
+        if beam * FEW >= len(self.centroids):
+            return self.ordered(vectors)
         rows, beam, at, still = np.arange(len(vectors))[:, None], min(beam, len(self.centroids)), 0, 0
         squares, own = (self.centroids**2).sum(axis=1), (vectors**2).sum(axis=1)[:, None]
         # Starting points lie all over: centroids are numbered along the cuts that made them.
@@ -86,14 +93,20 @@ class Lists:
         order = np.argsort(far, axis=1, kind="stable")
         return order, np.take_along_axis(far, order, axis=1)
 
-    def visited(self, queries: np.ndarray, ratio: float, held: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """All lists for each query, nearest first, and whether it visits them.
+    def visited(self, queries: np.ndarray, ratio: float, held: np.ndarray, least: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """At least the `beam` closest lists of each query, nearest first, and whether it visits them.
 
-        Those are the lists at most `ratio` times as far as the nearest, and further ones until it meets `least` rows.
+        It visits lists at most `ratio` times as far as the nearest, and further ones until it meets `least` rows.
+        The search goes wider until it finds lists too far for every query.
         Queries are brought to the table's length, which does not change their order.
         """
-        near, far = self.ordered(extended(queries * (self.length / np.sqrt((queries**2).sum(axis=1, keepdims=True))), self.length))
-        return near, (far <= far[:, :1] * ratio + 1e-6 * self.length) | (np.cumsum(held[near], axis=1) - held[near] < least)
+        points = extended(queries * (self.length / np.sqrt((queries**2).sum(axis=1, keepdims=True))), self.length)
+        while True:
+            near, far = self.nearest(points, beam)
+            marked = (far <= far[:, :1] * ratio + 1e-6 * self.length) | (np.cumsum(held[near], axis=1) - held[near] < least)
+            if near.shape[1] == len(self.centroids) or not marked[:, -1].any():
+                return near, marked
+            beam *= 2
 
 
 def halves(vectors: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -259,10 +272,10 @@ def nearest(
     for number, count in rows.groupBy("list").count().collect():
         held[number] = count
     visited = partial(lists.visited, ratio=visit, held=held, least=COPIES * (k + 1))
-    more = lists_needed(rows, asked, k, visited)
+    more = lists_needed(rows, asked, k, partial(visited, beam=len(held)))
 
     def widened(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        near, marked = visited(queries)
+        near, marked = visited(queries, beam=more + 2 * NEIGHBOURS)
         return near, marked | (np.arange(near.shape[1]) < more)
 
     wanted = stored(in_lists(asked, widened).withColumn("group", group), "vector-queries")

@@ -134,7 +134,7 @@ def plan(fingerprints: DataFrame, distance: int) -> list[tuple[int, int, list[in
     share, options = np.diag(both) / max(n, 1), []
     for parts in range(1, distance + 2):
         dealt = correlated_parts(n, both, parts)
-        cost, allowed = thresholds([candidate_costs(n, share, p, distance) for p in dealt], distance)
+        cost, allowed = thresholds([candidate_costs(max(n, 1), share, p, distance) for p in dealt], distance)
         options.append((cost, [(p, t) for p, t in zip(dealt, allowed, strict=True) if t >= 0]))
     signed = lambda bits: int.from_bytes(sum(1 << b for b in bits).to_bytes(8, "little"), "little", signed=True)
     return [

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold much of a table."""
+"""Joins of large tables: none passes through the driver, and a few keys may hold much of a table."""
 
 from __future__ import annotations
 
@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 SHARE = 1000
 
 
+def join_shuffled(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join by shuffling both sides, however small the files of ``others`` are.
+
+    Spark broadcasts a table whose files are small.  Page addresses compress so well
+    that such a table can be many times larger in the driver, which every broadcast
+    passes through.
+    """
+    return rows.join(others.hint("merge"), key, how)
+
+
 def join_counted(rows: DataFrame, values: DataFrame, key: str, count: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with ``values``, which has one row per ``key``.
 
@@ -18,5 +28,5 @@ def join_counted(rows: DataFrame, values: DataFrame, key: str, count: str, total
     """
     frequent = F.broadcast(values.where(F.col(count) * SHARE > total))
     rare = values.where(F.col(count) * SHARE <= total)
-    others = rows.join(frequent.select(key), key, "left_anti").join(rare, key)
-    return rows.join(frequent, key).unionByName(others)
+    others = rows.join(frequent.select(key), key, "left_anti")
+    return rows.join(frequent, key).unionByName(join_shuffled(others, rare, key))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_path
 from .graph import stored
-from .joins import join_counted
+from .joins import join_counted, join_shuffled
 
 
 def crossed_pages(links: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ def coloured(links: DataFrame, pages: DataFrame, folder: str) -> DataFrame:
     """``pages`` with the greatest ``mark`` that reaches each by ``links``."""
     step, state = 0, stored(pages.withColumn("changed", F.lit(True)), f"{folder}/step-0")
     while not (changed := state.where("changed")).isEmpty():
-        marks = links.join(changed.select(F.col("name").alias("src"), "mark"), "src")
+        marks = join_shuffled(links, changed.select(F.col("name").alias("src"), "mark"), "src")
         better = marks.groupBy(F.col("dst").alias("name")).agg(F.max("mark").alias("other"))
         step, state = step + 1, stored(
-            state.join(better, "name", "left").select(
+            join_shuffled(state, better, "name", "left").select(
                 "name", "in_links", F.greatest("mark", "other").alias("mark"),
                 F.coalesce(F.col("other") > F.col("mark"), F.lit(False)).alias("changed"),
             ),
@@ -57,7 +57,7 @@ def leading_back(links: DataFrame, roots: DataFrame, total: int, folder: str) ->
             return reached.drop("step")
         before = join_counted(links, last, "dst", "in_links", total)
         level = before.select(F.col("src").alias("name"), F.col("src_in_links").alias("in_links"), "root").distinct()
-        level, step = level.join(reached, "name", "left_anti"), step + 1
+        level, step = join_shuffled(level, reached, "name", "left_anti"), step + 1
 
 
 def mutual_groups(links: DataFrame) -> DataFrame:
@@ -71,15 +71,15 @@ def mutual_groups(links: DataFrame) -> DataFrame:
         folder = f"{scratch}/round-{turn}"
         pages = stored(crossed_pages(links), f"{folder}/pages")
         targets = pages.select(F.col("name").alias("dst"), "in_links")
-        crossed = links.join(pages.select(F.col("name").alias("src")), "src", "left_semi")
+        crossed = join_shuffled(links, pages.select(F.col("name").alias("src")), "src", "left_semi")
         crossed = stored(join_counted(crossed, targets, "dst", "in_links", total).select("src", "dst"), f"{folder}/crossed")
         colours = coloured(crossed, pages, f"{folder}/colours")
         sources = colours.select(F.col("name").alias("src"), F.col("in_links").alias("src_in_links"), F.col("mark").alias("src_mark"))
-        both = join_counted(crossed.join(sources, "src"), colours.withColumnRenamed("name", "dst"), "dst", "in_links", total)
+        both = join_counted(join_shuffled(crossed, sources, "src"), colours.withColumnRenamed("name", "dst"), "dst", "in_links", total)
         inside = stored(both.where("src_mark = mark").select("src", "src_in_links", "dst"), f"{folder}/inside")
         roots = colours.where("name = mark.name").select("name", "in_links", F.col("name").alias("root"))
         found = leading_back(inside, roots, total, f"{folder}/groups")
         groups = found.select("name", "root") if groups is None else groups.union(found.select("name", "root"))
-        left = inside.select("src", "dst").join(found.select(F.col("name").alias("src")), "src", "left_anti")
+        left = join_shuffled(inside.select("src", "dst"), found.select(F.col("name").alias("src")), "src", "left_anti")
         links, turn = stored(left, f"{folder}/links"), turn + 1
     return links.select(F.col("src").alias("name"), F.col("dst").alias("root")) if groups is None else groups

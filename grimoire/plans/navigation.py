@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import explode_links, stored
-from ..operators.joins import join_counted
+from ..operators.joins import join_counted, join_shuffled
 from ..operators.mutual import mutual_groups
 from ..session import run_path
 from ..sources import tables
@@ -87,20 +87,19 @@ def linked_groups(graph: DataFrame) -> DataFrame:
     scratch = run_path(graph.sparkSession, "linked-groups")
     links = stored(explode_links(graph).select("src", "dst").distinct(), f"{scratch}/links")
     targets = links.groupBy(F.col("dst").alias("name")).agg(F.count(F.lit(1)).alias("in_links"))
-    rooted = (
-        graph.select("name").distinct().join(targets, "name", "full").join(mutual_groups(links), "name", "left")
-        .select("name", F.coalesce("in_links", F.lit(0)).alias("in_links"), F.coalesce("root", "name").alias("root"))
+    pages = join_shuffled(graph.select("name").distinct(), targets, "name", "full")
+    rooted = join_shuffled(pages, mutual_groups(links), "name", "left").select(
+        "name", F.coalesce("in_links", F.lit(0)).alias("in_links"), F.coalesce("root", "name").alias("root")
     )
     rooted = stored(rooted, f"{scratch}/rooted")
     # A link's two ends meet by their roots; only then does a group get its name.
     by_target = rooted.select(F.col("name").alias("dst"), "in_links", F.col("root").alias("dst_root"))
-    ends = join_counted(
-        links.join(rooted.select(F.col("name").alias("src"), "root"), "src"), by_target, "dst", "in_links", links.count()
-    )
+    rooted_links = join_shuffled(links, rooted.select(F.col("name").alias("src"), "root"), "src")
+    ends = join_counted(rooted_links, by_target, "dst", "in_links", links.count())
     stays = F.col("root") == F.col("dst_root")
     leaving = ends.groupBy("root").agg(F.every(stays).alias("trap"))
     groups = rooted.groupBy("root").agg(F.min("name").alias("group_name"), F.count(F.lit(1)).alias("pages"))
-    groups = stored(groups.join(leaving, "root", "left"), f"{scratch}/groups")
+    groups = stored(join_shuffled(groups, leaving, "root", "left"), f"{scratch}/groups")
     return join_counted(rooted.select("name", "root"), groups, "root", "pages", rooted.count()).select(
         "name", "group_name", "pages", F.coalesce("trap", F.lit(False)).alias("trap")
     )

@@ -5,6 +5,8 @@ from random import Random
 
 from conftest import data_dir
 
+from grimoire.operators import graph as link_graph
+from grimoire.operators import mutual
 from grimoire.plans.navigation import INDEX_PAGE, click_depths, link_click_depth, linked_groups
 from grimoire.sources import tables
 
@@ -74,3 +76,17 @@ def test_pages_that_reach_each_other(spark):
         assert found == groups_by_search(rows)
     assert linked_groups(spark.createDataFrame([], GRAPH)).count() == 0
     assert [tuple(r) for r in linked_groups(spark.createDataFrame([("a", None)], GRAPH)).collect()] == [("a", "a", 1, False)]
+
+
+def test_page_tables_are_joined_without_the_driver(spark, scratch_dir, monkeypatch):
+    plans = []
+
+    def stored(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return link_graph.stored(df, path)
+
+    monkeypatch.setattr(mutual, "stored", stored)
+    links = stored(spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "src string, dst string"), f"{scratch_dir}/links")
+    marks = mutual.coloured(links, stored(mutual.crossed_pages(links), f"{scratch_dir}/pages"), f"{scratch_dir}/colours")
+    assert len({r.mark for r in marks.collect()}) == 1
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)

@@ -30,6 +30,14 @@ def test_no_pages_make_an_empty_folder(spark, scratch_dir):
     assert read_html_files(spark, f"{scratch_dir}/none", "id").count() == 0
 
 
+def test_many_small_files_need_few_tasks(spark, scratch_dir):
+    pages = spark.range(2000).selectExpr("id", "concat('page ', id) AS html")
+    write_html_files(pages, f"{scratch_dir}/many", "id")
+    found = read_html_files(spark, f"{scratch_dir}/many", "id")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, pages.collect()))
+    assert found.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_folder_that_someone_else_saved(spark, scratch_dir):
     fire = spell_page("Fire", " sorcerer/wizard 1", " V, S", "yes")
     files = {"12.html": fire.encode(), "13.html": fire.encode(), "14.html": b"", "15.html": EMPTY_PAGE.encode(),

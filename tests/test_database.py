@@ -4,12 +4,13 @@ import datetime
 import re
 from collections import Counter
 
+import numpy as np
 from conftest import data_dir
 
 from grimoire import schemas
 from grimoire.plans import crawl
 from grimoire.plans.database import DATABASE, build_spell_database, candidates, chosen
-from grimoire.plans.mentions import mentions, spell_cross_references
+from grimoire.plans.mentions import likely_titles, mentions, spell_cross_references, title_map
 from grimoire.sources.jsonfiles import read_json_arrays
 from grimoire.sources.versioned import latest_version
 
@@ -74,6 +75,18 @@ def test_mentions_of_titles(spark):
     assert mentions(texts.limit(0)).count() == 0
 
 
+def test_most_runs_of_words_are_ruled_out_before_they_are_shuffled(spark):
+    said = [f"w{i % 700}" for i in range(3000)]
+    read = spark.createDataFrame([(1, "own", said), (2, "own", ["w5"]), (3, "own", [])], "spell_id bigint, own string, said array<string>")
+    titles = spark.createDataFrame([("w5",), ("w6 w7",), ("w9 w8",)], "title string")
+    every = Counter((1, " ".join(said[i : i + n])) for n in (1, 2) for i in range(len(said) - n + 1)) + Counter([(2, "w5")])
+    found = Counter((r.spell_id, r.title) for r in likely_titles(read, [1, 2], title_map(titles, 15)).collect())
+    assert all(found[k] == every[k] for k in ((1, "w5"), (1, "w6 w7"), (2, "w5")))
+    assert found <= every and found.total() < 30
+    full = likely_titles(read, [1, 2], np.full(1 << 12, 255, np.uint8))
+    assert Counter((r.spell_id, r.title) for r in full.collect()) == every
+
+
 def test_cross_references_of_the_crawl(spark):
     tables = data_dir("sf0.001")
     rows = [tuple(r) for r in crawl.latest_records(spark, tables, ["name", "description"]).collect()]
